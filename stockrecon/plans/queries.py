@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockrecon.config import DEFAULT_PROFILE
+from stockrecon.config import AS_CODED_PROFILE, CORRECTION_PROFILE, DEFAULT_PROFILE
+from stockrecon.operators import allocate as alloc
 from stockrecon.operators import reconcile as rec
+from stockrecon.operators import reports
 from stockrecon.operators import residuals as res
+from stockrecon.operators import withdraw as wd
 from stockrecon.plans.stock import StockTables
 from stockrecon.session import work_path
 from stockrecon.sources.stages import save_and_load
@@ -69,3 +72,66 @@ def residuals(spark: SparkSession, root: str) -> DataFrame:
     """ERP stock rows of every depot that no WMS stock line matches; saved as Parquet."""
     t = StockTables(spark, root)
     return _saved(spark, "residuals", res.residuals(t.erp_stock, t.wms_stock))
+
+
+def _correction_reconciliation(t: StockTables) -> DataFrame:
+    return rec.reconcile(t.wms_stock, t.erp_stock, CORRECTION_PROFILE)
+
+
+def _planned_withdrawals(t: StockTables) -> DataFrame:
+    return wd.plan_withdrawals(_correction_reconciliation(t))
+
+
+def _as_coded_withdrawals(t: StockTables) -> DataFrame:
+    return wd.plan_withdrawals_as_coded(rec.reconcile(t.wms_stock, t.erp_stock, AS_CODED_PROFILE))
+
+
+def _update_lines(t: StockTables, withdrawals: DataFrame) -> DataFrame:
+    demands = alloc.withdrawal_demands(withdrawals, summed=True)
+    return alloc.update_lines(alloc.allocate(demands, t.erp_stock))
+
+
+def reconcile_correction_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Reconciliation over depots 100, 150, 200 and 400, WMS lines summed per key first."""
+    return _correction_reconciliation(StockTables(spark, root))
+
+
+def plan_withdrawals(spark: SparkSession, root: str) -> DataFrame:
+    """Surplus to withdraw per depot by the documented routing, and the balance after;
+    saved as Parquet."""
+    return _saved(spark, "withdrawals", _planned_withdrawals(StockTables(spark, root)))
+
+
+def withdrawals_as_coded(spark: SparkSession, root: str) -> DataFrame:
+    """Withdrawal routing as the legacy code computes it from the signed gap."""
+    return _as_coded_withdrawals(StockTables(spark, root))
+
+
+def update_lines(spark: SparkSession, root: str) -> DataFrame:
+    """ERP stock update lines: planned withdrawals spread over the ERP stock lines."""
+    t = StockTables(spark, root)
+    return _update_lines(t, _planned_withdrawals(t))
+
+
+def update_lines_as_coded(spark: SparkSession, root: str) -> DataFrame:
+    """ERP update lines from the as-coded withdrawals, each demand spread on its own."""
+    t = StockTables(spark, root)
+    demands = alloc.withdrawal_demands(_as_coded_withdrawals(t), summed=False)
+    return alloc.update_lines(alloc.allocate(demands, t.erp_stock))
+
+
+def unmet_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Withdrawal demand that the positive ERP stock of its key cannot cover."""
+    t = StockTables(spark, root)
+    demands = alloc.withdrawal_demands(_planned_withdrawals(t), summed=True)
+    return alloc.unmet_demand(demands, t.erp_stock)
+
+
+def withdrawal_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Update lines totalled per depot and location category, for sign-off."""
+    return reports.withdrawal_summary(update_lines(spark, root))
+
+
+def post_withdrawal_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Per category, totals and gaps before and after the planned withdrawals."""
+    return reports.post_withdrawal_balance(_planned_withdrawals(StockTables(spark, root)))

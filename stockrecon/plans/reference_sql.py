@@ -140,3 +140,111 @@ WMS_STOCK_SQL = with_stock_tables("", "SELECT * FROM wms_stock")
 RECONCILIATION_SQL = with_stock_tables(
     reconciliation_ctes(("100", "150", "400"), sum_lot_lines=False), "SELECT * FROM recon")
 RESIDUALS_SQL = with_stock_tables(RESIDUALS_CTE, "SELECT * FROM residual_rows")
+
+
+def _planned_ctes(source: str, as_coded: bool) -> str:
+    """CTE ``planned``: withdrawals per depot over the reconciliation CTE ``source``."""
+    if as_coded:
+        need, cap, other = "gap", lambda d: f"stock_{d}", "NULL"
+        second = "greatest(gap - least(gap, stock_100), 0.0)"
+    else:
+        need, cap, other = "greatest(-gap, 0.0)", lambda d: f"greatest(stock_{d}, 0.0)", "0.0"
+        second = f"least({need} - least({need}, {cap('100')}), {cap('150')})"
+    a01 = "category IN ('STOCK', 'NDISP') AND item_type = 'A01'"
+    a06 = "category IN ('STOCK', 'NDISP') AND item_type = 'A06'"
+    blocked = "category IN ('DES', 'DEF')"
+    total = " + ".join(f"COALESCE(withdraw_{d}, 0.0)" for d in ("100", "150", "200", "400"))
+    return f"""routed AS (
+  SELECT s.*,
+    CAST(CASE WHEN {a01} THEN least({need}, {cap('100')}) ELSE {other} END AS DOUBLE) AS withdraw_100,
+    CAST(CASE WHEN {a01} THEN {second} ELSE {other} END AS DOUBLE) AS withdraw_150,
+    CAST(CASE WHEN {blocked} THEN least({need}, {cap('200')}) ELSE {other} END AS DOUBLE) AS withdraw_200,
+    CAST(CASE WHEN {a06} THEN least({need}, {cap('400')}) ELSE {other} END AS DOUBLE) AS withdraw_400
+  FROM {source} s
+),
+planned AS (
+  SELECT r.*, {total} AS withdraw_total,
+         erp_total - ({total}) AS erp_total_after,
+         wms_qty - (erp_total - ({total})) AS gap_after
+  FROM routed r
+)"""
+
+
+CORRECTION_RECONCILIATION_SQL = with_stock_tables(
+    reconciliation_ctes(("100", "150", "200", "400"), sum_lot_lines=True),
+    "SELECT * FROM recon")
+
+PLANNED_WITHDRAWALS_CTES = (reconciliation_ctes(("100", "150", "200", "400"), sum_lot_lines=True)
+                            + ",\n" + _planned_ctes("recon", as_coded=False))
+AS_CODED_WITHDRAWALS_CTES = (reconciliation_ctes(("100", "150", "200", "400"), sum_lot_lines=False)
+                             + ",\n" + _planned_ctes("recon", as_coded=True))
+
+PLANNED_WITHDRAWALS_SQL = with_stock_tables(PLANNED_WITHDRAWALS_CTES, "SELECT * FROM planned")
+WITHDRAWALS_AS_CODED_SQL = with_stock_tables(
+    AS_CODED_WITHDRAWALS_CTES,
+    "SELECT * EXCLUDE (erp_total_after, gap_after) FROM planned")
+
+
+def _demand_ctes(summed: bool) -> str:
+    """CTEs ``demand`` (one row per demand, ``did`` its identity) and ``taking``."""
+    per_depot = " UNION ALL ".join(
+        f"SELECT did, sku, lot, category, '{d}' AS depot, withdraw_{d} AS q FROM numbered"
+        for d in ("100", "150", "200", "400"))
+    if summed:
+        demand = (f"SELECT sku, lot, category, depot, 0 AS did, SUM(q) AS demand FROM ({per_depot}) "
+                  "WHERE q > 0 GROUP BY sku, lot, category, depot")
+    else:
+        demand = f"SELECT sku, lot, category, depot, did, q AS demand FROM ({per_depot}) WHERE q > 0"
+    return f"""numbered AS (SELECT row_number() OVER () AS did, * FROM planned),
+demand AS ({demand}),
+taking AS (
+  SELECT e.depot, e.erp_sku, e.category, e.lot, e.erp_qty, d.demand,
+         COALESCE(SUM(e.erp_qty) OVER (
+           PARTITION BY d.did, e.sku, e.lot, e.category, e.depot
+           ORDER BY e.erp_qty DESC, e.erp_sku
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0) AS ahead
+  FROM erp_stock e JOIN demand d
+    ON e.sku = d.sku AND e.category = d.category AND e.depot = d.depot
+   AND e.lot IS NOT DISTINCT FROM d.lot
+  WHERE e.erp_qty > 0
+)"""
+
+
+UPDATE_LINES_SELECT = """SELECT CAST(100 AS INTEGER) AS CONO, depot AS WHLO, erp_sku AS ITNO,
+       category AS WHSL, COALESCE(lot, '') AS BANO,
+       CAST(trunc(least(erp_qty, demand - ahead)) AS BIGINT) AS STQI,
+       CAST(2 AS INTEGER) AS STAG, 'ECART' AS BREM, 'X01' AS RSCD
+FROM taking WHERE demand > ahead"""
+
+UPDATE_LINES_CTES = PLANNED_WITHDRAWALS_CTES + ",\n" + _demand_ctes(summed=True)
+UPDATE_LINES_SQL = with_stock_tables(UPDATE_LINES_CTES, UPDATE_LINES_SELECT)
+UPDATE_LINES_AS_CODED_SQL = with_stock_tables(
+    AS_CODED_WITHDRAWALS_CTES + ",\n" + _demand_ctes(summed=False), UPDATE_LINES_SELECT)
+
+UNMET_DEMAND_SQL = with_stock_tables(
+    PLANNED_WITHDRAWALS_CTES + ",\n" + _demand_ctes(summed=True), """
+SELECT d.sku, d.lot, d.category, d.depot, d.demand,
+       COALESCE((SELECT SUM(e.erp_qty) FROM erp_stock e
+                 WHERE e.erp_qty > 0 AND e.sku = d.sku AND e.category = d.category
+                   AND e.depot = d.depot AND e.lot IS NOT DISTINCT FROM d.lot), 0.0) AS available,
+       d.demand - COALESCE((SELECT SUM(e.erp_qty) FROM erp_stock e
+                 WHERE e.erp_qty > 0 AND e.sku = d.sku AND e.category = d.category
+                   AND e.depot = d.depot AND e.lot IS NOT DISTINCT FROM d.lot), 0.0) AS unmet
+FROM demand d
+WHERE d.demand > COALESCE((SELECT SUM(e.erp_qty) FROM erp_stock e
+                 WHERE e.erp_qty > 0 AND e.sku = d.sku AND e.category = d.category
+                   AND e.depot = d.depot AND e.lot IS NOT DISTINCT FROM d.lot), 0.0)""")
+
+WITHDRAWAL_SUMMARY_SQL = with_stock_tables(
+    UPDATE_LINES_CTES + ",\nlines AS (" + UPDATE_LINES_SELECT + ")", """
+SELECT WHLO, WHSL, COUNT(*) AS lines, COUNT(DISTINCT ITNO) AS items,
+       COUNT(DISTINCT CASE WHEN BANO <> '' THEN BANO END) AS lots, CAST(SUM(STQI) AS BIGINT) AS units
+FROM lines GROUP BY WHLO, WHSL""")
+
+POST_WITHDRAWAL_BALANCE_SQL = with_stock_tables(PLANNED_WITHDRAWALS_CTES, """
+SELECT category, COUNT(*) AS rows, SUM(wms_qty) AS wms_qty, SUM(erp_total) AS erp_total,
+       SUM(gap) AS gap, SUM(withdraw_total) AS withdraw_total,
+       SUM(erp_total_after) AS erp_total_after, SUM(gap_after) AS gap_after,
+       COUNT(*) FILTER (WHERE gap < 0) AS surplus_rows,
+       COUNT(*) FILTER (WHERE gap < 0 AND abs(gap_after) < 1e-9) AS cleared_rows
+FROM planned GROUP BY category""")
