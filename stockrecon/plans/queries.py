@@ -9,9 +9,17 @@ return what they read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stockrecon.config import AS_CODED_PROFILE, CORRECTION_PROFILE, DEFAULT_PROFILE
+from stockrecon.config import (
+    AS_CODED_PROFILE,
+    CORRECTION_PROFILE,
+    DEFAULT_PROFILE,
+    NULL_AWARE_CLEANING,
+)
+from stockrecon.operators import aliases, approx, audit, checks, classify, relaxed
 from stockrecon.operators import allocate as alloc
 from stockrecon.operators import reconcile as rec
 from stockrecon.operators import reports
@@ -19,7 +27,8 @@ from stockrecon.operators import residuals as res
 from stockrecon.operators import withdraw as wd
 from stockrecon.plans.stock import StockTables
 from stockrecon.session import work_path
-from stockrecon.sources.stages import save_and_load
+from stockrecon.sources.stages import save_and_load, save_stage
+from stockrecon.sources.tables import read_source
 
 
 def _saved(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
@@ -135,3 +144,209 @@ def withdrawal_summary(spark: SparkSession, root: str) -> DataFrame:
 def post_withdrawal_balance(spark: SparkSession, root: str) -> DataFrame:
     """Per category, totals and gaps before and after the planned withdrawals."""
     return reports.post_withdrawal_balance(_planned_withdrawals(StockTables(spark, root)))
+
+
+# Audits over the stock tables.
+
+def exclude_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Stock of both systems with returned goods left out."""
+    t = StockTables(spark, root)
+    return audit.exclude_returns(t.wms_stock, t.erp_stock)
+
+
+def compare_all_depots(spark: SparkSession, root: str) -> DataFrame:
+    """Each WMS line against the ERP stock of every depot, unmatched lines left empty."""
+    t = StockTables(spark, root)
+    return audit.compare_all_depots(t.wms_stock, t.erp_stock)
+
+
+def nonzero_depot(spark: SparkSession, root: str) -> DataFrame:
+    """Comparison lines with a lot where depot 400 holds stock or nothing matched."""
+    return audit.nonzero_depot(compare_all_depots(spark, root), "400")
+
+
+def missing_lots(spark: SparkSession, root: str) -> DataFrame:
+    """ERP lots that appear nowhere in the WMS, returns excluded."""
+    t = StockTables(spark, root)
+    return audit.missing_lots(t.erp_stock, t.wms_stock)
+
+
+def orphan_stock(spark: SparkSession, root: str) -> DataFrame:
+    """ERP stock without WMS counterpart, per key and item type, spread over depots."""
+    t = StockTables(spark, root)
+    return audit.orphan_stock(t.erp_stock, t.wms_stock)
+
+
+def trace_key(spark: SparkSession, root: str, field: str = "sku",
+              value: str = "W099999001") -> DataFrame:
+    """One SKU or lot followed through both stock tables, the reconciliation and the
+    orphans."""
+    t = StockTables(spark, root)
+    reconciliation = rec.reconcile(t.wms_stock, t.erp_stock, DEFAULT_PROFILE)
+    orphans = audit.orphan_stock(t.erp_stock, t.wms_stock)
+    return audit.trace_key(t.erp_stock, t.wms_stock, reconciliation, orphans, field, value)
+
+
+def classify_location(spark: SparkSession, root: str) -> DataFrame:
+    """ERP stock rows categorised by the depot and location rules."""
+    return classify.classify_location(StockTables(spark, root).erp_stock)
+
+
+def depot_blind_spot(spark: SparkSession, root: str) -> DataFrame:
+    """ERP stock outside the compared depots that a WMS key matches."""
+    t = StockTables(spark, root)
+    return audit.depot_blind_spot(t.erp_stock, t.wms_stock)
+
+
+def alias_fanout_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Items whose stock the ERP extract repeats because of several WMS alias rows."""
+    return aliases.alias_fanout_audit(read_source(spark, root, "erp_aliases"))
+
+
+def alias_item_components(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of items tied together through shared WMS codes."""
+    return aliases.alias_item_components(read_source(spark, root, "erp_aliases"))
+
+
+def alias_type_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Reconciliation keys whose ERP stock spans several item types."""
+    return reports.alias_type_conflicts(StockTables(spark, root).erp_stock)
+
+
+def items_without_master(spark: SparkSession, root: str) -> DataFrame:
+    """ERP stock of items with no item master row (type reads None)."""
+    return reports.items_without_master(StockTables(spark, root).erp_stock)
+
+
+def key_spelling_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Keys spelled differently by the two systems only by case or trailing spaces."""
+    t = StockTables(spark, root)
+    return relaxed.key_spelling_conflicts(t.erp_stock, t.wms_stock)
+
+
+def quality_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """WMS keys with a lot held under several lines."""
+    return reports.quality_conflicts(StockTables(spark, root).wms_stock)
+
+
+def unmapped_qualities(spark: SparkSession, root: str) -> DataFrame:
+    """WMS quality codes without category, with the stock they carry."""
+    return reports.unmapped_qualities(StockTables(spark, root).wms_stock)
+
+
+def repeated_source_rows(spark: SparkSession, root: str) -> DataFrame:
+    """ERP location rows delivered more than once."""
+    return reports.repeated_rows(read_source(spark, root, "erp_locations"))
+
+
+def negative_stock_report(spark: SparkSession, root: str) -> DataFrame:
+    """ERP stock lines with a negative quantity."""
+    return reports.negative_stock_report(StockTables(spark, root).erp_stock)
+
+
+def po_lot_stock(spark: SparkSession, root: str) -> DataFrame:
+    """ERP stock on depot-150 purchase-order lots, per depot and category."""
+    return reports.po_lot_stock(StockTables(spark, root).erp_stock)
+
+
+def erp_stock_by_depot(spark: SparkSession, root: str) -> DataFrame:
+    """ERP stock in one column per physical depot."""
+    return reports.erp_stock_by_depot(StockTables(spark, root).erp_stock)
+
+
+# Reports over the reconciliation and the residuals.
+
+def gap_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Reconciliation totals per category."""
+    t = StockTables(spark, root)
+    return reports.gap_by_category(rec.reconcile(t.wms_stock, t.erp_stock, DEFAULT_PROFILE))
+
+
+def gap_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Net gap per category and item type with subtotals and a grand total."""
+    return reports.gap_rollup(_correction_reconciliation(StockTables(spark, root)))
+
+
+def two_sided_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Both sides per key, showing stock only one system holds."""
+    t = StockTables(spark, root)
+    return reports.two_sided_reconcile(t.wms_stock, t.erp_stock)
+
+
+def top_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """The hundred SKUs with the largest net stock difference."""
+    return reports.top_gaps(two_sided_reconcile(spark, root), 100)
+
+
+def unmatched_wms_stock(spark: SparkSession, root: str) -> DataFrame:
+    """WMS stock the ERP does not hold in the compared depots, per key."""
+    t = StockTables(spark, root)
+    return reports.unmatched_wms_stock(rec.reconcile(t.wms_stock, t.erp_stock, DEFAULT_PROFILE))
+
+
+def residual_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Unmatched ERP stock per depot, category and reason."""
+    t = StockTables(spark, root)
+    return reports.residual_summary(res.residuals(t.erp_stock, t.wms_stock))
+
+
+def stock_conservation_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per depot, ERP stock split into matched and residual, and matched stock no
+    comparison covers."""
+    t = StockTables(spark, root)
+    return reports.stock_conservation_check(res.mark_matched(t.erp_stock, t.wms_stock))
+
+
+def category_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Lots both systems hold under no common category."""
+    t = StockTables(spark, root)
+    return reports.category_mismatch(t.erp_stock, t.wms_stock)
+
+
+def reconcile_null_aware(spark: SparkSession, root: str) -> DataFrame:
+    """Reconciliation where missing source values stay NULL instead of reading 'None'."""
+    t = StockTables(spark, root, cleaning=NULL_AWARE_CLEANING)
+    return rec.reconcile(t.wms_stock, t.erp_stock, DEFAULT_PROFILE)
+
+
+def reconcile_relaxed_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Reconciliation with keys compared case- and trailing-space-insensitively."""
+    t = StockTables(spark, root)
+    return relaxed.reconcile_relaxed_keys(t.wms_stock, t.erp_stock)
+
+
+# Sketches.
+
+def approx_distinct_lots(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct lots per ERP depot."""
+    return approx.approx_distinct_lots(StockTables(spark, root).erp_stock)
+
+
+def approx_gap_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 95th percentile of the gap per category."""
+    t = StockTables(spark, root)
+    return approx.approx_gap_quantiles(rec.reconcile(t.wms_stock, t.erp_stock, DEFAULT_PROFILE))
+
+
+def approx_hot_skus(spark: SparkSession, root: str) -> DataFrame:
+    """WMS codes holding at least 1% of all handling units."""
+    return approx.hot_codes(read_source(spark, root, "wms_units"), 0.01)
+
+
+# Source checks.
+
+def validate_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Rule violations per stock source table and check; saved as a table."""
+    tables = {s.table: read_source(spark, root, s.table) for s in checks.STOCK_SOURCES}
+    return _saved(spark, "source_checks", checks.validate_sources(tables))
+
+
+def quarantine_bad_quantities(spark: SparkSession, root: str) -> DataFrame:
+    """Source rows with a missing, non-numeric or negative quantity, saved apart from
+    the clean rows of each table (saved as the clean input)."""
+    parts = []
+    for spec in checks.STOCK_SOURCES:
+        df = read_source(spark, root, spec.table)
+        save_stage(checks.clean_rows(df, spec), work_path(spark, "jobs", "clean_input", spec.table))
+        parts.append(checks.quarantined_rows(df, spec))
+    return _saved(spark, "quarantine", reduce(lambda a, b: a.unionByName(b), parts))

@@ -14,8 +14,10 @@ _WS = "(" + " || ".join(f"chr({ord(c)})" for c in WHITESPACE) + ")"
 _TOKENS = ", ".join(f"'{t}'" for t in MISSING_TOKENS)
 
 
-def _clean(x: str) -> str:
-    return f"trim(COALESCE(CAST({x} AS VARCHAR), 'None'), {_WS})"
+def _clean(x: str, null_as_text: bool = True) -> str:
+    if null_as_text:
+        return f"trim(COALESCE(CAST({x} AS VARCHAR), 'None'), {_WS})"
+    return f"trim(CAST({x} AS VARCHAR), {_WS})"
 
 
 def _lot(x: str) -> str:
@@ -26,8 +28,13 @@ def _qty(x: str) -> str:
     return f"COALESCE(CASE WHEN isnan({x}) THEN 0.0 ELSE {x} END, 0.0)"
 
 
-# Common table expressions for the stock tables of the default run.
-STOCK_TABLES_CTE = f"""
+def stock_tables_cte(null_as_text: bool = True) -> str:
+    """Common table expressions for the stock tables of a run; with ``null_as_text`` off,
+    missing source values stay NULL after cleaning."""
+    def c(x: str) -> str:
+        return _clean(x, null_as_text)
+
+    return f"""
 erp_extract AS (
   SELECT l.ITNO AS SKU, i.ITTY AS Type, l.WHLO AS Depot, l.WHSL AS Emplacement, l.BANO AS Lot,
          SUM(l.STQT) AS Quantite, COALESCE(a.POPN, 'N/A') AS WMS
@@ -47,18 +54,18 @@ po_extract AS (
   SELECT WHLO AS Depot, PUNO AS PO FROM erp_orders WHERE TRY_CAST(trim(WHLO) AS INTEGER) = 150
 ),
 erp_clean AS (
-  SELECT COALESCE(CASE WHEN {_clean('WMS')} NOT IN ({_TOKENS}) THEN {_clean('WMS')} END,
-                  {_clean('SKU')}) AS sku,
-         {_clean('SKU')} AS erp_sku,
+  SELECT COALESCE(CASE WHEN {c('WMS')} NOT IN ({_TOKENS}) THEN {c('WMS')} END,
+                  {c('SKU')}) AS sku,
+         {c('SKU')} AS erp_sku,
          {_lot('Lot')} AS lot,
-         {_clean('Depot')} AS depot,
-         {_clean('Emplacement')} AS category,
-         {_clean('Type')} AS item_type,
+         {c('Depot')} AS depot,
+         {c('Emplacement')} AS category,
+         {c('Type')} AS item_type,
          {_qty('Quantite')} AS erp_qty
   FROM erp_extract
 ),
 wms_clean AS (
-  SELECT {_clean('SKU')} AS sku, {_lot('Lot_1')} AS lot, {_clean('Qualite_Origine')} AS quality,
+  SELECT {c('SKU')} AS sku, {_lot('Lot_1')} AS lot, {c('Qualite_Origine')} AS quality,
          {_qty('Stock_en_VL')} AS wms_qty
   FROM wms_extract
 ),
@@ -81,10 +88,13 @@ wms_stock AS (
 )"""
 
 
-def with_stock_tables(ctes: str, select: str) -> str:
+STOCK_TABLES_CTE = stock_tables_cte()
+
+
+def with_stock_tables(ctes: str, select: str, null_as_text: bool = True) -> str:
     """A query over the stock tables plus extra CTEs (``ctes`` may be empty)."""
     extra = f",\n{ctes}" if ctes else ""
-    return f"WITH {STOCK_TABLES_CTE}{extra}\n{select}"
+    return f"WITH {stock_tables_cte(null_as_text)}{extra}\n{select}"
 
 
 def _stock_sums(depots: tuple[str, ...]) -> str:
@@ -248,3 +258,281 @@ SELECT category, COUNT(*) AS rows, SUM(wms_qty) AS wms_qty, SUM(erp_total) AS er
        COUNT(*) FILTER (WHERE gap < 0) AS surplus_rows,
        COUNT(*) FILTER (WHERE gap < 0 AND abs(gap_after) < 1e-9) AS cleared_rows
 FROM planned GROUP BY category""")
+
+
+_ALL = ("100", "150", "200", "300", "301", "302", "400")
+
+
+def _wide(depots: tuple[str, ...], where: str = "TRUE", name: str = "wide") -> str:
+    total = " + ".join(f"stock_{d}" for d in depots)
+    return f"""{name}_sums AS (
+  SELECT sku, category, lot, item_type, {_stock_sums(depots)}
+  FROM erp_stock WHERE {where} GROUP BY sku, category, lot, item_type
+),
+{name} AS (SELECT *, {total} AS erp_total FROM {name}_sums)"""
+
+
+EXCLUDE_RETURNS_SQL = with_stock_tables("", """
+SELECT 'WMS' AS side, sku, lot, quality AS code, CAST(NULL AS VARCHAR) AS depot, wms_qty AS qty
+FROM wms_stock WHERE quality IS DISTINCT FROM 'RET'
+UNION ALL
+SELECT 'ERP', sku, lot, category, depot, erp_qty FROM erp_stock
+WHERE category IS DISTINCT FROM 'RETOUR'""")
+
+COMPARE_ALL_DEPOTS_CTES = _wide(_ALL) + """,
+comparison AS (
+  SELECT w.sku, w.lot, w.quality, e.item_type, w.category, w.wms_qty,
+         """ + ", ".join(f"e.stock_{d}" for d in _ALL) + """, e.erp_total
+  FROM wms_stock w LEFT JOIN wide e
+    ON w.sku = e.sku AND w.category = e.category AND w.lot IS NOT DISTINCT FROM e.lot
+  WHERE w.lot IS NULL OR w.quality IS DISTINCT FROM 'RET'
+)"""
+COMPARE_ALL_DEPOTS_SQL = with_stock_tables(COMPARE_ALL_DEPOTS_CTES, "SELECT * FROM comparison")
+NONZERO_DEPOT_SQL = with_stock_tables(
+    COMPARE_ALL_DEPOTS_CTES,
+    "SELECT * FROM comparison WHERE lot IS NOT NULL AND (stock_400 IS NULL OR stock_400 <> 0)")
+
+MISSING_LOTS_SQL = with_stock_tables("", """
+SELECT lot FROM erp_stock WHERE category IS DISTINCT FROM 'RETOUR'
+EXCEPT
+SELECT lot FROM wms_stock WHERE quality IS DISTINCT FROM 'RET'""")
+
+ORPHAN_CTES = _wide(_ALL) + """,
+orphans AS (
+  SELECT sku, category, lot, item_type, """ + ", ".join(f"stock_{d}" for d in _ALL) + """, erp_total
+  FROM wide e
+  WHERE NOT EXISTS (SELECT 1 FROM wms_stock w
+                    WHERE w.sku = e.sku AND w.category = e.category
+                      AND ((e.lot IS NOT NULL AND w.lot = e.lot
+                            AND w.quality IS DISTINCT FROM 'RET')
+                        OR (e.lot IS NULL AND w.lot IS NULL)))
+)"""
+ORPHAN_STOCK_SQL = with_stock_tables(ORPHAN_CTES, "SELECT * FROM orphans")
+
+TRACE_KEY_SQL = with_stock_tables(
+    reconciliation_ctes(("100", "150", "400"), sum_lot_lines=False) + ",\n" + ORPHAN_CTES, """
+SELECT 'erp_stock' AS stage, sku, lot, category, CAST(NULL AS DOUBLE) AS wms_qty, erp_qty
+FROM erp_stock WHERE sku = 'W099999001'
+UNION ALL SELECT 'wms_stock', sku, lot, category, wms_qty, NULL FROM wms_stock WHERE sku = 'W099999001'
+UNION ALL SELECT 'reconciliation', sku, lot, category, wms_qty, erp_total FROM recon
+WHERE sku = 'W099999001'
+UNION ALL SELECT 'orphans', sku, lot, category, NULL, erp_total FROM orphans
+WHERE sku = 'W099999001'""")
+
+CLASSIFY_LOCATION_SQL = with_stock_tables("", """
+SELECT sku, erp_sku, lot, depot, category AS location,
+       CASE WHEN depot IN ('100', '150', '400') AND category = 'STOCK' THEN 'STOCK'
+            WHEN depot IN ('100', '400') AND category = 'NDISP' THEN 'NDISP'
+            WHEN depot IN ('100', '400') AND category = 'REJET' THEN 'REJET'
+            WHEN depot = '200' AND category = 'DEF' THEN 'DEF'
+            WHEN depot = '200' AND category = 'DES' THEN 'DES'
+            ELSE 'UNMAPPED_ERP' END AS category,
+       item_type, erp_qty, is_sms, is_150
+FROM erp_stock""")
+
+DEPOT_BLIND_SPOT_SQL = with_stock_tables("", """
+SELECT erp_sku, sku, lot, depot, category, erp_qty FROM erp_stock e
+WHERE depot NOT IN ('100', '150', '400')
+  AND EXISTS (SELECT 1 FROM wms_stock w WHERE w.sku = e.sku AND w.category = e.category
+                AND w.lot IS NOT DISTINCT FROM e.lot)""")
+
+ALIAS_FANOUT_AUDIT_SQL = """
+SELECT ITNO, COUNT(*) AS alias_rows, COUNT(DISTINCT POPN) AS aliases,
+       COUNT(*) - COUNT(DISTINCT POPN) - MAX(CASE WHEN POPN IS NULL THEN 1 ELSE 0 END)
+         AS repeated_rows
+FROM erp_aliases WHERE ALWT = 3 AND ALWQ = 'WMS'
+GROUP BY ITNO HAVING COUNT(*) > 1"""
+
+ALIAS_TYPE_CONFLICTS_SQL = with_stock_tables("", """
+SELECT sku, category, lot, COUNT(DISTINCT item_type) AS item_types,
+       COUNT(DISTINCT erp_sku) AS items, SUM(erp_qty) AS erp_qty
+FROM erp_stock WHERE depot IN ('100', '150', '400')
+GROUP BY sku, category, lot HAVING COUNT(DISTINCT item_type) > 1""")
+
+ITEMS_WITHOUT_MASTER_SQL = with_stock_tables("", """
+SELECT erp_sku, depot, COUNT(*) AS lines, SUM(erp_qty) AS erp_qty
+FROM erp_stock WHERE item_type = 'None' GROUP BY erp_sku, depot""")
+
+_FOLD = "lower(rtrim({0}))"
+KEY_SPELLING_CONFLICTS_SQL = with_stock_tables("""e AS (
+  SELECT sku, lot, category, SUM(erp_qty) AS erp_qty FROM erp_stock WHERE lot IS NOT NULL
+  GROUP BY sku, lot, category
+),
+w AS (
+  SELECT sku, lot, category, SUM(wms_qty) AS wms_qty FROM wms_stock WHERE lot IS NOT NULL
+  GROUP BY sku, lot, category
+)""", """
+SELECT e.sku AS erp_sku_key, e.lot AS erp_lot, e.category AS erp_category,
+       w.sku AS wms_sku, w.lot AS wms_lot, w.category AS wms_category, e.erp_qty, w.wms_qty
+FROM e JOIN w
+  ON lower(rtrim(e.sku, ' ')) = lower(rtrim(w.sku, ' '))
+ AND lower(rtrim(e.lot, ' ')) = lower(rtrim(w.lot, ' '))
+ AND lower(rtrim(e.category, ' ')) = lower(rtrim(w.category, ' '))
+WHERE e.sku <> w.sku OR e.lot <> w.lot OR e.category <> w.category""")
+
+QUALITY_CONFLICTS_SQL = with_stock_tables("", """
+SELECT sku, lot, category, COUNT(*) AS lines, COUNT(DISTINCT quality) AS qualities,
+       SUM(wms_qty) AS wms_qty
+FROM wms_stock WHERE lot IS NOT NULL GROUP BY sku, lot, category HAVING COUNT(*) > 1""")
+
+UNMAPPED_QUALITIES_SQL = with_stock_tables("", """
+SELECT quality, COUNT(*) AS lines, COUNT(DISTINCT sku) AS skus, SUM(wms_qty) AS wms_qty
+FROM wms_stock WHERE category = 'UNMAPPED_REFLEX' GROUP BY quality""")
+
+REPEATED_SOURCE_ROWS_SQL = """
+SELECT ITNO, WHLO, WHSL, BANO, STQT, changed_at, COUNT(*) AS copies
+FROM erp_locations GROUP BY ALL HAVING COUNT(*) > 1"""
+
+NEGATIVE_STOCK_REPORT_SQL = with_stock_tables("", "SELECT * FROM erp_stock WHERE erp_qty < 0")
+
+PO_LOT_STOCK_SQL = with_stock_tables("", """
+SELECT depot, category, COUNT(*) AS lines, COUNT(DISTINCT lot) AS lots,
+       COUNT(DISTINCT sku) AS skus, SUM(erp_qty) AS erp_qty
+FROM erp_stock WHERE is_150 = 1 GROUP BY depot, category""")
+
+ERP_STOCK_BY_DEPOT_SQL = with_stock_tables(
+    _wide(("100", "150", "200", "400"), "depot IN ('100', '150', '200', '400')"),
+    "SELECT * FROM wide")
+
+GAP_BY_CATEGORY_SQL = with_stock_tables(
+    reconciliation_ctes(("100", "150", "400"), sum_lot_lines=False), """
+SELECT category, COUNT(*) AS lines, SUM(wms_qty) AS wms_qty, SUM(erp_total) AS erp_total,
+       SUM(gap) AS gap, COUNT(*) FILTER (WHERE gap < 0) AS surplus_lines,
+       COUNT(*) FILTER (WHERE gap > 0) AS shortage_lines,
+       COUNT(*) FILTER (WHERE item_type IS NULL) AS unmatched_lines
+FROM recon GROUP BY category""")
+
+GAP_ROLLUP_SQL = with_stock_tables(
+    reconciliation_ctes(("100", "150", "200", "400"), sum_lot_lines=True), """
+SELECT 'detail' AS level, category, item_type, COUNT(*) AS lines, SUM(gap) AS gap,
+       SUM(greatest(-gap, 0.0)) AS surplus, SUM(greatest(gap, 0.0)) AS shortage
+FROM recon GROUP BY category, item_type
+UNION ALL
+SELECT 'category', category, NULL, COUNT(*), SUM(gap), SUM(greatest(-gap, 0.0)),
+       SUM(greatest(gap, 0.0))
+FROM recon GROUP BY category
+UNION ALL
+SELECT 'total', NULL, NULL, COUNT(*), SUM(gap), SUM(greatest(-gap, 0.0)), SUM(greatest(gap, 0.0))
+FROM recon""")
+
+TWO_SIDED_CTES = """w AS (SELECT sku, category, lot, SUM(wms_qty) AS wms_qty FROM wms_stock
+      GROUP BY sku, category, lot),
+e AS (SELECT sku, category, lot, SUM(erp_qty) AS erp_qty FROM erp_stock
+      WHERE depot IN ('100', '150', '200', '400') GROUP BY sku, category, lot),
+two_sided AS (
+  SELECT COALESCE(w.sku, e.sku) AS sku, COALESCE(w.category, e.category) AS category,
+         CASE WHEN w.sku IS NOT NULL THEN w.lot ELSE e.lot END AS lot,
+         COALESCE(w.wms_qty, 0.0) AS wms_qty, COALESCE(e.erp_qty, 0.0) AS erp_qty,
+         COALESCE(w.wms_qty, 0.0) - COALESCE(e.erp_qty, 0.0) AS gap,
+         CASE WHEN w.sku IS NOT NULL AND e.sku IS NOT NULL THEN 'BOTH'
+              WHEN w.sku IS NOT NULL THEN 'WMS_ONLY' ELSE 'ERP_ONLY' END AS status
+  FROM w FULL OUTER JOIN e
+    ON w.sku = e.sku AND w.category = e.category AND w.lot IS NOT DISTINCT FROM e.lot
+)"""
+TWO_SIDED_RECONCILE_SQL = with_stock_tables(TWO_SIDED_CTES, "SELECT * FROM two_sided")
+
+TOP_GAPS_SQL = with_stock_tables(TWO_SIDED_CTES, """
+SELECT sku, net_gap, abs_gap, CAST(row_number() OVER (ORDER BY abs_gap DESC, sku) AS INTEGER) AS rank
+FROM (SELECT sku, SUM(gap) AS net_gap, abs(SUM(gap)) AS abs_gap FROM two_sided GROUP BY sku)
+ORDER BY abs_gap DESC, sku LIMIT 100""")
+
+UNMATCHED_WMS_STOCK_SQL = with_stock_tables(
+    reconciliation_ctes(("100", "150", "400"), sum_lot_lines=False), """
+SELECT sku, category, lot, COUNT(*) AS lines, COUNT(DISTINCT quality) AS qualities,
+       SUM(wms_qty) AS wms_qty
+FROM recon WHERE item_type IS NULL GROUP BY sku, category, lot""")
+
+RESIDUAL_SUMMARY_SQL = with_stock_tables(RESIDUALS_CTE, """
+SELECT depot, category, residual_reason, COUNT(*) AS lines, COUNT(DISTINCT sku) AS skus,
+       SUM(erp_qty) AS erp_qty
+FROM residual_rows GROUP BY depot, category, residual_reason""")
+
+STOCK_CONSERVATION_CHECK_SQL = with_stock_tables(RESIDUALS_CTE, """
+SELECT s.depot, s.erp_qty, COALESCE(r.residual_qty, 0.0) AS residual_qty,
+       s.erp_qty - COALESCE(r.residual_qty, 0.0) AS matched_qty,
+       s.depot IN ('100', '150', '400') AS compared,
+       CASE WHEN s.depot IN ('100', '150', '400') THEN 0.0
+            ELSE s.erp_qty - COALESCE(r.residual_qty, 0.0) END AS uncovered_qty
+FROM (SELECT depot, SUM(erp_qty) AS erp_qty FROM erp_stock GROUP BY depot) s
+LEFT JOIN (SELECT depot, SUM(erp_qty) AS residual_qty FROM residual_rows GROUP BY depot) r
+  ON s.depot IS NOT DISTINCT FROM r.depot""")
+
+CATEGORY_MISMATCH_SQL = with_stock_tables("""e AS (
+  SELECT sku, lot, list_sort(list_distinct(list(category))) AS erp_categories,
+         SUM(erp_qty) AS erp_qty
+  FROM erp_stock WHERE lot IS NOT NULL AND depot IN ('100', '150', '200', '400')
+  GROUP BY sku, lot
+),
+w AS (
+  SELECT sku, lot, list_sort(list_distinct(list(category))) AS wms_categories,
+         SUM(wms_qty) AS wms_qty
+  FROM wms_stock WHERE lot IS NOT NULL GROUP BY sku, lot
+)""", """
+SELECT e.sku, e.lot, erp_categories, wms_categories, erp_qty, wms_qty
+FROM e JOIN w ON e.sku = w.sku AND e.lot = w.lot
+WHERE len(list_intersect(erp_categories, wms_categories)) = 0""")
+
+RECONCILE_NULL_AWARE_SQL = with_stock_tables(
+    reconciliation_ctes(("100", "150", "400"), sum_lot_lines=False), "SELECT * FROM recon",
+    null_as_text=False)
+
+RECONCILE_RELAXED_KEYS_SQL = with_stock_tables("""rx_erp AS (
+  SELECT lower(rtrim(sku, ' ')) AS f_sku, lower(rtrim(category, ' ')) AS f_cat,
+         lower(rtrim(lot, ' ')) AS f_lot, item_type,
+         """ + _stock_sums(("100", "150", "400")) + """
+  FROM erp_stock WHERE depot IN ('100', '150', '400') GROUP BY ALL
+),
+rx_wms AS (
+  SELECT sku, lot, quality, category, wms_qty, lower(rtrim(sku, ' ')) AS f_sku,
+         lower(rtrim(category, ' ')) AS f_cat, lower(rtrim(lot, ' ')) AS f_lot
+  FROM wms_stock WHERE lot IS NOT NULL
+  UNION ALL
+  SELECT min(sku), NULL, NULL, min(category), SUM(wms_qty), f_sku, f_cat, NULL
+  FROM (SELECT *, lower(rtrim(sku, ' ')) AS f_sku, lower(rtrim(category, ' ')) AS f_cat
+        FROM wms_stock WHERE lot IS NULL)
+  GROUP BY f_sku, f_cat
+)""", """
+SELECT w.sku, w.lot, w.quality, e.item_type, w.category, w.wms_qty,
+       COALESCE(e.stock_100, 0.0) AS stock_100, COALESCE(e.stock_150, 0.0) AS stock_150,
+       COALESCE(e.stock_400, 0.0) AS stock_400,
+       COALESCE(e.stock_100, 0.0) + COALESCE(e.stock_150, 0.0) + COALESCE(e.stock_400, 0.0)
+         AS erp_total,
+       w.wms_qty - (COALESCE(e.stock_100, 0.0) + COALESCE(e.stock_150, 0.0)
+                    + COALESCE(e.stock_400, 0.0)) AS gap
+FROM rx_wms w LEFT JOIN rx_erp e
+  ON w.f_sku = e.f_sku AND w.f_cat = e.f_cat AND w.f_lot IS NOT DISTINCT FROM e.f_lot""")
+
+VALIDATE_SOURCES_SQL = """
+WITH checks AS (
+  SELECT 'erp_locations' AS table_name, COUNT(*) AS rows,
+         COUNT(*) FILTER (WHERE ITNO IS NULL) AS null_key,
+         COUNT(*) FILTER (WHERE ITNO <> trim(ITNO, {ws}) OR WHLO <> trim(WHLO, {ws})
+                            OR WHSL <> trim(WHSL, {ws}) OR BANO <> trim(BANO, {ws})) AS padded_text,
+         COUNT(*) FILTER (WHERE STQT IS NULL OR isnan(STQT) OR isinf(STQT)) AS bad_quantity,
+         COUNT(*) FILTER (WHERE STQT < 0) AS negative_quantity,
+         COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM erp_locations)) AS repeated_rows
+  FROM erp_locations
+  UNION ALL
+  SELECT 'wms_units', COUNT(*), COUNT(*) FILTER (WHERE GECART IS NULL),
+         COUNT(*) FILTER (WHERE GECACT <> trim(GECACT, {ws}) OR GECTST <> trim(GECTST, {ws})
+                            OR GECDPO <> trim(GECDPO, {ws}) OR GECART <> trim(GECART, {ws})
+                            OR GECQAL <> trim(GECQAL, {ws}) OR GELOTF <> trim(GELOTF, {ws})),
+         COUNT(*) FILTER (WHERE GEQGEI IS NULL OR isnan(GEQGEI) OR isinf(GEQGEI)),
+         COUNT(*) FILTER (WHERE GEQGEI < 0),
+         COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM wms_units))
+  FROM wms_units
+)
+SELECT table_name, "check", CAST(violations AS BIGINT) AS violations
+FROM checks UNPIVOT (violations FOR "check" IN
+  (rows, null_key, padded_text, bad_quantity, negative_quantity, repeated_rows))""".replace("{ws}", _WS)
+
+QUARANTINE_BAD_QUANTITIES_SQL = """
+SELECT 'erp_locations' AS table_name, ITNO AS item, BANO AS lot, STQT AS quantity,
+       CASE WHEN STQT IS NULL THEN 'missing' WHEN isnan(STQT) OR isinf(STQT) THEN 'not_a_number'
+            ELSE 'negative' END AS reason
+FROM erp_locations WHERE STQT IS NULL OR isnan(STQT) OR isinf(STQT) OR STQT < 0
+UNION ALL
+SELECT 'wms_units', GECART, GELOTF, GEQGEI,
+       CASE WHEN GEQGEI IS NULL THEN 'missing' WHEN isnan(GEQGEI) OR isinf(GEQGEI) THEN 'not_a_number'
+            ELSE 'negative' END
+FROM wms_units WHERE GEQGEI IS NULL OR isnan(GEQGEI) OR isinf(GEQGEI) OR GEQGEI < 0"""
