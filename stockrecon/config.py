@@ -190,3 +190,27 @@ class Cleaning:
 
 DEFAULT_CLEANING = Cleaning()
 NULL_AWARE_CLEANING = Cleaning(null_as_text=False)
+
+
+def flow_from_spec(spec: dict) -> Flow:
+    """A :class:`Flow` from a configuration mapping with the keys ``name``, ``lot_mode``,
+    ``sum_wms`` (optional, false), ``wms_keys`` (needed when summing), ``erp_keys`` and
+    ``join_keys``. Unknown keys or lot modes are rejected."""
+    allowed = {"name", "lot_mode", "sum_wms", "wms_keys", "erp_keys", "join_keys"}
+    unknown = set(spec) - allowed
+    if unknown:
+        raise ValueError(f"unknown flow settings: {sorted(unknown)}")
+    if spec.get("lot_mode") not in ("with_lot", "no_lot"):
+        raise ValueError(f"Unknown lot_mode={spec.get('lot_mode')!r}")
+    sum_wms = bool(spec.get("sum_wms", False))
+    if sum_wms and not spec.get("wms_keys"):
+        raise ValueError("a summed flow needs wms_keys")
+    return Flow(name=str(spec.get("name", spec["lot_mode"])), lot_mode=spec["lot_mode"],
+                sum_wms=sum_wms, wms_keys=tuple(spec.get("wms_keys", ())),
+                erp_keys=tuple(spec["erp_keys"]), join_keys=tuple(spec["join_keys"]))
+
+
+def profile_from_spec(depots: list[str] | tuple[str, ...], flows: list[dict]) -> Profile:
+    """A :class:`Profile` from a depot list and flow mappings."""
+    return Profile(depots=tuple(str(d) for d in depots),
+                   flows=tuple(flow_from_spec(f) for f in flows))

@@ -18,6 +18,7 @@ from stockrecon.config import (
     CORRECTION_PROFILE,
     DEFAULT_PROFILE,
     NULL_AWARE_CLEANING,
+    profile_from_spec,
 )
 from stockrecon.operators import aliases, approx, audit, checks, classify, relaxed
 from stockrecon.operators import allocate as alloc
@@ -25,8 +26,10 @@ from stockrecon.operators import reconcile as rec
 from stockrecon.operators import reports
 from stockrecon.operators import residuals as res
 from stockrecon.operators import withdraw as wd
+from stockrecon.plans import runs
 from stockrecon.plans.stock import StockTables
 from stockrecon.session import work_path
+from stockrecon.sources.files import read_csv_as_text, write_csv
 from stockrecon.sources.stages import save_and_load, save_stage
 from stockrecon.sources.tables import read_source
 
@@ -350,3 +353,54 @@ def quarantine_bad_quantities(spark: SparkSession, root: str) -> DataFrame:
         save_stage(checks.clean_rows(df, spec), work_path(spark, "jobs", "clean_input", spec.table))
         parts.append(checks.quarantined_rows(df, spec))
     return _saved(spark, "quarantine", reduce(lambda a, b: a.unionByName(b), parts))
+
+
+# Staged runs, stage tables and file exports.
+
+# Sites merged but qualities kept: WMS lines with a lot are summed per key and quality,
+# so a key held on several sites counts once per quality.
+SITE_MERGED_FLOWS = [
+    {"name": "with_lot_by_quality", "lot_mode": "with_lot", "sum_wms": True,
+     "wms_keys": ["sku", "lot", "category", "quality"],
+     "erp_keys": ["category", "lot", "item_type", "sku"],
+     "join_keys": ["category", "lot", "sku"]},
+    {"name": "no_lot", "lot_mode": "no_lot", "sum_wms": True,
+     "wms_keys": ["category", "sku"],
+     "erp_keys": ["category", "item_type", "sku"],
+     "join_keys": ["sku", "category"]},
+]
+
+
+def configurable_flows(spark: SparkSession, root: str, depots=("100", "150", "400"),
+                       flows: list[dict] | None = None) -> DataFrame:
+    """Reconciliation driven by flow specifications given as configuration mappings."""
+    profile = profile_from_spec(depots, flows or SITE_MERGED_FLOWS)
+    t = StockTables(spark, root)
+    return rec.reconcile(t.wms_stock, t.erp_stock, profile)
+
+
+def parquet_stage(spark: SparkSession, root: str) -> DataFrame:
+    """ERP stock table saved as a Parquet stage and read back."""
+    return save_and_load(StockTables(spark, root).erp_stock, work_path(spark, "stages", "erp_stock"))
+
+
+def csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Update lines written as CSV and read back, every column as text."""
+    path = work_path(spark, "exports", "update_lines")
+    write_csv(update_lines(spark, root), path)
+    return read_csv_as_text(spark, path, alloc.UPDATE_LINE_COLUMNS)
+
+
+def stock_reconciliation_run(spark: SparkSession, root: str) -> DataFrame:
+    """The whole default run, every stage saved; one row per saved dataset."""
+    return runs.stock_reconciliation_run(spark, root, work_path(spark, "runs", "default"))
+
+
+def run_named_stage(spark: SparkSession, root: str, stage: str = "extraction") -> DataFrame:
+    """One named stage of the default run; one row per dataset it saved."""
+    return runs.run_stage(spark, stage, root, work_path(spark, "runs", "default"))
+
+
+def correction_run(spark: SparkSession, root: str) -> DataFrame:
+    """The correction job from the source tables to the ERP update file."""
+    return runs.correction_run(spark, root, work_path(spark, "runs", "correction"))

@@ -536,3 +536,23 @@ SELECT 'wms_units', GECART, GELOTF, GEQGEI,
        CASE WHEN GEQGEI IS NULL THEN 'missing' WHEN isnan(GEQGEI) OR isinf(GEQGEI) THEN 'not_a_number'
             ELSE 'negative' END
 FROM wms_units WHERE GEQGEI IS NULL OR isnan(GEQGEI) OR isinf(GEQGEI) OR GEQGEI < 0"""
+
+CSV_EXPORT_SQL = with_stock_tables(UPDATE_LINES_CTES + ",\nlines AS (" + UPDATE_LINES_SELECT + ")", """
+SELECT CAST(CONO AS VARCHAR) AS CONO, WHLO, ITNO, WHSL, BANO, CAST(STQI AS VARCHAR) AS STQI,
+       CAST(STAG AS VARCHAR) AS STAG, BREM, RSCD
+FROM lines""")
+
+
+def _counts(names: tuple[str, ...], ctes: str = "") -> str:
+    select = "\nUNION ALL\n".join(
+        f"SELECT '{n}' AS dataset, COUNT(*) AS row_count FROM {n}" for n in names)
+    return with_stock_tables(ctes, select)
+
+
+EXTRACTION_COUNTS_SQL = _counts(("erp_extract", "wms_extract", "po_extract", "erp_clean", "wms_clean"))
+DEFAULT_RUN_COUNTS_SQL = with_stock_tables(
+    reconciliation_ctes(("100", "150", "400"), sum_lot_lines=False, name="reconciliation")
+    + ",\n" + RESIDUALS_CTE + ",\nresiduals AS (SELECT * FROM residual_rows)",
+    "\nUNION ALL\n".join(f"SELECT '{n}' AS dataset, COUNT(*) AS row_count FROM {n}" for n in (
+        "erp_extract", "wms_extract", "po_extract", "erp_clean", "wms_clean", "erp_stock",
+        "wms_stock", "reconciliation", "residuals")))
