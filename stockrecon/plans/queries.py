@@ -9,6 +9,7 @@ return what they read back.
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ from stockrecon.operators import withdraw as wd
 from stockrecon.plans import runs
 from stockrecon.plans.stock import StockTables
 from stockrecon.session import work_path
+from stockrecon.streaming import jobs as streams
 from stockrecon.sources.files import read_csv_as_text, write_csv
 from stockrecon.sources.stages import save_and_load, save_stage
 from stockrecon.sources.tables import read_source
@@ -404,3 +406,42 @@ def run_named_stage(spark: SparkSession, root: str, stage: str = "extraction") -
 def correction_run(spark: SparkSession, root: str) -> DataFrame:
     """The correction job from the source tables to the ERP update file."""
     return runs.correction_run(spark, root, work_path(spark, "runs", "correction"))
+
+
+# Streaming jobs. Each keeps its checkpoint and result under a folder of its own per
+# source folder, so a rerun over the same sources resumes instead of counting again.
+
+def _stream_base(spark: SparkSession, name: str, root: str) -> str:
+    return work_path(spark, "streams", name, hashlib.sha1(root.encode()).hexdigest()[:16])
+
+
+def stream_dedup_units(spark: SparkSession, root: str) -> DataFrame:
+    """Handling units from the WMS stream, each unit written once."""
+    run = streams.StreamRun(spark, _stream_base(spark, "dedup_units", root))
+    streams.dedup_units(streams.read_stream(spark, root, "wms_units"), run.out, run.checkpoint)
+    return run.result()
+
+
+def stream_hourly_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Units and quantity per event-time hour and quality from the WMS stream."""
+    run = streams.StreamRun(spark, _stream_base(spark, "hourly_moves", root))
+    streams.hourly_moves(streams.read_stream(spark, root, "wms_units"), run.out, run.checkpoint)
+    return run.result()
+
+
+def stream_watermarked_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly moves with bounded state; rows later than the watermark are dropped."""
+    run = streams.StreamRun(spark, _stream_base(spark, "watermarked_moves", root))
+    streams.watermarked_moves(streams.read_stream(spark, root, "wms_units"), run.out,
+                              run.checkpoint)
+    return run.result()
+
+
+def stream_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Reconciliation kept current as WMS handling units stream in."""
+    return streams.run_reconcile_stream(spark, root, _stream_base(spark, "reconcile", root))
+
+
+def stream_residuals(spark: SparkSession, root: str) -> DataFrame:
+    """Residuals kept current as ERP location rows stream in."""
+    return streams.run_residuals_stream(spark, root, _stream_base(spark, "residuals", root))

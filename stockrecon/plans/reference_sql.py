@@ -556,3 +556,12 @@ DEFAULT_RUN_COUNTS_SQL = with_stock_tables(
     "\nUNION ALL\n".join(f"SELECT '{n}' AS dataset, COUNT(*) AS row_count FROM {n}" for n in (
         "erp_extract", "wms_extract", "po_extract", "erp_clean", "wms_clean", "erp_stock",
         "wms_stock", "reconciliation", "residuals")))
+
+DEDUP_UNITS_SQL = "SELECT DISTINCT * FROM wms_units"
+
+HOURLY_MOVES_SQL = f"""
+SELECT time_bucket(INTERVAL 1 HOUR, moved_at) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, moved_at) + INTERVAL 1 HOUR AS window_end,
+       trim(COALESCE(GECQAL, 'None'), {_WS}) AS quality, COUNT(*) AS units,
+       SUM(COALESCE(CASE WHEN isnan(GEQGEI) THEN 0.0 ELSE GEQGEI END, 0.0)) AS qty
+FROM wms_units GROUP BY ALL"""

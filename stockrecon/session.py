@@ -36,25 +36,36 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set up when it is not yet active.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``.
 
-    Uses ``spark.checkpoint.dir`` when configured. A local session without it gets a new
-    temporary folder; any other session must name a shared folder.
+    A local session without the setting gets one temporary folder for its lifetime; any
+    other session must name a folder every executor can reach.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        configured = tempfile.mkdtemp(prefix="stockrecon-")
-    sc.setCheckpointDir(configured)
+    if configured:
+        return configured
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    if sc.applicationId not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="stockrecon-")
+    return _LOCAL_ROOTS[sc.applicationId]
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The folder ``DataFrame.checkpoint`` writes to, set up under :func:`shared_root`
+    when the session has none yet."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_root(spark))
     return sc.getCheckpointDir()
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the session's checkpoint folder, for stage tables of a job."""
-    return posixpath.join(checkpoint_root(spark), "stockrecon", *parts)
+    """A stable path under the shared folder, for stage tables, results and streaming
+    checkpoints of the jobs (the same in every application using that folder)."""
+    return posixpath.join(shared_root(spark), "stockrecon", *parts)

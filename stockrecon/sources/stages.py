@@ -24,16 +24,29 @@ def save_stage(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     writer.parquet(path)
 
 
-def _is_complete(spark: SparkSession, path: str) -> bool:
+def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(posixpath.join(path, SUCCESS_MARKER))
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path, fs = _hadoop_path(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    hadoop_path, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, posixpath.join(path, SUCCESS_MARKER))
+
+
 def load_stage(spark: SparkSession, path: str) -> DataFrame:
     """Read a stage saved by :func:`save_stage`; fails when the save did not complete."""
-    if not _is_complete(spark, path):
+    if not is_complete(spark, path):
         raise FileNotFoundError(f"no complete stage table at {path}")
     return spark.read.parquet(path)
 
