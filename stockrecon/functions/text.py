@@ -36,8 +36,7 @@ def null_if_missing(c: Column | str, cleaning: Cleaning = DEFAULT_CLEANING) -> C
 
 def clean_lot(c: Column | str, cleaning: Cleaning = DEFAULT_CLEANING) -> Column:
     """A cleaned lot: stripped text, NULL when missing. ``n/a`` or ``NONE`` stay lots."""
-    stripped = F.btrim(_col(c).cast("string"), F.lit(cleaning.whitespace))
-    return null_if_missing(stripped, cleaning)
+    return null_if_missing(clean_text(c, cleaning), cleaning)
 
 
 def coerce_quantity(c: Column | str) -> Column:

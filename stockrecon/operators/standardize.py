@@ -24,7 +24,7 @@ def standardize_erp(erp_extract: DataFrame, cleaning: Cleaning = DEFAULT_CLEANIN
     return erp_extract.select(
         resolve_sku("WMS", "SKU", cleaning).alias("sku"),
         clean_text("SKU", cleaning).alias("erp_sku"),
-        clean_lot(clean_text("Lot", cleaning), cleaning).alias("lot"),
+        clean_lot("Lot", cleaning).alias("lot"),
         clean_text("Depot", cleaning).alias("depot"),
         clean_text("Emplacement", cleaning).alias("category"),
         clean_text("Type", cleaning).alias("item_type"),
@@ -36,7 +36,7 @@ def standardize_wms(wms_extract: DataFrame, cleaning: Cleaning = DEFAULT_CLEANIN
     """Clean WMS extract: trimmed SKU, quality and lot; missing lots NULL; quantity a number."""
     return wms_extract.select(
         clean_text("SKU", cleaning).alias("sku"),
-        clean_lot(clean_text("Lot_1", cleaning), cleaning).alias("lot"),
+        clean_lot("Lot_1", cleaning).alias("lot"),
         clean_text("Qualite_Origine", cleaning).alias("quality"),
         coerce_quantity("Stock_en_VL").alias("wms_qty"),
     )

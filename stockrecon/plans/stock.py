@@ -1,13 +1,18 @@
 """The stock tables of a run, built lazily from the five source tables.
 
 ``StockTables`` names every intermediate table of the default run (extracts, clean
-tables, classified stock tables) as DataFrames over one snapshot. Nothing is computed
-until a table is written or collected; Catalyst then prunes columns and pushes the
-source filters into the Parquet scans.
+tables, classified stock tables) as DataFrames over one snapshot. The extracts and clean
+tables stay lazy, so Catalyst prunes columns and pushes the source filters into the
+Parquet scans. The two stock tables feed several branches of most jobs (one per
+reconciliation flow, for instance); they are saved once as Parquet stage tables in the
+shared folder and read back, so the sources are scanned once and a lost executor
+recomputes from the saved tables, not from the sources. (``DataFrame.checkpoint`` would
+compute each table twice: once to count it, once more to write it.)
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from stockrecon.config import DEFAULT_CLEANING, QUALITY_CATEGORIES, Cleaning
 from stockrecon.operators.classify import enrich_erp, map_wms_quality
 from stockrecon.operators.standardize import standardize_erp, standardize_wms
+from stockrecon.session import work_path
 from stockrecon.sources.extract import (
     extract_erp_stock,
     extract_purchase_orders,
     extract_wms_stock,
 )
+from stockrecon.sources.stages import save_and_load
 from stockrecon.sources.tables import read_source
 
 
@@ -27,11 +34,19 @@ class StockTables:
     """Intermediate tables of a run over the source tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, cleaning: Cleaning = DEFAULT_CLEANING,
-                 quality_categories: dict[str, str] = QUALITY_CATEGORIES):
+                 quality_categories: dict[str, str] = QUALITY_CATEGORIES,
+                 materialize: bool = True):
         self.spark = spark
         self.root = root
         self.cleaning = cleaning
         self.quality_categories = quality_categories
+        self.materialize = materialize
+        self.run_id = uuid.uuid4().hex
+
+    def _shared(self, name: str, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        return save_and_load(df, work_path(self.spark, "tables", self.run_id, name))
 
     def source(self, name: str) -> DataFrame:
         return read_source(self.spark, self.root, name)
@@ -59,8 +74,8 @@ class StockTables:
 
     @cached_property
     def erp_stock(self) -> DataFrame:
-        return enrich_erp(self.erp_clean, self.po_extract)
+        return self._shared("erp_stock", enrich_erp(self.erp_clean, self.po_extract))
 
     @cached_property
     def wms_stock(self) -> DataFrame:
-        return map_wms_quality(self.wms_clean, self.quality_categories)
+        return self._shared("wms_stock", map_wms_quality(self.wms_clean, self.quality_categories))
