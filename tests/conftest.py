@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import sys
 
 import pytest
 
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
+
 from stockrecon.session import build_session
 
 
@@ -28,5 +31,5 @@ def small_root(data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def odd_root(data_dir) -> str:
-    return os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
+    inside = os.path.join(data_dir, "odd")
+    return inside if os.path.isdir(inside) else os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")
