@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stockrecon.config import DEFAULT_CLEANING, Cleaning
 from stockrecon.sources.extract import wms_aliases
+from stockrecon.sources.stages import remove_own_folder, save_and_load, scratch_table_path
 
 
 def alias_fanout_audit(aliases: DataFrame) -> DataFrame:
@@ -42,22 +43,27 @@ def alias_item_components(aliases: DataFrame, max_rounds: int = 64) -> DataFrame
     number as label; each round a code takes the smallest label of its items, then an
     item the smallest label of its codes. Both steps are grouped minimums, which Spark
     computes with map-side partial aggregation, so a code shared by very many items is
-    no hot spot. Rounds repeat until no label changes; each round is checkpointed to keep
-    the lineage short. The component is named by its smallest item number.
+    no hot spot. Rounds repeat until no label changes; each round's labels are saved as a
+    table in the shared folder, which keeps the lineage short (the round before is then
+    removed). The component is named by its smallest item number.
     """
-    from stockrecon.session import checkpoint_root
-
-    checkpoint_root(aliases.sparkSession)
-    links = alias_links(aliases).checkpoint(eager=True)
+    spark = aliases.sparkSession
+    links = save_and_load(alias_links(aliases), scratch_table_path(spark, "alias_links"))
     labels = links.select("ITNO").distinct().withColumn("label", F.col("ITNO"))
+    previous_path = None
     for _ in range(max_rounds):
         code_labels = (links.join(labels, "ITNO").groupBy("code")
                        .agg(F.min("label").alias("code_label")))
-        new_labels = (links.join(code_labels, "code").groupBy("ITNO")
-                      .agg(F.min("code_label").alias("label"))).checkpoint(eager=True)
+        path = scratch_table_path(spark, "alias_labels")
+        new_labels = save_and_load(
+            links.join(code_labels, "code").groupBy("ITNO").agg(F.min("code_label").alias("label")),
+            path)
         changed = (new_labels.alias("n").join(labels.alias("o"), "ITNO")
                    .where(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = new_labels
+        if previous_path is not None:
+            remove_own_folder(spark, previous_path)
+        previous_path = path
         if changed == 0:
             break
     else:

@@ -12,8 +12,9 @@ The running sum ``ahead`` is computed without ever gathering one key in one task
 key holding a large share of all stock rows does not turn into a straggler:
 
 * the candidate rows are range-partitioned on (key, quantity descending, item, row
-  hash), which cuts a busy key into consecutive slices of bounded size, and checkpointed
-  so the slice of every row stays fixed even if a stage is recomputed;
+  hash), which cuts a busy key into consecutive slices of bounded size, and saved with
+  their slice number as a table in the shared folder, so the slice of every row stays
+  fixed even if a later stage is recomputed;
 * the running sum is taken per (slice, key), and each slice adds the stock of the same
   key in the slices before it, from a small table of per-slice totals.
 """
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from stockrecon.config import DEFAULT_EXPORT, ExportFormat
 from stockrecon.operators.reconcile import key_equals
 from stockrecon.operators.withdraw import WITHDRAW_PREFIX
-from stockrecon.session import checkpoint_root
+from stockrecon.sources.stages import save_and_load, scratch_table_path
 
 DEMAND_KEYS = ("sku", "lot", "category", "depot")
 UPDATE_LINE_COLUMNS = ("CONO", "WHLO", "ITNO", "WHSL", "BANO", "STQI", "STAG", "BREM", "RSCD")
@@ -65,14 +66,14 @@ def _candidates(demands: DataFrame, erp_stock: DataFrame) -> DataFrame:
 
 def allocate(demands: DataFrame, erp_stock: DataFrame) -> DataFrame:
     """Rows that take stock, with ``take``: one row per taking ERP row and demand copy."""
-    checkpoint_root(demands.sparkSession)
+    spark = demands.sparkSession
     group = [*DEMAND_KEYS, "demand"]
     row_hash = F.xxhash64(*DEMAND_KEYS, "erp_sku", "erp_qty", "demand", "copies")
-    ordered = (_candidates(demands, erp_stock)
-               .withColumn("_tie", row_hash)
-               .repartitionByRange(*group, F.col("erp_qty").desc(), "erp_sku", "_tie")
-               .withColumn("_slice", F.spark_partition_id())
-               .checkpoint(eager=True))
+    sliced = (_candidates(demands, erp_stock)
+              .withColumn("_tie", row_hash)
+              .repartitionByRange(*group, F.col("erp_qty").desc(), "erp_sku", "_tie")
+              .withColumn("_slice", F.spark_partition_id()))
+    ordered = save_and_load(sliced, scratch_table_path(spark, "allocation_slices"))
 
     slice_key = ["_slice", *group]
     in_slice = (Window.partitionBy(*slice_key)

@@ -1,7 +1,8 @@
 """Spark session settings and the shared working folder.
 
 On a cluster, ``spark.checkpoint.dir`` names a folder every executor can reach; the jobs
-keep their stage tables and lineage checkpoints there. Only a local session without the
+keep their stage tables, intermediate tables that cut lineage, and streaming checkpoints
+there. Only a local session without the
 setting gets a fresh temporary folder of its own.
 """
 
@@ -19,8 +20,6 @@ JOB_SETTINGS: dict[str, str] = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Remove checkpoint files once the DataFrames that use them are garbage collected.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -58,15 +57,6 @@ def shared_root(spark: SparkSession) -> str:
     return _LOCAL_ROOTS[sc.applicationId]
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The folder ``DataFrame.checkpoint`` writes to, set up under :func:`shared_root`
-    when the session has none yet."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_root(spark))
-    return sc.getCheckpointDir()
-
-
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A stable path under the shared folder, for stage tables, results and streaming
     checkpoints of the jobs (the same in every application using that folder)."""

@@ -10,6 +10,7 @@ next save replaces it.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +52,20 @@ def load_stage(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job created itself earlier in the same run."""
+    hadoop_path, fs = _hadoop_path(spark, path)
+    if fs.exists(hadoop_path):
+        fs.delete(hadoop_path, True)
+
+
+def scratch_table_path(spark: SparkSession, name: str) -> str:
+    """A fresh, unique folder under the shared folder for an intermediate table."""
+    from stockrecon.session import work_path
+
+    return work_path(spark, "tables", uuid.uuid4().hex, name)
+
+
 def save_and_load(df: DataFrame, path: str) -> DataFrame:
     """Save ``df`` at ``path`` and return the rows read back from storage."""
     save_stage(df, path)
