@@ -445,3 +445,20 @@ def stream_reconcile(spark: SparkSession, root: str) -> DataFrame:
 def stream_residuals(spark: SparkSession, root: str) -> DataFrame:
     """Residuals kept current as ERP location rows stream in."""
     return streams.run_residuals_stream(spark, root, _stream_base(spark, "residuals", root))
+
+
+# Intermediate withdrawal tables, for inspection before update lines are sent.
+
+def withdrawal_demands(spark: SparkSession, root: str) -> DataFrame:
+    """Planned withdrawals unpivoted into one demand per (sku, lot, category, depot)."""
+    demands = alloc.withdrawal_demands(_planned_withdrawals(StockTables(spark, root)), summed=True)
+    return demands.select(*alloc.DEMAND_KEYS, "demand")
+
+
+def allocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each demand spread over the ERP stock lines of its key: the quantity each line
+    gives, before formatting as update lines."""
+    t = StockTables(spark, root)
+    demands = alloc.withdrawal_demands(_planned_withdrawals(t), summed=True)
+    return alloc.allocate(demands, t.erp_stock).select(
+        *alloc.DEMAND_KEYS, "erp_sku", "erp_qty", "demand", "take")

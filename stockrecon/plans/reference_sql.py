@@ -565,3 +565,22 @@ SELECT time_bucket(INTERVAL 1 HOUR, moved_at) AS window_start,
        trim(COALESCE(GECQAL, 'None'), {_WS}) AS quality, COUNT(*) AS units,
        SUM(COALESCE(CASE WHEN isnan(GEQGEI) THEN 0.0 ELSE GEQGEI END, 0.0)) AS qty
 FROM wms_units GROUP BY ALL"""
+
+WITHDRAWAL_DEMANDS_SQL = with_stock_tables(
+    PLANNED_WITHDRAWALS_CTES + ",\n" + _demand_ctes(summed=True),
+    "SELECT sku, lot, category, depot, demand FROM demand")
+
+ALLOCATIONS_SQL = with_stock_tables(
+    PLANNED_WITHDRAWALS_CTES + ",\n" + _demand_ctes(summed=True), """
+SELECT t.sku, t.lot, t.category, t.depot, t.erp_sku, t.erp_qty, t.demand,
+       least(t.erp_qty, t.demand - t.ahead) AS take
+FROM (SELECT e.sku, e.lot, e.category, e.depot, e.erp_sku, e.erp_qty, d.demand,
+             COALESCE(SUM(e.erp_qty) OVER (
+               PARTITION BY e.sku, e.lot, e.category, e.depot
+               ORDER BY e.erp_qty DESC, e.erp_sku
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0) AS ahead
+      FROM erp_stock e JOIN demand d
+        ON e.sku = d.sku AND e.category = d.category AND e.depot = d.depot
+       AND e.lot IS NOT DISTINCT FROM d.lot
+      WHERE e.erp_qty > 0) t
+WHERE t.demand > t.ahead""")
