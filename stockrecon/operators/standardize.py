@@ -15,11 +15,13 @@ CLEAN_ERP_COLUMNS = ("sku", "erp_sku", "lot", "depot", "category", "item_type",
 CLEAN_WMS_COLUMNS = ("sku", "lot", "quality", "wms_qty")
 
 
-def standardize_erp(erp_extract: DataFrame, cleaning: Cleaning = DEFAULT_CLEANING) -> DataFrame:
+def standardize_erp(erp_extract: DataFrame, cleaning: Cleaning = DEFAULT_CLEANING,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean ERP extract: ``sku`` is the WMS alias, or the ERP item when it has none.
 
     The location becomes ``category`` as it is; a missing type reads ``None`` so that items
-    without an item master row still group together downstream.
+    without an item master row still group together downstream. Columns named in ``keep``
+    are passed through unchanged after the clean columns.
     """
     return erp_extract.select(
         resolve_sku("WMS", "SKU", cleaning).alias("sku"),
@@ -29,6 +31,7 @@ def standardize_erp(erp_extract: DataFrame, cleaning: Cleaning = DEFAULT_CLEANIN
         clean_text("Emplacement", cleaning).alias("category"),
         clean_text("Type", cleaning).alias("item_type"),
         coerce_quantity("Quantite").alias("erp_qty"),
+        *keep,
     )
 
 

@@ -12,8 +12,9 @@ resumes where the last committed micro-batch ended, so no input row counts twice
 * :func:`residuals_stream` keeps the residuals current as ERP location rows arrive.
 
 The two stock jobs keep the extract (quantities summed per extract key) in the state
-store and rebuild their result from it in each micro-batch against the static side,
-which is read once and saved as a stage table before the stream starts.
+store, emit the keys each micro-batch changes, and replace only the hash buckets of the
+result those keys touch; the static side is read once and saved as a stage table before
+the stream starts.
 """
 
 from __future__ import annotations
@@ -37,7 +38,14 @@ from stockrecon.operators import classify, residuals, standardize
 from stockrecon.operators import reconcile as rec
 from stockrecon.plans.stock import StockTables
 from stockrecon.sources.extract import wms_aliases
-from stockrecon.sources.stages import is_complete, is_directory, load_stage, save_stage
+from stockrecon.sources.stages import (
+    is_complete,
+    is_directory,
+    load_stage,
+    remove_own_folder,
+    save_and_load,
+    save_stage,
+)
 from stockrecon.sources.tables import SCHEMAS, table_path
 
 
@@ -125,50 +133,135 @@ def _wms_extract_state(units: DataFrame) -> DataFrame:
             .agg(F.sum("GEQGEI").alias("Stock_en_VL")))
 
 
-def reconcile_stream(units: DataFrame, erp_stock: DataFrame, out: str, checkpoint: str,
-                     profile: Profile = DEFAULT_PROFILE) -> None:
+WMS_EXTRACT_KEYS = ("GECACT", "GECDPO", "GECART", "GECQAL", "GELOTF")
+ERP_EXTRACT_KEYS = ("ITNO", "ITTY", "WHLO", "WHSL", "BANO", "POPN")
+
+
+class BucketedTable:
+    """A Parquet table partitioned by a hash bucket, replaced one bucket at a time.
+
+    Writing with dynamic partition overwrite replaces exactly the buckets present in the
+    new rows and leaves the others untouched, so a micro-batch costs in proportion to the
+    keys it changes, not to the table. A bucket is swapped in whole once its files are
+    written; a micro-batch that stops midway is replayed on restart and writes its
+    buckets again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def read(self) -> DataFrame | None:
+        if not is_directory(self.spark, self.path):
+            return None
+        return self.spark.read.parquet(self.path)
+
+    def replace_buckets(self, rows: DataFrame) -> None:
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(self.path))
+
+
+def _bucket(cols, buckets: int):
+    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def _merge_changed(spark: SparkSession, state: BucketedTable, changed: DataFrame,
+                   keys: tuple[str, ...], scratch: str) -> DataFrame:
+    """Stored rows of the buckets ``changed`` touches, with the changed keys replaced.
+
+    Update mode emits the new total of every changed key, so replaying a micro-batch gives
+    the same rows: the merge is idempotent. The merged rows are saved to ``scratch``
+    before the state table is overwritten, since a table cannot be read and replaced in
+    one job.
+    """
+    stored = state.read()
+    if stored is None:
+        merged = changed
+    else:
+        touched = changed.select("bucket").distinct()
+        kept = stored.join(touched, "bucket", "left_semi")
+        same_key = [kept[k].eqNullSafe(changed[k]) for k in keys]
+        kept = kept.join(changed.select(*keys), same_key, "left_anti")
+        merged = kept.unionByName(changed)
+    merged = save_and_load(merged, scratch)
+    state.replace_buckets(merged)
+    return merged
+
+
+def reconcile_stream(units: DataFrame, erp_stock: DataFrame, base: str,
+                     profile: Profile = DEFAULT_PROFILE, buckets: int = 64) -> None:
     """Reconciliation kept current while handling units arrive.
 
-    ``erp_stock`` should be a saved table: it is joined in every micro-batch.
+    The state store holds the WMS extract (quantity per extract key) and emits the keys a
+    micro-batch changes. Their rows are bucketed by the cleaned (sku, category), which
+    holds everything one reconciliation row depends on (its own line, or its lotless
+    group); the job then recomputes and replaces only the touched buckets of the stored
+    extract and of the result, against the ERP stock of the same keys. ``erp_stock``
+    should be a saved table.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        extract = batch.select(F.col("GECART").alias("SKU"),
-                               F.col("GECQAL").alias("Qualite_Origine"),
-                               "Stock_en_VL", F.col("GELOTF").alias("Lot_1"))
-        wms_stock = classify.map_wms_quality(standardize.standardize_wms(extract, DEFAULT_CLEANING))
-        save_stage(rec.reconcile(wms_stock, erp_stock, profile), out)
+    spark = units.sparkSession
+    state = BucketedTable(spark, posixpath.join(base, "state", "wms_extract"))
+    result = BucketedTable(spark, posixpath.join(base, "out"))
+    sku = F.btrim(F.coalesce(F.col("GECART"), F.lit(NULL_TEXT)), F.lit(WHITESPACE))
+    category = classify.quality_category(
+        F.btrim(F.coalesce(F.col("GECQAL"), F.lit(NULL_TEXT)), F.lit(WHITESPACE)))
 
-    _run(_wms_extract_state(units).writeStream.outputMode("complete").foreachBatch(write),
-         checkpoint)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.select("*", _bucket([sku, category], buckets))
+        scratch = posixpath.join(base, "scratch", str(batch_id))
+        merged = _merge_changed(spark, state, changed, WMS_EXTRACT_KEYS, scratch)
+        extract = merged.select(F.col("GECART").alias("SKU"), F.col("GECQAL").alias("Qualite_Origine"),
+                                "Stock_en_VL", F.col("GELOTF").alias("Lot_1"), "bucket")
+        wms_stock = (standardize.standardize_wms(extract, DEFAULT_CLEANING)
+                     .transform(classify.map_wms_quality))
+        groups = wms_stock.select("sku", "category").distinct()
+        erp_touched = erp_stock.join(groups, ["sku", "category"], "left_semi")
+        recon = rec.reconcile(wms_stock, erp_touched, profile)
+        result.replace_buckets(recon.withColumn("bucket", _bucket(["sku", "category"], buckets)))
+        remove_own_folder(spark, scratch)
+
+    _run(_wms_extract_state(units).writeStream.outputMode("update").foreachBatch(write),
+         posixpath.join(base, "checkpoint"))
 
 
 def residuals_stream(locations: DataFrame, aliases: DataFrame, items: DataFrame,
-                     po_extract: DataFrame, wms_stock: DataFrame, out: str,
-                     checkpoint: str) -> None:
+                     po_extract: DataFrame, wms_stock: DataFrame, base: str,
+                     buckets: int = 64) -> None:
     """Residuals kept current while ERP location rows arrive.
 
-    Each location row is joined to the (static) aliases and items as it arrives, and
-    the state keeps the ERP extract; ``po_extract`` and ``wms_stock`` should be saved
-    tables.
+    Each location row is joined to the (static) aliases and items as it arrives; the
+    state store holds the ERP extract and emits the keys a micro-batch changes. Whether a
+    row is residual depends on that row alone, so the job replaces only the buckets of
+    the changed extract keys. ``po_extract`` and ``wms_stock`` should be saved tables.
     """
+    spark = locations.sparkSession
+    state = BucketedTable(spark, posixpath.join(base, "state", "erp_extract"))
+    result = BucketedTable(spark, posixpath.join(base, "out"))
     alias_codes = wms_aliases(aliases).select("ITNO", "POPN")
     item_types = items.select("ITNO", "ITTY")
-    state = (locations
-             .where(F.col("WHLO").isNotNull() & ~F.col("WHLO").isin(*EXTERNAL_DEPOTS))
-             .join(alias_codes, "ITNO", "left")
-             .join(item_types, "ITNO", "left")
-             .groupBy("ITNO", "ITTY", "WHLO", "WHSL", "BANO", "POPN")
-             .agg(F.sum("STQT").alias("Quantite")))
+    extract_state = (locations
+                     .where(F.col("WHLO").isNotNull() & ~F.col("WHLO").isin(*EXTERNAL_DEPOTS))
+                     .join(alias_codes, "ITNO", "left")
+                     .join(item_types, "ITNO", "left")
+                     .groupBy(*ERP_EXTRACT_KEYS)
+                     .agg(F.sum("STQT").alias("Quantite")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        extract = batch.select(F.col("ITNO").alias("SKU"), F.col("ITTY").alias("Type"),
-                               F.col("WHLO").alias("Depot"), F.col("WHSL").alias("Emplacement"),
-                               F.col("BANO").alias("Lot"), "Quantite",
-                               F.coalesce(F.col("POPN"), F.lit("N/A")).alias("WMS"))
-        erp_stock = classify.enrich_erp(standardize.standardize_erp(extract), po_extract)
-        save_stage(residuals.residuals(erp_stock, wms_stock), out)
-
-    _run(state.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
+        changed = batch.select("*", _bucket(list(ERP_EXTRACT_KEYS), buckets))
+        scratch = posixpath.join(base, "scratch", str(batch_id))
+        merged = _merge_changed(spark, state, changed, ERP_EXTRACT_KEYS, scratch)
+        extract = merged.select(F.col("ITNO").alias("SKU"), F.col("ITTY").alias("Type"),
+                                F.col("WHLO").alias("Depot"), F.col("WHSL").alias("Emplacement"),
+                                F.col("BANO").alias("Lot"), "Quantite",
+                                F.coalesce(F.col("POPN"), F.lit("N/A")).alias("WMS"), "bucket")
+        clean = standardize.standardize_erp(extract, keep=("bucket",))
+        erp_stock = classify.enrich_erp(clean, po_extract)
+        rows = residuals.residuals(erp_stock, wms_stock, keep=("bucket",))
+        result.replace_buckets(rows)
+        remove_own_folder(spark, scratch)
+
+    _run(extract_state.writeStream.outputMode("update").foreachBatch(write),
+         posixpath.join(base, "checkpoint"))
 
 
 class StreamRun:
@@ -201,8 +294,8 @@ def run_reconcile_stream(spark: SparkSession, root: str, base: str,
     if not is_complete(spark, erp_path):
         save_stage(StockTables(spark, root).erp_stock, erp_path)
     reconcile_stream(read_stream(spark, root, "wms_units", max_files_per_trigger),
-                     load_stage(spark, erp_path), run.out, run.checkpoint)
-    return load_stage(spark, run.out)
+                     load_stage(spark, erp_path), base)
+    return spark.read.parquet(run.out).drop("bucket")
 
 
 def run_residuals_stream(spark: SparkSession, root: str, base: str,
@@ -216,5 +309,5 @@ def run_residuals_stream(spark: SparkSession, root: str, base: str,
     residuals_stream(read_stream(spark, root, "erp_locations", max_files_per_trigger),
                      t.source("erp_aliases"), t.source("erp_items"),
                      load_stage(spark, run.stage("po_extract")),
-                     load_stage(spark, run.stage("wms_stock")), run.out, run.checkpoint)
-    return load_stage(spark, run.out)
+                     load_stage(spark, run.stage("wms_stock")), base)
+    return spark.read.parquet(run.out).drop("bucket")
