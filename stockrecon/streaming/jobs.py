@@ -157,7 +157,10 @@ class BucketedTable:
         return self.spark.read.parquet(self.path)
 
     def replace_buckets(self, rows: DataFrame) -> None:
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        """Replace the buckets present in ``rows``; each bucket is written by one task,
+        so it holds one file per write instead of one per upstream partition."""
+        (rows.repartition("bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.path))
 
 
