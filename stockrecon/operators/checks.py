@@ -18,15 +18,18 @@ from stockrecon.sources.tables import SCHEMAS
 
 
 class SourceSpec:
-    """Which columns of a source table hold the item, the lot and the quantity."""
+    """Which columns of a source table hold the item, the lot and the quantity, and which
+    columns the reconciliation reads from it."""
 
-    def __init__(self, table: str, item: str, lot: str, quantity: str):
+    def __init__(self, table: str, item: str, lot: str, quantity: str, read: tuple[str, ...]):
         self.table, self.item, self.lot, self.quantity = table, item, lot, quantity
+        self.read = read
 
 
 STOCK_SOURCES = (
-    SourceSpec("erp_locations", "ITNO", "BANO", "STQT"),
-    SourceSpec("wms_units", "GECART", "GELOTF", "GEQGEI"),
+    SourceSpec("erp_locations", "ITNO", "BANO", "STQT", ("ITNO", "WHLO", "WHSL", "BANO", "STQT")),
+    SourceSpec("wms_units", "GECART", "GELOTF", "GEQGEI",
+               ("GECACT", "GECTST", "GECDPO", "GECART", "GECQAL", "GELOTF", "GEQGEI")),
 )
 
 CHECKS = ("rows", "null_key", "padded_text", "bad_quantity", "negative_quantity", "repeated_rows")
@@ -36,11 +39,14 @@ class SchemaMismatch(ValueError):
     """A source table lacks a column the jobs read, or holds it with another type."""
 
 
-def check_schema(df: DataFrame, table: str) -> None:
-    """Fail when a declared column of ``table`` is missing or has another type."""
+def check_schema(df: DataFrame, table: str, columns: tuple[str, ...] | None = None) -> None:
+    """Fail when a declared column of ``table`` (or only those in ``columns``) is missing
+    or has another type."""
     actual = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for field in SCHEMAS[table].fields:
+        if columns is not None and field.name not in columns:
+            continue
         if field.name not in actual:
             problems.append(f"{field.name} missing")
         elif actual[field.name] != field.dataType:
@@ -63,7 +69,7 @@ def is_padded(df: DataFrame) -> Column:
 
 def source_check_counts(df: DataFrame, spec: SourceSpec) -> DataFrame:
     """Violations per check for one source table, all six checks listed even at 0."""
-    check_schema(df, spec.table)
+    check_schema(df, spec.table, spec.read)
     q = F.col(spec.quantity)
     per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
 
@@ -87,7 +93,7 @@ def validate_sources(tables: dict[str, DataFrame],
     """Check counts for every stock source table. Schemas are checked for all tables
     before anything is counted."""
     for spec in specs:
-        check_schema(tables[spec.table], spec.table)
+        check_schema(tables[spec.table], spec.table, spec.read)
     parts = [source_check_counts(tables[s.table], s) for s in specs]
     return reduce(lambda a, b: a.unionByName(b), parts)
 

@@ -33,7 +33,7 @@ from stockrecon.session import work_path
 from stockrecon.streaming import jobs as streams
 from stockrecon.sources.files import read_csv_as_text, write_csv
 from stockrecon.sources.stages import save_and_load, save_stage
-from stockrecon.sources.tables import read_source
+from stockrecon.sources.tables import read_source, table_path
 
 
 def _saved(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
@@ -341,8 +341,9 @@ def approx_hot_skus(spark: SparkSession, root: str) -> DataFrame:
 # Source checks.
 
 def validate_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Rule violations per stock source table and check; saved as a table."""
-    tables = {s.table: read_source(spark, root, s.table) for s in checks.STOCK_SOURCES}
+    """Rule violations per stock source table and check; saved as a table. The tables are
+    read with the schema their files carry, so a changed column type is reported."""
+    tables = {s.table: spark.read.parquet(table_path(root, s.table)) for s in checks.STOCK_SOURCES}
     return _saved(spark, "source_checks", checks.validate_sources(tables))
 
 

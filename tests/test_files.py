@@ -46,6 +46,9 @@ def test_empty_update_file_has_header_only(spark):
     path = os.path.join(scratch(), "update_file")
     write_csv(spark.createDataFrame([], UPDATE_LINES_SCHEMA), path, single_file=True)
     assert read_csv(spark, path, UPDATE_LINES_SCHEMA).count() == 0
+    texts = [open(os.path.join(path, f), encoding="utf-8").read()
+             for f in os.listdir(path) if f.endswith(".csv")]
+    assert texts == ["CONO,WHLO,ITNO,WHSL,BANO,STQI,STAG,BREM,RSCD\n"]
 
 
 def test_stage_round_trip_and_replacement(spark):

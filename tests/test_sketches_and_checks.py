@@ -120,8 +120,12 @@ def test_schema_mismatch_fails_before_counting(spark, small_root):
     good = read_source(spark, small_root, "wms_units")
     with pytest.raises(checks.SchemaMismatch):
         checks.validate_sources({"erp_locations": bad, "wms_units": good})
+    locations = read_source(spark, small_root, "erp_locations")
     with pytest.raises(checks.SchemaMismatch):
-        checks.validate_sources({"erp_locations": good.drop("x"), "wms_units": good})
+        checks.validate_sources({"erp_locations": locations.drop("WHSL"), "wms_units": good})
+    # A column the reconciliation does not read may change.
+    out = checks.validate_sources({"erp_locations": locations.drop("changed_at"), "wms_units": good})
+    assert out.count() == 12
 
 
 def test_checks_list_all_six_even_at_zero(spark):
