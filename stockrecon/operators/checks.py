@@ -1,6 +1,6 @@
 """Arrival checks on the two stock source tables, and the quarantine of bad quantities.
 
-Every check depends only on a row's values, so identical rows share their verdict: the
+Every check depends only on a row's values, so identical rows share their outcome: the
 rows are first counted per distinct row (one grouped aggregation, which also gives the
 number of repeated rows) and the checks are then summed over those counts.
 """
