@@ -12,6 +12,7 @@ compute each table twice: once to count it, once more to write it.)
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from functools import cached_property
 
@@ -48,6 +49,17 @@ class StockTables:
             return df
         return save_and_load(df, work_path(self.spark, "tables", self.run_id, name))
 
+    @classmethod
+    def from_saved(cls, spark: SparkSession, run_root: str) -> "StockTables":
+        """Stock tables of an earlier run, read from its saved ``erp_stock`` and
+        ``wms_stock`` stages, so reports over one snapshot need not rebuild them."""
+        from stockrecon.sources.stages import load_stage
+
+        tables = cls(spark, run_root, materialize=False)
+        tables.__dict__["erp_stock"] = load_stage(spark, posixpath.join(run_root, "erp_stock"))
+        tables.__dict__["wms_stock"] = load_stage(spark, posixpath.join(run_root, "wms_stock"))
+        return tables
+
     def source(self, name: str) -> DataFrame:
         return read_source(self.spark, self.root, name)
 

@@ -106,3 +106,17 @@ def test_resume_reads_only_saved_tables(spark, small_root):
     # same result: the output is replaced whole.
     os.remove(os.path.join(root, "reconciliation", "_SUCCESS"))
     assert rows(runs.resume_from_stages(spark, root)) == first
+
+
+def test_reports_from_saved_stages(spark, small_root):
+    from stockrecon.operators import reconcile as rec
+    from stockrecon.plans import runs
+    from stockrecon.plans.stock import StockTables
+
+    root = scratch()
+    runs.run_stage(spark, "extraction", small_root, root)
+    runs.run_stage(spark, "preprocessing", small_root, root)
+    saved = StockTables.from_saved(spark, root)
+    fresh = StockTables(spark, small_root)
+    assert rows(rec.reconcile(saved.wms_stock, saved.erp_stock)) == \
+        rows(rec.reconcile(fresh.wms_stock, fresh.erp_stock))
