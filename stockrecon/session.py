@@ -20,6 +20,10 @@ JOB_SETTINGS: dict[str, str] = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state (unit ids seen, extract keys) in RocksDB: off the JVM heap and
+    # spilled to local disk, so state larger than executor memory still works.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
