@@ -4,7 +4,8 @@ Each function takes a Spark session and the folder holding the source tables
 (``erp_locations``, ``erp_aliases``, ``erp_items``, ``erp_orders``, ``wms_units``, one
 Parquet dataset each) and returns the job's result as a DataFrame. Jobs that save tables
 write them under the session's checkpoint folder (see :mod:`stockrecon.session`) and
-return what they read back.
+return what they read back. Jobs that read a stock table once build it lazily
+(``materialize=False``); jobs that read it in several branches save it once first.
 """
 
 from __future__ import annotations
@@ -67,12 +68,12 @@ def standardize_wms_stock(spark: SparkSession, root: str) -> DataFrame:
 
 def map_wms_quality(spark: SparkSession, root: str) -> DataFrame:
     """WMS stock table (clean WMS rows with their category); saved as Parquet."""
-    return _saved(spark, "wms_stock", StockTables(spark, root).wms_stock)
+    return _saved(spark, "wms_stock", StockTables(spark, root, materialize=False).wms_stock)
 
 
 def enrich_erp_stock(spark: SparkSession, root: str) -> DataFrame:
     """ERP stock table (clean ERP rows with their flags); saved as Parquet."""
-    return _saved(spark, "erp_stock", StockTables(spark, root).erp_stock)
+    return _saved(spark, "erp_stock", StockTables(spark, root, materialize=False).erp_stock)
 
 
 def reconcile(spark: SparkSession, root: str) -> DataFrame:
@@ -155,13 +156,13 @@ def post_withdrawal_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def exclude_returns(spark: SparkSession, root: str) -> DataFrame:
     """Stock of both systems with returned goods left out."""
-    t = StockTables(spark, root)
+    t = StockTables(spark, root, materialize=False)
     return audit.exclude_returns(t.wms_stock, t.erp_stock)
 
 
 def compare_all_depots(spark: SparkSession, root: str) -> DataFrame:
     """Each WMS line against the ERP stock of every depot, unmatched lines left empty."""
-    t = StockTables(spark, root)
+    t = StockTables(spark, root, materialize=False)
     return audit.compare_all_depots(t.wms_stock, t.erp_stock)
 
 
@@ -172,13 +173,13 @@ def nonzero_depot(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_lots(spark: SparkSession, root: str) -> DataFrame:
     """ERP lots that appear nowhere in the WMS, returns excluded."""
-    t = StockTables(spark, root)
+    t = StockTables(spark, root, materialize=False)
     return audit.missing_lots(t.erp_stock, t.wms_stock)
 
 
 def orphan_stock(spark: SparkSession, root: str) -> DataFrame:
     """ERP stock without WMS counterpart, per key and item type, spread over depots."""
-    t = StockTables(spark, root)
+    t = StockTables(spark, root, materialize=False)
     return audit.orphan_stock(t.erp_stock, t.wms_stock)
 
 
@@ -194,12 +195,12 @@ def trace_key(spark: SparkSession, root: str, field: str = "sku",
 
 def classify_location(spark: SparkSession, root: str) -> DataFrame:
     """ERP stock rows categorised by the depot and location rules."""
-    return classify.classify_location(StockTables(spark, root).erp_stock)
+    return classify.classify_location(StockTables(spark, root, materialize=False).erp_stock)
 
 
 def depot_blind_spot(spark: SparkSession, root: str) -> DataFrame:
     """ERP stock outside the compared depots that a WMS key matches."""
-    t = StockTables(spark, root)
+    t = StockTables(spark, root, materialize=False)
     return audit.depot_blind_spot(t.erp_stock, t.wms_stock)
 
 
@@ -215,28 +216,28 @@ def alias_item_components(spark: SparkSession, root: str) -> DataFrame:
 
 def alias_type_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Reconciliation keys whose ERP stock spans several item types."""
-    return reports.alias_type_conflicts(StockTables(spark, root).erp_stock)
+    return reports.alias_type_conflicts(StockTables(spark, root, materialize=False).erp_stock)
 
 
 def items_without_master(spark: SparkSession, root: str) -> DataFrame:
     """ERP stock of items with no item master row (type reads None)."""
-    return reports.items_without_master(StockTables(spark, root).erp_stock)
+    return reports.items_without_master(StockTables(spark, root, materialize=False).erp_stock)
 
 
 def key_spelling_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Keys spelled differently by the two systems only by case or trailing spaces."""
-    t = StockTables(spark, root)
+    t = StockTables(spark, root, materialize=False)
     return relaxed.key_spelling_conflicts(t.erp_stock, t.wms_stock)
 
 
 def quality_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """WMS keys with a lot held under several lines."""
-    return reports.quality_conflicts(StockTables(spark, root).wms_stock)
+    return reports.quality_conflicts(StockTables(spark, root, materialize=False).wms_stock)
 
 
 def unmapped_qualities(spark: SparkSession, root: str) -> DataFrame:
     """WMS quality codes without category, with the stock they carry."""
-    return reports.unmapped_qualities(StockTables(spark, root).wms_stock)
+    return reports.unmapped_qualities(StockTables(spark, root, materialize=False).wms_stock)
 
 
 def repeated_source_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -246,17 +247,17 @@ def repeated_source_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def negative_stock_report(spark: SparkSession, root: str) -> DataFrame:
     """ERP stock lines with a negative quantity."""
-    return reports.negative_stock_report(StockTables(spark, root).erp_stock)
+    return reports.negative_stock_report(StockTables(spark, root, materialize=False).erp_stock)
 
 
 def po_lot_stock(spark: SparkSession, root: str) -> DataFrame:
     """ERP stock on depot-150 purchase-order lots, per depot and category."""
-    return reports.po_lot_stock(StockTables(spark, root).erp_stock)
+    return reports.po_lot_stock(StockTables(spark, root, materialize=False).erp_stock)
 
 
 def erp_stock_by_depot(spark: SparkSession, root: str) -> DataFrame:
     """ERP stock in one column per physical depot."""
-    return reports.erp_stock_by_depot(StockTables(spark, root).erp_stock)
+    return reports.erp_stock_by_depot(StockTables(spark, root, materialize=False).erp_stock)
 
 
 # Reports over the reconciliation and the residuals.
@@ -274,7 +275,7 @@ def gap_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def two_sided_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Both sides per key, showing stock only one system holds."""
-    t = StockTables(spark, root)
+    t = StockTables(spark, root, materialize=False)
     return reports.two_sided_reconcile(t.wms_stock, t.erp_stock)
 
 
@@ -298,13 +299,13 @@ def residual_summary(spark: SparkSession, root: str) -> DataFrame:
 def stock_conservation_check(spark: SparkSession, root: str) -> DataFrame:
     """Per depot, ERP stock split into matched and residual, and matched stock no
     comparison covers."""
-    t = StockTables(spark, root)
+    t = StockTables(spark, root, materialize=False)
     return reports.stock_conservation_check(res.mark_matched(t.erp_stock, t.wms_stock))
 
 
 def category_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Lots both systems hold under no common category."""
-    t = StockTables(spark, root)
+    t = StockTables(spark, root, materialize=False)
     return reports.category_mismatch(t.erp_stock, t.wms_stock)
 
 
@@ -324,7 +325,7 @@ def reconcile_relaxed_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_lots(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct lots per ERP depot."""
-    return approx.approx_distinct_lots(StockTables(spark, root).erp_stock)
+    return approx.approx_distinct_lots(StockTables(spark, root, materialize=False).erp_stock)
 
 
 def approx_gap_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -384,7 +385,8 @@ def configurable_flows(spark: SparkSession, root: str, depots=("100", "150", "40
 
 def parquet_stage(spark: SparkSession, root: str) -> DataFrame:
     """ERP stock table saved as a Parquet stage and read back."""
-    return save_and_load(StockTables(spark, root).erp_stock, work_path(spark, "stages", "erp_stock"))
+    erp_stock = StockTables(spark, root, materialize=False).erp_stock
+    return save_and_load(erp_stock, work_path(spark, "stages", "erp_stock"))
 
 
 def csv_export(spark: SparkSession, root: str) -> DataFrame:
