@@ -17,6 +17,7 @@ from stockrecon.config import (
     WMS_ALIAS_TYPE,
     WMS_STOCK_TYPES,
 )
+from stockrecon.operators.skew import salted_join
 
 ERP_EXTRACT_COLUMNS = ("SKU", "Type", "Depot", "Emplacement", "Lot", "Quantite", "WMS")
 WMS_EXTRACT_COLUMNS = ("SKU", "Qualite_Origine", "Stock_en_VL", "Lot_1")
@@ -36,10 +37,13 @@ def extract_erp_stock(locations: DataFrame, aliases: DataFrame, items: DataFrame
     an item repeats its stock (two alias rows, even identical ones, double it), as the
     source query does. A missing alias reads ``N/A``.
 
-    The location rows are summed per position before the joins: the joins then see one
-    row per position instead of one per source row, and the busy items no longer carry
-    their whole row count into the join. Summing partial sums keeps the source semantics
-    (NULL when all quantities are NULL, NaN when any is NaN).
+    The location rows are summed per position before the join: it then sees one row per
+    position instead of one per source row. Summing partial sums keeps the source
+    semantics (NULL when all quantities are NULL, NaN when any is NaN). Aliases and item
+    types are first put side by side per item (both small per item), and the positions
+    are joined to them with a salted join: the positions of a busy item are spread over
+    several tasks. (Spark keeps the join's partitioning for the grouping that follows,
+    so adaptive execution could not split that item's partition by itself.)
     """
     positions = (
         locations
@@ -49,10 +53,9 @@ def extract_erp_stock(locations: DataFrame, aliases: DataFrame, items: DataFrame
     )
     alias_codes = wms_aliases(aliases).select("ITNO", "POPN")
     item_types = items.select("ITNO", "ITTY")
+    per_item = alias_codes.join(item_types, "ITNO", "full")
     return (
-        positions
-        .join(alias_codes, "ITNO", "left")
-        .join(item_types, "ITNO", "left")
+        salted_join(positions, per_item, ("ITNO",), "left")
         .groupBy("ITNO", "ITTY", "WHLO", "WHSL", "BANO", "POPN")
         .agg(F.sum("STQT").alias("Quantite"))
         .select(
