@@ -412,10 +412,15 @@ def correction_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Streaming jobs. Each keeps its checkpoint and result under a folder of its own per
-# source folder, so a rerun over the same sources resumes instead of counting again.
+# source folder, so a rerun over the same sources resumes instead of counting again. A
+# checkpoint only fits the query plan that wrote it: STREAM_LAYOUT names the current
+# plans and changes whenever one of them does, so a changed job starts afresh.
+STREAM_LAYOUT = "bucketed-1"
+
 
 def _stream_base(spark: SparkSession, name: str, root: str) -> str:
-    return work_path(spark, "streams", name, hashlib.sha1(root.encode()).hexdigest()[:16])
+    return work_path(spark, "streams", STREAM_LAYOUT, name,
+                     hashlib.sha1(root.encode()).hexdigest()[:16])
 
 
 def stream_dedup_units(spark: SparkSession, root: str) -> DataFrame:
