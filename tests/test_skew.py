@@ -26,14 +26,22 @@ def sides(spark):
 
 def test_hot_keys_are_bounded(sides):
     big, _ = sides
-    assert {r["k"] for r in hot_keys(big, ("k",), 0.1).collect()} == {"HOT"}
+    assert hot_keys(big, ("k",), 0.1) == [("HOT",)]
+    assert len(hot_keys(big, ("k", "lot"), 0.01)) <= 100
 
 
+@pytest.mark.parametrize("keys", [("k", "lot"), ("k",)])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_plain_join(sides, how):
+def test_salted_join_equals_plain_join(sides, how, keys):
     big, small = sides
-    salted = salted_join(big, small, ("k", "lot"), how, null_safe=("lot",), share=0.01, salts=8)
-    cond = (big["k"] == small["k"]) & big["lot"].eqNullSafe(small["lot"])
+    salted = salted_join(big, small, keys, how, null_safe=("lot",), share=0.01, salts=8)
+    cond = big["k"] == small["k"]
+    if "lot" in keys:
+        cond = cond & big["lot"].eqNullSafe(small["lot"])
+    else:
+        small = small.drop("lot")
+        salted = salted_join(big, small, keys, how, share=0.01, salts=8)
+        cond = big["k"] == small["k"]
     plain = big.join(small, cond, how)
     if how in ("left_semi", "left_anti"):
         plain = plain.select(*[big[c] for c in big.columns])
