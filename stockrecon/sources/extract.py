@@ -17,7 +17,7 @@ from stockrecon.config import (
     WMS_ALIAS_TYPE,
     WMS_STOCK_TYPES,
 )
-from stockrecon.operators.skew import salted_join
+from stockrecon.operators.skew import estimated_bytes, skew_safe_join
 
 ERP_EXTRACT_COLUMNS = ("SKU", "Type", "Depot", "Emplacement", "Lot", "Quantite", "WMS")
 WMS_EXTRACT_COLUMNS = ("SKU", "Qualite_Origine", "Stock_en_VL", "Lot_1")
@@ -41,9 +41,10 @@ def extract_erp_stock(locations: DataFrame, aliases: DataFrame, items: DataFrame
     position instead of one per source row. Summing partial sums keeps the source
     semantics (NULL when all quantities are NULL, NaN when any is NaN). Aliases and item
     types are first put side by side per item (both small per item), and the positions
-    are joined to them with a salted join: the positions of a busy item are spread over
-    several tasks. (Spark keeps the join's partitioning for the grouping that follows,
-    so adaptive execution could not split that item's partition by itself.)
+    are joined to them either by broadcast, when that table is small enough, or by a
+    salted join that spreads the positions of a busy item over several tasks. (Spark
+    keeps a shuffled join's partitioning for the grouping that follows, so adaptive
+    execution could not split that item's partition by itself.)
     """
     positions = (
         locations
@@ -54,8 +55,10 @@ def extract_erp_stock(locations: DataFrame, aliases: DataFrame, items: DataFrame
     alias_codes = wms_aliases(aliases).select("ITNO", "POPN")
     item_types = items.select("ITNO", "ITTY")
     per_item = alias_codes.join(item_types, "ITNO", "full")
+    # At most one row per alias row or item row, so no bigger than both inputs together.
+    per_item_bytes = estimated_bytes(alias_codes) + estimated_bytes(item_types)
     return (
-        salted_join(positions, per_item, ("ITNO",), "left")
+        skew_safe_join(positions, per_item, ("ITNO",), "left", small_bytes=per_item_bytes)
         .groupBy("ITNO", "ITTY", "WHLO", "WHSL", "BANO", "POPN")
         .agg(F.sum("STQT").alias("Quantite"))
         .select(

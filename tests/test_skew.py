@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from stockrecon.operators.skew import hot_keys, salted_join
+from stockrecon.operators.skew import hot_keys, salted_join, skew_safe_join
 
 from helpers import rows
 
@@ -49,3 +49,18 @@ def test_salted_join_equals_plain_join(sides, how, keys):
         plain = plain.select(*[big[c] for c in big.columns], small["w"])
     assert salted.columns == plain.columns
     assert rows(salted) == rows(plain)
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_broadcast_path_equals_salted_path(spark, sides, how):
+    big, small = sides
+    broadcast = skew_safe_join(big, small, ("k", "lot"), how, null_safe=("lot",))
+    salted = salted_join(big, small, ("k", "lot"), how, null_safe=("lot",), share=0.01, salts=8)
+    assert rows(broadcast) == rows(salted)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert rows(skew_safe_join(big, small, ("k", "lot"), how, null_safe=("lot",),
+                                   share=0.01, salts=8)) == rows(salted)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
