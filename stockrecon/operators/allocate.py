@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from stockrecon.config import DEFAULT_EXPORT, ExportFormat
 from stockrecon.operators.reconcile import key_equals
+from stockrecon.operators.skew import skew_safe_join
 from stockrecon.operators.withdraw import WITHDRAW_PREFIX
 from stockrecon.sources.stages import save_and_load, scratch_table_path
 
@@ -56,12 +57,11 @@ def withdrawal_demands(withdrawals: DataFrame, summed: bool = True) -> DataFrame
 
 
 def _candidates(demands: DataFrame, erp_stock: DataFrame) -> DataFrame:
-    """ERP rows holding stock, joined to the demands of their key."""
+    """ERP rows holding stock, joined to the demands of their key (broadcast when the
+    demands are small, busy keys salted otherwise)."""
     stock = erp_stock.where(F.col("erp_qty") > 0).select(*DEMAND_KEYS, "erp_sku", "erp_qty")
-    d = demands.alias("d")
-    joined = stock.alias("s").join(d, key_equals(stock, demands, DEMAND_KEYS), "inner")
-    return joined.select(*[F.col(f"s.{k}") for k in DEMAND_KEYS], "s.erp_sku", "s.erp_qty",
-                         "d.demand", "d.copies")
+    return skew_safe_join(stock, demands.select(*DEMAND_KEYS, "demand", "copies"),
+                          DEMAND_KEYS, "inner", null_safe=("lot",))
 
 
 def allocate(demands: DataFrame, erp_stock: DataFrame) -> DataFrame:
