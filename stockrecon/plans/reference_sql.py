@@ -584,3 +584,11 @@ FROM (SELECT e.sku, e.lot, e.category, e.depot, e.erp_sku, e.erp_qty, d.demand,
        AND e.lot IS NOT DISTINCT FROM d.lot
       WHERE e.erp_qty > 0) t
 WHERE t.demand > t.ahead""")
+
+# Reconciliation with WMS lines with a lot summed per key and quality (sites merged).
+SITE_MERGED_RECONCILIATION_SQL = with_stock_tables(
+    reconciliation_ctes(("100", "150", "400"), sum_lot_lines=False).replace(
+        "SELECT sku, lot, quality, category, wms_qty FROM wms_stock WHERE lot IS NOT NULL",
+        "SELECT sku, lot, quality, category, SUM(wms_qty) AS wms_qty FROM wms_stock "
+        "WHERE lot IS NOT NULL GROUP BY sku, lot, quality, category"),
+    "SELECT * FROM recon")
