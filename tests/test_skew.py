@@ -26,7 +26,9 @@ def sides(spark):
 
 def test_hot_keys_are_bounded(sides):
     big, _ = sides
-    assert hot_keys(big, ("k",), 0.1) == [("HOT",)]
+    found = hot_keys(big, ("k",), 0.1)
+    hashed = big.where("k = 'HOT'").select(F.xxhash64("k")).first()[0]
+    assert found == [hashed]
     assert len(hot_keys(big, ("k", "lot"), 0.01)) <= 100
 
 
