@@ -66,3 +66,24 @@ def test_broadcast_path_equals_salted_path(spark, sides, how):
                                    share=0.01, salts=8)) == rows(salted)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+@pytest.mark.parametrize("job, sql_name", [
+    ("enrich_erp_stock", "ERP_STOCK_SQL"),
+    ("residuals", "RESIDUALS_SQL"),
+    ("update_lines", "UPDATE_LINES_SQL"),
+    ("stock_conservation_check", "STOCK_CONSERVATION_CHECK_SQL"),
+])
+def test_jobs_through_salted_joins(spark, odd_root, job, sql_name):
+    """With broadcasting off every skew-safe join takes the salted path; the jobs still
+    match their reference SQL on the table copy with odd rows."""
+    from oracle import assert_same_rows
+    from stockrecon.plans import queries as q
+    from stockrecon.plans import reference_sql as sql
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert_same_rows(getattr(q, job)(spark, odd_root), odd_root, getattr(sql, sql_name))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
