@@ -9,6 +9,7 @@ next save replaces it.
 
 from __future__ import annotations
 
+import atexit
 import posixpath
 import uuid
 
@@ -66,6 +67,27 @@ def scratch_table_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, "tables", uuid.uuid4().hex, name)
 
 
+def _remove_at_exit(spark: SparkSession, path: str) -> None:
+    try:
+        remove_own_folder(spark, path)
+    except Exception as error:  # the JVM may be gone by now; the folder then stays
+        print(f"intermediate table not removed: {path} ({type(error).__name__})")
+
+
+def save_scratch(df: DataFrame, name: str) -> DataFrame:
+    """Save an intermediate table in a fresh folder under the shared folder and read it
+    back, which cuts the lineage: a lost executor recomputes from the table.
+
+    Results built on the table stay readable as long as the application runs; the folder
+    is removed when it ends.
+    """
+    spark = df.sparkSession
+    path = scratch_table_path(spark, name)
+    atexit.register(_remove_at_exit, spark, path)
+    save_stage(df, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def save_and_load(df: DataFrame, path: str) -> DataFrame:
     """Save ``df`` at ``path`` and return the rows read back from storage."""
     save_stage(df, path)
