@@ -141,15 +141,18 @@ def _tokenizer(rank_file: bytes) -> ByteBPE:
     return ByteBPE(rank_file)
 
 
+def _id_lists(encoded: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0] + [len(e) // 4 for e in encoded], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
+
+
 def encode_text(text: Column, rank_file: bytes) -> Column:
     """Token ids of a text column, as an array. NULL and empty texts have none; strings
     that look like special tokens are ordinary text."""
-    @F.arrow_udf(T.ArrayType(T.IntegerType(), False))
+    @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
         tokenizer = _tokenizer(rank_file)
-        found = [tokenizer.encode(t.as_py() or "") for t in texts]
-        ends = np.cumsum([0] + [len(f) // 4 for f in found], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
+        return _id_lists([tokenizer.encode(t.as_py() or "") for t in texts])
 
     return encode(text)
 
@@ -159,7 +162,21 @@ def decode_ids(ids: Column, rank_file: bytes) -> Column:
     @F.arrow_udf(T.BinaryType())
     def decode(rows: pa.Array) -> pa.Array:
         tokenizer = _tokenizer(rank_file)
-        return pa.array([tokenizer.decode(r.values.to_pylist() if r.is_valid else []) for r in rows],
-                        pa.binary())
+        return pa.array([tokenizer.decode(r.as_py() or []) for r in rows], pa.binary())
 
     return decode(ids)
+
+
+def round_trip(text: Column, rank_file: bytes) -> Column:
+    """Struct of ``ids`` (as :func:`encode_text`) and ``decoded``, the bytes the ids stand
+    for. Both in one pass: Spark would encode twice for a column that is also decoded."""
+    @F.arrow_udf(T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())),
+                               T.StructField("decoded", T.BinaryType())]))
+    def both(texts: pa.Array) -> pa.Array:
+        tokenizer = _tokenizer(rank_file)
+        encoded = [tokenizer.encode(t.as_py() or "") for t in texts]
+        decoded = [tokenizer.decode(memoryview(e).cast("i")) for e in encoded]
+        return pa.StructArray.from_arrays([_id_lists(encoded), pa.array(decoded, pa.binary())],
+                                          ["ids", "decoded"])
+
+    return both(text)

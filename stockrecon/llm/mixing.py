@@ -101,9 +101,10 @@ def _last_places(rows: DataFrame, plan: DataFrame, levels: list[str], seed: int)
 
 def mix_sources(documents: DataFrame, levels: dict[str, Column], tokens: Column,
                 weights: dict[tuple[str, ...], float], target_tokens: float | None = None,
-                most_epochs: int = 4, seed: int = 11) -> DataFrame:
-    """``documents`` as mixed: each row once per epoch that uses it, with the tree's columns
-    and ``n_tokens`` and ``epoch`` (from 0) in the struct ``mixed``; its own columns stay.
+                most_epochs: int = 4, seed: int = 11, details: str | None = None) -> DataFrame:
+    """``documents`` as mixed: each row once per epoch that uses it, with its own columns.
+    ``details`` names a further column (replacing one of that name), a struct of the tree's
+    columns, ``n_tokens`` and ``epoch`` (from 0).
 
     ``levels`` names the tree's levels, from the top, and gives their columns (NULL reads as
     ``unknown``); ``tokens`` counts a document's tokens. ``weights`` are by path, such as
@@ -124,11 +125,12 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], tokens: Column,
     plan = save_scratch(_last_places(rows, plan, names, seed), "leaf_ends")
     plan = plan.select(F.struct(*names).alias("leaf"), "epochs", "last")
 
-    own = [F.col("d")[c].alias(c) for c in documents.columns]
+    own = [F.col("d")[c].alias(c) for c in documents.columns if c != details]
+    more = [F.struct("m.*", "epoch").alias(details)] if details else []
     started = F.coalesce(_order(seed, F.col("epochs"), F.col("d.doc_id")) <= F.col("last"), F.lit(False))
     uses = F.col("epochs") + started.cast("long")
     return (documents.select(F.struct("*").alias("d"), mixed.alias("m"))
             .withColumn("leaf", F.struct(*[F.col("m")[n].alias(n) for n in names]))
             .join(plan, "leaf").where(uses > 0)
             .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), uses - 1)))
-            .select(*own, F.struct("m.*", "epoch").alias("mixed")))
+            .select(*own, *more))

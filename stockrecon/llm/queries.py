@@ -75,12 +75,11 @@ def encode_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None
 
 def token_digests(documents: DataFrame, ranks: bytes) -> DataFrame:
     """Token count and digests of ids and decoded bytes per row of ``documents``."""
-    encoded = documents.select("doc_id", byte_bpe.encode_text(F.col("text"), ranks).alias("ids"))
-    decoded = encoded.select("*", byte_bpe.decode_ids(F.col("ids"), ranks).alias("decoded"))
-    return decoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    tokens = documents.select("doc_id", byte_bpe.round_trip(F.col("text"), ranks).alias("t"))
+    digits = F.array_join(F.col("t.ids").cast("array<string>"), " ")
+    return tokens.select("doc_id", F.size("t.ids").cast("long").alias("n_tokens"),
+                         F.sha2(digits.cast("binary"), 256).alias("ids_sha256"),
+                         F.sha2("t.decoded", 256).alias("decoded_sha256"))
 
 
 #: Kind of content that each known source delivers, for the top level of the mix.
@@ -97,20 +96,20 @@ MIX_WEIGHTS = {
 }
 
 
-def mix(documents: DataFrame) -> DataFrame:
+def mix(documents: DataFrame, details: str | None = None) -> DataFrame:
     """``documents`` mixed by domain, language and source to :data:`MIX_WEIGHTS`, each used in
     at most four epochs; a token is taken as four bytes of text. Sources outside
     :data:`DOMAINS` form the domain ``unknown``."""
     domain = F.coalesce(*[F.when(F.col("source").isin(*names), F.lit(d)) for d, names in DOMAINS.items()])
     return mixing.mix_sources(
         documents, {"domain": domain, "language": F.col("lang"), "origin": F.col("source")},
-        F.ceil(F.octet_length("text") / 4), MIX_WEIGHTS)
+        F.ceil(F.octet_length("text") / 4), MIX_WEIGHTS, details=details)
 
 
 def mix_to_weights(spark: SparkSession, root: str) -> DataFrame:
     """The training mix of all documents: ``doc_id`` once per epoch that uses it, with its
     place in the tree, its tokens and the epoch."""
-    return mix(_read(spark, root, "documents")).select("doc_id", "mixed.*")
+    return mix(_read(spark, root, "documents"), "mixed").select("doc_id", "mixed.*")
 
 
 def scan_licenses(spark: SparkSession, root: str) -> DataFrame:

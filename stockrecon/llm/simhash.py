@@ -221,9 +221,9 @@ def keep_one_of_each_group(documents: DataFrame, shingle_words: int = 4, distanc
         F.count("*").alias("rows"), F.min("component_id").alias("first"))
         .withColumn("goes", F.col("first") < F.col("doc_id"))
         .where(F.col("goes") | (F.col("rows") > 1)).select(F.col("doc_id").alias("marked"), "goes"), "marked")
-    same = documents["doc_id"].cast("long") == F.col("marked")
-    kept = documents.join(marked, same, "left_anti")
+    doc_id = documents["doc_id"].cast("long")
+    kept = documents.join(marked, doc_id == marked["marked"], "left_anti")
     repeated = marked.where(~F.col("goes"))
     if repeated.isEmpty():
         return kept
-    return kept.unionByName(documents.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
+    return kept.unionByName(documents.join(repeated, doc_id == repeated["marked"], "left_semi").dropDuplicates(["doc_id"]))
