@@ -111,19 +111,21 @@ def train_machine(texts: list[np.ndarray], labels: np.ndarray, features: int = 4
     """
     labels = np.asarray(labels, float)
     share = labels.mean() if len(labels) else 0.0
-    flat = np.concatenate(texts) if texts else np.zeros(0, np.int32)
-    rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    seen = np.bincount(flat, minlength=1 << SLOT_BITS)
-    toxic = np.bincount(flat, labels[rows], minlength=1 << SLOT_BITS)
-    spread = np.sqrt(np.maximum(seen * share * (1 - share), 1e-9))
-    score = np.where(seen >= 3, np.abs(toxic - seen * share) / spread, 0.0)
+    seen, toxic = np.zeros(1 << SLOT_BITS, np.int32), np.zeros(1 << SLOT_BITS, np.int32)
+    for text, label in zip(texts, labels, strict=True):  # slots are distinct within a text
+        seen[text] += 1
+        if label:
+            toxic[text] += 1
+    score = np.abs(toxic - seen * share) / np.sqrt(np.maximum(seen * share * (1 - share), 1e-9))
+    score[seen < 3] = 0
     kept = np.argsort(-score, kind="stable")[:features]
     kept = kept[score[kept] > 0] if 0 < share < 1 else kept[:0]
     feature = np.full(1 << SLOT_BITS, -1, np.int32)
     feature[kept] = np.arange(len(kept))
 
-    known = feature[flat]
-    rows, known = rows[known >= 0], known[known >= 0]
+    found = [f[f >= 0] for f in (feature[text] for text in texts)]
+    known = np.concatenate(found) if found else np.zeros(0, np.int32)
+    rows = np.repeat(np.arange(len(texts)), [len(f) for f in found])
     random = np.random.default_rng(seed)
     bias = float(np.log((share + 1e-4) / (1 - share + 1e-4)))
     params = [np.array([bias]), np.zeros(len(kept)), random.normal(0, 0.05, (len(kept), rank))]
