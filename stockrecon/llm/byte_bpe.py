@@ -31,7 +31,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: pieces, which repeat a lot, looked up. ODD_SPACE finds spaces that are not of this kind.
 CUT = re.compile(r" (?=\S)")
 ODD_SPACE = re.compile(r" (?!\S)")
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 def read_ranks(path: str) -> bytes:
