@@ -201,7 +201,7 @@ def flow_from_spec(spec: dict) -> Flow:
     if unknown:
         raise ValueError(f"unknown flow settings: {sorted(unknown)}")
     if spec.get("lot_mode") not in ("with_lot", "no_lot"):
-        raise ValueError(f"Unknown lot_mode={spec.get('lot_mode')!r}")
+        raise ValueError(f"a flow compares rows 'with_lot' or 'no_lot', not {spec.get('lot_mode')!r}")
     sum_wms = bool(spec.get("sum_wms", False))
     if sum_wms and not spec.get("wms_keys"):
         raise ValueError("a summed flow needs wms_keys")

@@ -54,5 +54,6 @@ def resolve_sku(alias: Column | str, item: Column | str,
 
 def fold_key(c: Column | str) -> Column:
     """Key as a case-insensitive, trailing-space-insensitive database compares it:
-    trailing spaces removed, then lower-cased."""
-    return F.lower(F.rtrim(_col(c)))
+    trailing spaces removed, then each character lower-cased by itself. (Spark's ``lower``
+    gives two letters another form by what stands around them: final sigma, dotted I.)"""
+    return F.lower(F.translate(F.rtrim(_col(c)), "\u03a3\u0130", "\u03c3i"))

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockrecon.config import DEFAULT_CLEANING, Cleaning
+from stockrecon.operators.components import connected_components
 from stockrecon.sources.extract import wms_aliases
-from stockrecon.sources.stages import remove_own_folder, save_and_load, scratch_table_path
+from stockrecon.sources.stages import save_scratch
 
 
 def alias_fanout_audit(aliases: DataFrame) -> DataFrame:
@@ -36,40 +37,20 @@ def alias_links(aliases: DataFrame, cleaning: Cleaning = DEFAULT_CLEANING) -> Da
             .distinct())
 
 
-def alias_item_components(aliases: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Connected components of items linked through shared WMS codes.
+def alias_item_components(aliases: DataFrame) -> DataFrame:
+    """Groups of items linked through shared WMS codes, by chains of any length.
 
-    Label propagation on the bipartite item-code graph: every item starts with its own
-    number as label; each round a code takes the smallest label of its items, then an
-    item the smallest label of its codes. Both steps are grouped minimums, which Spark
-    computes with map-side partial aggregation, so a code shared by very many items is
-    no hot spot. Rounds repeat until no label changes; each round's labels are saved as a
-    table in the shared folder, which keeps the lineage short (the round before is then
-    removed). The component is named by its smallest item number.
+    Items and codes are the nodes of a graph, told apart by a first letter that sorts items
+    before codes, so a component's smallest node is its smallest item number. Widely shared
+    codes are never gathered in one task (see :mod:`stockrecon.operators.components`).
     """
-    spark = aliases.sparkSession
-    links = save_and_load(alias_links(aliases), scratch_table_path(spark, "alias_links"))
-    labels = links.select("ITNO").distinct().withColumn("label", F.col("ITNO"))
-    previous_path = None
-    for _ in range(max_rounds):
-        code_labels = (links.join(labels, "ITNO").groupBy("code")
-                       .agg(F.min("label").alias("code_label")))
-        path = scratch_table_path(spark, "alias_labels")
-        new_labels = save_and_load(
-            links.join(code_labels, "code").groupBy("ITNO").agg(F.min("code_label").alias("label")),
-            path)
-        changed = (new_labels.alias("n").join(labels.alias("o"), "ITNO")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new_labels
-        if previous_path is not None:
-            remove_own_folder(spark, previous_path)
-        previous_path = path
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"alias components did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("items"))
-    codes = (links.join(labels, "ITNO").groupBy("label")
-             .agg(F.countDistinct("code").alias("codes")))
-    return (labels.join(sizes, "label").join(codes, "label")
-            .select("ITNO", F.col("label").alias("component"), "items", "codes"))
+    links = save_scratch(alias_links(aliases), "alias_links")
+    nodes = save_scratch(connected_components(
+        links.select(F.concat(F.lit("I"), "ITNO").alias("item"), F.concat(F.lit("W"), "code").alias("wms")),
+        "item", "wms"), "alias_components")
+    is_item = F.col("node").startswith("I")
+    sizes = nodes.groupBy("component").agg(F.count_if(is_item).alias("items"),
+                                           F.count_if(~is_item).alias("codes"))
+    return (nodes.where(is_item).join(sizes, "component")
+            .select(F.expr("substring(node, 2)").alias("ITNO"),
+                    F.expr("substring(component, 2)").alias("component"), "items", "codes"))

@@ -49,7 +49,7 @@ def withdrawal_demands(withdrawals: DataFrame, summed: bool = True) -> DataFrame
     long = (withdrawals
             .unpivot(["sku", "lot", "category"], depot_cols, "depot", "demand")
             .where(F.col("demand") > 0)
-            .withColumn("depot", F.substring(F.col("depot"), len(WITHDRAW_PREFIX) + 1, 64)))
+            .withColumn("depot", F.substr(F.col("depot"), F.lit(len(WITHDRAW_PREFIX) + 1))))
     if summed:
         return (long.groupBy(*DEMAND_KEYS).agg(F.sum("demand").alias("demand"))
                 .withColumn("copies", F.lit(1).cast("long")))

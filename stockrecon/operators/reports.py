@@ -6,7 +6,7 @@ so a busy key costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockrecon.operators.reconcile import pivot_depots, stock_columns
@@ -220,3 +220,35 @@ def repeated_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:
     (NULL equals NULL, NaN equals NaN)."""
     return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name))
             .where(F.col(count_name) > 1))
+
+
+def _settled(value: Column) -> Column:
+    """``value``, or 0 when it is only a rounding difference."""
+    return F.when(F.abs(value) < 0.000001, F.lit(0.0)).otherwise(value)
+
+
+def reconciliation_drift(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Gap per (sku, category, lot) in two :func:`two_sided_reconcile` results, and whether
+    it is NEW, RESOLVED, CHANGED or UNCHANGED. Keys without any gap are left out."""
+    none = F.lit(0.0)
+    both = (before.select("sku", "category", "lot", F.col("gap").alias("b"), none.alias("a"))
+            .unionByName(after.select("sku", "category", "lot", none.alias("b"), F.col("gap").alias("a"))))
+    gaps = both.groupBy("sku", "category", "lot").agg(_settled(F.sum("b")).alias("gap_before"),
+                                                      _settled(F.sum("a")).alias("gap_after"))
+    change = _settled(F.col("gap_after") - F.col("gap_before"))
+    status = (F.when(F.col("gap_before") == 0, "NEW").when(F.col("gap_after") == 0, "RESOLVED")
+              .when(F.col("change") == 0, "UNCHANGED").otherwise("CHANGED"))
+    return (gaps.where((F.col("gap_before") != 0) | (F.col("gap_after") != 0))
+            .withColumn("change", change).withColumn("status", status))
+
+
+def gap_decomposition(two_sided: DataFrame) -> DataFrame:
+    """Per SKU: units under another category of the same lot, units under another lot, and
+    the net gap that remains when both are set off."""
+    lots = two_sided.groupBy("sku", "lot").agg(F.sum(F.abs("gap")).alias("gross"), F.sum("gap").alias("net"))
+    skus = lots.groupBy("sku").agg(F.sum("gross").alias("gross"), F.sum(F.abs("net")).alias("by_lot"),
+                                   F.sum("net").alias("net"))
+    return skus.select("sku", _settled(F.col("gross")).alias("gross_gap"),
+                       _settled((F.col("gross") - F.col("by_lot")) / 2).alias("category_units"),
+                       _settled((F.col("by_lot") - F.abs("net")) / 2).alias("lot_units"),
+                       _settled(F.col("net")).alias("net_gap"))

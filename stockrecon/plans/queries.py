@@ -33,12 +33,13 @@ from stockrecon.plans.stock import StockTables
 from stockrecon.session import work_path
 from stockrecon.streaming import jobs as streams
 from stockrecon.sources.files import read_csv_as_text, write_csv
-from stockrecon.sources.stages import save_and_load, save_stage
+from stockrecon.sources.stages import save_and_load, save_scratch, save_stage, scratch_table_path
 from stockrecon.sources.tables import read_source, table_path
 
 
 def _saved(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    return save_and_load(df, work_path(spark, "jobs", name))
+    """The job's result, saved in a folder of its own: a later call leaves it alone."""
+    return save_scratch(df, name)
 
 
 def extract_erp_stock(spark: SparkSession, root: str) -> DataFrame:
@@ -354,7 +355,7 @@ def quarantine_bad_quantities(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for spec in checks.STOCK_SOURCES:
         df = read_source(spark, root, spec.table)
-        save_stage(checks.clean_rows(df, spec), work_path(spark, "jobs", "clean_input", spec.table))
+        save_stage(checks.clean_rows(df, spec), scratch_table_path(spark, spec.table))
         parts.append(checks.quarantined_rows(df, spec))
     return _saved(spark, "quarantine", reduce(lambda a, b: a.unionByName(b), parts))
 
@@ -386,29 +387,35 @@ def configurable_flows(spark: SparkSession, root: str, depots=("100", "150", "40
 def parquet_stage(spark: SparkSession, root: str) -> DataFrame:
     """ERP stock table saved as a Parquet stage and read back."""
     erp_stock = StockTables(spark, root, materialize=False).erp_stock
-    return save_and_load(erp_stock, work_path(spark, "stages", "erp_stock"))
+    return save_and_load(erp_stock, scratch_table_path(spark, "erp_stock"))
 
 
 def csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Update lines written as CSV and read back, every column as text."""
-    path = work_path(spark, "exports", "update_lines")
+    path = scratch_table_path(spark, "update_lines")
     write_csv(update_lines(spark, root), path)
     return read_csv_as_text(spark, path, alloc.UPDATE_LINE_COLUMNS)
 
 
+def _run_root(spark: SparkSession, root: str) -> str:
+    """Folder of the default run over ``root``: one per source folder, so that stages of
+    different snapshots can be run in turn."""
+    return work_path(spark, "runs", hashlib.sha1(root.encode()).hexdigest()[:16])
+
+
 def stock_reconciliation_run(spark: SparkSession, root: str) -> DataFrame:
     """The whole default run, every stage saved; one row per saved dataset."""
-    return runs.stock_reconciliation_run(spark, root, work_path(spark, "runs", "default"))
+    return runs.stock_reconciliation_run(spark, root, _run_root(spark, root))
 
 
 def run_named_stage(spark: SparkSession, root: str, stage: str = "extraction") -> DataFrame:
     """One named stage of the default run; one row per dataset it saved."""
-    return runs.run_stage(spark, stage, root, work_path(spark, "runs", "default"))
+    return runs.run_stage(spark, stage, root, _run_root(spark, root))
 
 
 def correction_run(spark: SparkSession, root: str) -> DataFrame:
     """The correction job from the source tables to the ERP update file."""
-    return runs.correction_run(spark, root, work_path(spark, "runs", "correction"))
+    return runs.correction_run(spark, root, scratch_table_path(spark, "correction"))
 
 
 # Streaming jobs. Each keeps its checkpoint and result under a folder of its own per
@@ -470,3 +477,18 @@ def allocations(spark: SparkSession, root: str) -> DataFrame:
     demands = alloc.withdrawal_demands(_planned_withdrawals(t), summed=True)
     return alloc.allocate(demands, t.erp_stock).select(
         *alloc.DEMAND_KEYS, "erp_sku", "erp_qty", "demand", "take")
+
+
+# Comparisons of a later snapshot, and of where a difference comes from.
+
+def reconciliation_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Change of the gap per key from the first snapshot to the later one (the tables
+    ``erp_locations_later`` and ``wms_units_later``)."""
+    before = two_sided_reconcile(spark, root)
+    later = StockTables(spark, root, materialize=False, later=True)
+    return reports.reconciliation_drift(before, reports.two_sided_reconcile(later.wms_stock, later.erp_stock))
+
+
+def gap_decomposition(spark: SparkSession, root: str) -> DataFrame:
+    """Each SKU's difference split into wrong category, wrong lot and really missing."""
+    return reports.gap_decomposition(two_sided_reconcile(spark, root))

@@ -36,13 +36,15 @@ def stock_tables_cte(null_as_text: bool = True) -> str:
 
     return f"""
 erp_extract AS (
-  SELECT l.ITNO AS SKU, i.ITTY AS Type, l.WHLO AS Depot, l.WHSL AS Emplacement, l.BANO AS Lot,
-         SUM(l.STQT) AS Quantite, COALESCE(a.POPN, 'N/A') AS WMS
-  FROM erp_locations l
-  LEFT JOIN erp_aliases a ON a.ITNO = l.ITNO AND a.ALWT = 3 AND a.ALWQ = 'WMS'
-  LEFT JOIN erp_items i ON i.ITNO = l.ITNO
-  WHERE l.WHLO IS NOT NULL AND l.WHLO NOT IN ('300', '301', '302')
-  GROUP BY l.ITNO, i.ITTY, l.WHLO, l.WHSL, l.BANO, a.POPN
+  WITH held AS (
+    SELECT ITNO, WHLO, WHSL, BANO, SUM(STQT) AS qty FROM erp_locations
+    WHERE COALESCE(WHLO, '300') NOT IN ('300', '301', '302') GROUP BY ALL
+  ), codes AS (  -- an item's repeated alias rows each count its stock again
+    SELECT ITNO, POPN, COUNT(*) AS times FROM erp_aliases WHERE ALWQ = 'WMS' AND ALWT = 3 GROUP BY ALL
+  )
+  SELECT ITNO AS SKU, ITTY AS Type, WHLO AS Depot, WHSL AS Emplacement, BANO AS Lot,
+         qty * COALESCE(times, 1) AS Quantite, COALESCE(POPN, 'N/A') AS WMS
+  FROM held LEFT JOIN codes USING (ITNO) LEFT JOIN erp_items USING (ITNO)
 ),
 wms_extract AS (
   SELECT GECART AS SKU, GECQAL AS Qualite_Origine, SUM(GEQGEI) AS Stock_en_VL, GELOTF AS Lot_1

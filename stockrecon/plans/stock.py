@@ -28,7 +28,7 @@ from stockrecon.sources.extract import (
     extract_wms_stock,
 )
 from stockrecon.sources.stages import save_and_load
-from stockrecon.sources.tables import read_source
+from stockrecon.sources.tables import SCHEMAS, read_source, table_path
 
 
 class StockTables:
@@ -36,12 +36,13 @@ class StockTables:
 
     def __init__(self, spark: SparkSession, root: str, cleaning: Cleaning = DEFAULT_CLEANING,
                  quality_categories: dict[str, str] = QUALITY_CATEGORIES,
-                 materialize: bool = True):
+                 materialize: bool = True, later: bool = False):
         self.spark = spark
         self.root = root
         self.cleaning = cleaning
         self.quality_categories = quality_categories
         self.materialize = materialize
+        self.later = later
         self.run_id = uuid.uuid4().hex
 
     def _shared(self, name: str, df: DataFrame) -> DataFrame:
@@ -61,6 +62,9 @@ class StockTables:
         return tables
 
     def source(self, name: str) -> DataFrame:
+        """A source table; stock tables come from the later snapshot if ``later`` is set."""
+        if self.later and name in ("erp_locations", "wms_units"):
+            return self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.root, f"{name}_later"))
         return read_source(self.spark, self.root, name)
 
     @cached_property

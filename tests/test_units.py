@@ -76,7 +76,7 @@ def test_listed_depot_without_rows_gives_zero_column(spark):
 def test_unknown_lot_mode_fails(spark):
     wms = spark.createDataFrame([], WMS_STOCK)
     with pytest.raises(ValueError):
-        rec.split_by_lot(wms, "sometimes")
+        rec.lot_rows(wms, "sometimes")
 
 
 def test_identical_unmatched_rows_are_all_kept(spark):
