@@ -128,7 +128,7 @@ def correction_run(spark: SparkSession, source_root: str, run_root: str,
     update lines as one CSV file (folder ``update_file``) and returns them as read back.
     """
     store = StageStore(spark, run_root)
-    t = StockTables(spark, source_root)
+    t = StockTables(spark, source_root, materialize=False)
     erp_stock = store.save("erp_stock", t.erp_stock)
     wms_stock = store.save("wms_stock", t.wms_stock)
     reconciliation = store.save("reconciliation", rec.reconcile(wms_stock, erp_stock, profile))
