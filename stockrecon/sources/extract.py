@@ -30,6 +30,24 @@ def wms_aliases(aliases: DataFrame) -> DataFrame:
                          & (F.col("ALWQ") == WMS_ALIAS_QUALIFIER))
 
 
+def stock_positions(locations: DataFrame) -> DataFrame:
+    """Location rows of internal depots, summed per item, depot, location and lot. Sums of
+    sums are the same, so the result may stand for the location rows."""
+    return (locations
+            .where(F.col("WHLO").isNotNull() & ~F.col("WHLO").isin(*EXTERNAL_DEPOTS))
+            .groupBy("ITNO", "WHLO", "WHSL", "BANO")
+            .agg(F.sum("STQT").alias("STQT")))
+
+
+def counted_units(units: DataFrame) -> DataFrame:
+    """Units of the active stock types, summed per site, article, quality and lot (and the two
+    filtered columns). The result may stand for the unit rows."""
+    return (units
+            .where((F.col("GECACT") == WMS_ACTIVITY) & F.col("GECTST").isin(*WMS_STOCK_TYPES))
+            .groupBy("GECACT", "GECTST", "GECDPO", "GECART", "GECQAL", "GELOTF")
+            .agg(F.sum("GEQGEI").alias("GEQGEI")))
+
+
 def extract_erp_stock(locations: DataFrame, aliases: DataFrame, items: DataFrame) -> DataFrame:
     """ERP stock per item, item type, depot, location, lot and WMS alias.
 
@@ -46,12 +64,7 @@ def extract_erp_stock(locations: DataFrame, aliases: DataFrame, items: DataFrame
     keeps a shuffled join's partitioning for the grouping that follows, so adaptive
     execution could not split that item's partition by itself.)
     """
-    positions = (
-        locations
-        .where(F.col("WHLO").isNotNull() & ~F.col("WHLO").isin(*EXTERNAL_DEPOTS))
-        .groupBy("ITNO", "WHLO", "WHSL", "BANO")
-        .agg(F.sum("STQT").alias("STQT"))
-    )
+    positions = stock_positions(locations)
     alias_codes = wms_aliases(aliases).select("ITNO", "POPN")
     item_types = items.select("ITNO", "ITTY")
     per_item = alias_codes.join(item_types, "ITNO", "full")

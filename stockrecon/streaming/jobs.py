@@ -8,45 +8,38 @@ resumes where the last committed micro-batch ended, so no input row counts twice
 * :func:`hourly_moves` counts units per event-time hour and quality, late rows included.
 * :func:`watermarked_moves` does the same with a watermark, so state stays bounded and
   rows later than the watermark are dropped.
-* :func:`reconcile_stream` keeps the reconciliation current as units arrive.
-* :func:`residuals_stream` keeps the residuals current as ERP location rows arrive.
+* :func:`run_reconcile_stream` keeps the reconciliation current as units arrive.
+* :func:`run_residuals_stream` keeps the residuals current as ERP location rows arrive.
 
-The two stock jobs keep the extract (quantities summed per extract key) in the state
-store, emit the keys each micro-batch changes, and replace only the hash buckets of the
-result those keys touch; the static side is read once and saved as a stage table before
-the stream starts.
+The two stock jobs keep sums of the arrived rows and their result in a
+:class:`~stockrecon.streaming.live.LiveTable`, which replaces only the hash buckets that a
+micro-batch touches.
 """
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockrecon.config import (
-    DEFAULT_CLEANING,
-    DEFAULT_PROFILE,
-    EXTERNAL_DEPOTS,
-    NULL_TEXT,
-    WMS_ACTIVITY,
-    WMS_STOCK_TYPES,
-    WHITESPACE,
-    Profile,
-)
+from stockrecon.config import NULL_TEXT, WHITESPACE
+from stockrecon.functions.text import clean_lot, clean_text
 from stockrecon.operators import classify, residuals, standardize
 from stockrecon.operators import reconcile as rec
 from stockrecon.plans.stock import StockTables
-from stockrecon.sources.extract import wms_aliases
+from stockrecon.sources.extract import counted_units, extract_erp_stock, extract_wms_stock, stock_positions
 from stockrecon.sources.stages import (
+    files_version,
     is_complete,
     is_directory,
     load_stage,
-    remove_own_folder,
-    save_and_load,
     save_stage,
+    stored_bytes,
 )
 from stockrecon.sources.tables import SCHEMAS, table_path
+from stockrecon.streaming.live import LiveTable, bucket_count, bucket_of, save_buckets
 
 
 def read_stream(spark: SparkSession, root: str, name: str,
@@ -126,145 +119,12 @@ def watermarked_moves(units: DataFrame, out: str, checkpoint: str,
          checkpoint)
 
 
-def _wms_extract_state(units: DataFrame) -> DataFrame:
-    return (units
-            .where((F.col("GECACT") == WMS_ACTIVITY) & F.col("GECTST").isin(*WMS_STOCK_TYPES))
-            .groupBy("GECACT", "GECDPO", "GECART", "GECQAL", "GELOTF")
-            .agg(F.sum("GEQGEI").alias("Stock_en_VL")))
-
-
-WMS_EXTRACT_KEYS = ("GECACT", "GECDPO", "GECART", "GECQAL", "GELOTF")
-ERP_EXTRACT_KEYS = ("ITNO", "ITTY", "WHLO", "WHSL", "BANO", "POPN")
-
-
-class BucketedTable:
-    """A Parquet table partitioned by a hash bucket, replaced one bucket at a time.
-
-    Writing with dynamic partition overwrite replaces exactly the buckets present in the
-    new rows and leaves the others untouched, so a micro-batch costs in proportion to the
-    keys it changes, not to the table. A bucket is swapped in whole once its files are
-    written; a micro-batch that stops midway is replayed on restart and writes its
-    buckets again.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def read(self) -> DataFrame | None:
-        if not is_directory(self.spark, self.path):
-            return None
-        return self.spark.read.parquet(self.path)
-
-    def replace_buckets(self, rows: DataFrame) -> None:
-        """Replace the buckets present in ``rows``; each bucket is written by one task,
-        so it holds one file per write instead of one per upstream partition."""
-        (rows.repartition("bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.path))
-
-
-def _bucket(cols, buckets: int):
-    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int").alias("bucket")
-
-
-def _merge_changed(spark: SparkSession, state: BucketedTable, changed: DataFrame,
-                   keys: tuple[str, ...], scratch: str) -> DataFrame:
-    """Stored rows of the buckets ``changed`` touches, with the changed keys replaced.
-
-    Update mode emits the new total of every changed key, so replaying a micro-batch gives
-    the same rows: the merge is idempotent. The merged rows are saved to ``scratch``
-    before the state table is overwritten, since a table cannot be read and replaced in
-    one job.
-    """
-    stored = state.read()
-    if stored is None:
-        merged = changed
-    else:
-        touched = changed.select("bucket").distinct()
-        kept = stored.join(touched, "bucket", "left_semi")
-        same_key = [kept[k].eqNullSafe(changed[k]) for k in keys]
-        kept = kept.join(changed.select(*keys), same_key, "left_anti")
-        merged = kept.unionByName(changed)
-    merged = save_and_load(merged, scratch)
-    state.replace_buckets(merged)
-    return merged
-
-
-def reconcile_stream(units: DataFrame, erp_stock: DataFrame, base: str,
-                     profile: Profile = DEFAULT_PROFILE, buckets: int = 64) -> None:
-    """Reconciliation kept current while handling units arrive.
-
-    The state store holds the WMS extract (quantity per extract key) and emits the keys a
-    micro-batch changes. Their rows are bucketed by the cleaned (sku, category), which
-    holds everything one reconciliation row depends on (its own line, or its lotless
-    group); the job then recomputes and replaces only the touched buckets of the stored
-    extract and of the result, against the ERP stock of the same keys. ``erp_stock``
-    should be a saved table.
-    """
-    spark = units.sparkSession
-    state = BucketedTable(spark, posixpath.join(base, "state", "wms_extract"))
-    result = BucketedTable(spark, posixpath.join(base, "out"))
-    sku = F.btrim(F.coalesce(F.col("GECART"), F.lit(NULL_TEXT)), F.lit(WHITESPACE))
-    category = classify.quality_category(
-        F.btrim(F.coalesce(F.col("GECQAL"), F.lit(NULL_TEXT)), F.lit(WHITESPACE)))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("*", _bucket([sku, category], buckets))
-        scratch = posixpath.join(base, "scratch", str(batch_id))
-        merged = _merge_changed(spark, state, changed, WMS_EXTRACT_KEYS, scratch)
-        extract = merged.select(F.col("GECART").alias("SKU"), F.col("GECQAL").alias("Qualite_Origine"),
-                                "Stock_en_VL", F.col("GELOTF").alias("Lot_1"), "bucket")
-        wms_stock = (standardize.standardize_wms(extract, DEFAULT_CLEANING)
-                     .transform(classify.map_wms_quality))
-        groups = wms_stock.select("sku", "category").distinct()
-        erp_touched = erp_stock.join(groups, ["sku", "category"], "left_semi")
-        recon = rec.reconcile(wms_stock, erp_touched, profile)
-        result.replace_buckets(recon.withColumn("bucket", _bucket(["sku", "category"], buckets)))
-        remove_own_folder(spark, scratch)
-
-    _run(_wms_extract_state(units).writeStream.outputMode("update").foreachBatch(write),
-         posixpath.join(base, "checkpoint"))
-
-
-def residuals_stream(locations: DataFrame, aliases: DataFrame, items: DataFrame,
-                     po_extract: DataFrame, wms_stock: DataFrame, base: str,
-                     buckets: int = 64) -> None:
-    """Residuals kept current while ERP location rows arrive.
-
-    Each location row is joined to the (static) aliases and items as it arrives; the
-    state store holds the ERP extract and emits the keys a micro-batch changes. Whether a
-    row is residual depends on that row alone, so the job replaces only the buckets of
-    the changed extract keys. ``po_extract`` and ``wms_stock`` should be saved tables.
-    """
-    spark = locations.sparkSession
-    state = BucketedTable(spark, posixpath.join(base, "state", "erp_extract"))
-    result = BucketedTable(spark, posixpath.join(base, "out"))
-    alias_codes = wms_aliases(aliases).select("ITNO", "POPN")
-    item_types = items.select("ITNO", "ITTY")
-    extract_state = (locations
-                     .where(F.col("WHLO").isNotNull() & ~F.col("WHLO").isin(*EXTERNAL_DEPOTS))
-                     .join(alias_codes, "ITNO", "left")
-                     .join(item_types, "ITNO", "left")
-                     .groupBy(*ERP_EXTRACT_KEYS)
-                     .agg(F.sum("STQT").alias("Quantite")))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("*", _bucket(list(ERP_EXTRACT_KEYS), buckets))
-        scratch = posixpath.join(base, "scratch", str(batch_id))
-        merged = _merge_changed(spark, state, changed, ERP_EXTRACT_KEYS, scratch)
-        extract = merged.select(F.col("ITNO").alias("SKU"), F.col("ITTY").alias("Type"),
-                                F.col("WHLO").alias("Depot"), F.col("WHSL").alias("Emplacement"),
-                                F.col("BANO").alias("Lot"), "Quantite",
-                                F.coalesce(F.col("POPN"), F.lit("N/A")).alias("WMS"), "bucket")
-        clean = standardize.standardize_erp(extract, keep=("bucket",))
-        erp_stock = classify.enrich_erp(clean, po_extract)
-        rows = residuals.residuals(erp_stock, wms_stock, keep=("bucket",))
-        result.replace_buckets(rows)
-        remove_own_folder(spark, scratch)
-
-    _run(extract_state.writeStream.outputMode("update").foreachBatch(write),
-         posixpath.join(base, "checkpoint"))
+RECONCILIATION_SCHEMA = ("sku string, lot string, quality string, item_type string, category string, "
+                         "wms_qty double, stock_100 double, stock_150 double, stock_400 double, "
+                         "erp_total double, gap double")
+COMPARED_STOCK_SCHEMA = "sku string, lot string, depot string, category string, item_type string, erp_qty double"
+RESIDUALS_SCHEMA = ("erp_sku string, sku string, lot string, depot string, category string, "
+                    "erp_qty double, residual_reason string")
 
 
 class StreamRun:
@@ -282,35 +142,75 @@ class StreamRun:
     def checkpoint(self) -> str:
         return posixpath.join(self.base, "checkpoint")
 
-    def stage(self, name: str) -> str:
-        return posixpath.join(self.base, "static", name)
-
     def result(self) -> DataFrame:
         return self.spark.read.parquet(self.out)
 
 
+def _static_stage(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table saved at ``path`` by an earlier run, else the one that ``build`` returns."""
+    if not is_complete(spark, path):
+        save_stage(build(), path)
+    return load_stage(spark, path)
+
+
 def run_reconcile_stream(spark: SparkSession, root: str, base: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Reconciliation stream over ``root``: saves the ERP stock table once, then runs."""
-    run = StreamRun(spark, base)
-    erp_path = run.stage("erp_stock")
+    """Reconciliation kept current while handling units arrive in ``root``.
+
+    A result row depends on the units and the ERP stock of its cleaned sku and lot, which
+    decide the bucket. The ERP stock is saved once and again whenever its tables change; the
+    result then follows.
+    """
+    buckets = bucket_count(stored_bytes(spark, table_path(root, "wms_units")))
+    static = files_version(spark, *[table_path(root, name) for name in
+                                    ("erp_locations", "erp_aliases", "erp_items", "erp_orders")])
+    erp_path = posixpath.join(base, "static", f"{static}-{buckets}", "erp_stock")
     if not is_complete(spark, erp_path):
-        save_stage(StockTables(spark, root).erp_stock, erp_path)
-    reconcile_stream(read_stream(spark, root, "wms_units", max_files_per_trigger),
-                     load_stage(spark, erp_path), base)
-    return spark.read.parquet(run.out).drop("bucket")
+        stock = StockTables(spark, root, materialize=False).erp_stock
+        stock = stock.select("sku", "lot", "depot", "category", "item_type", "erp_qty")
+        save_buckets(stock.withColumn("bucket", bucket_of(buckets, "sku", "lot")), erp_path)
+    erp_stock = spark.read.schema(f"{COMPARED_STOCK_SCHEMA}, bucket int").parquet(erp_path)
+
+    def add_up(units: DataFrame) -> DataFrame:
+        return counted_units(units).withColumn(
+            "bucket", bucket_of(buckets, clean_text("GECART"), clean_lot("GELOTF")))
+
+    def derive(units: DataFrame, touched: list[int]) -> DataFrame:
+        wms_stock = classify.map_wms_quality(standardize.standardize_wms(extract_wms_stock(units)))
+        recon = rec.reconcile(wms_stock, erp_stock.where(F.col("bucket").isin(touched)))
+        return recon.withColumn("bucket", bucket_of(buckets, "sku", "lot"))
+
+    live = LiveTable(spark, base, f"{static}-{buckets}", RECONCILIATION_SCHEMA, add_up, derive)
+    units = read_stream(spark, root, "wms_units", max_files_per_trigger)
+    _run(units.writeStream.foreachBatch(live.update), posixpath.join(base, "checkpoint"))
+    return live.result()
 
 
 def run_residuals_stream(spark: SparkSession, root: str, base: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Residuals stream over ``root``: saves the static tables once, then runs."""
-    run = StreamRun(spark, base)
-    t = StockTables(spark, root)
-    for name, df in (("po_extract", t.po_extract), ("wms_stock", t.wms_stock)):
-        if not is_complete(spark, run.stage(name)):
-            save_stage(df, run.stage(name))
-    residuals_stream(read_stream(spark, root, "erp_locations", max_files_per_trigger),
-                     t.source("erp_aliases"), t.source("erp_items"),
-                     load_stage(spark, run.stage("po_extract")),
-                     load_stage(spark, run.stage("wms_stock")), base)
-    return spark.read.parquet(run.out).drop("bucket")
+    """Residuals kept current while ERP location rows arrive in ``root``.
+
+    A result row depends on the location rows of its cleaned item and lot, which decide the
+    bucket, and on the other tables, which are read whole; when one of them changes, all
+    residuals are worked out anew.
+    """
+    buckets = bucket_count(stored_bytes(spark, table_path(root, "erp_locations")))
+    static = files_version(spark, *[table_path(root, name) for name in
+                                    ("erp_aliases", "erp_items", "erp_orders", "wms_units")])
+    t = StockTables(spark, root, materialize=False)
+    wms_stock = _static_stage(spark, posixpath.join(base, "static", static, "wms_stock"), lambda: t.wms_stock)
+
+    def add_up(locations: DataFrame) -> DataFrame:
+        return stock_positions(locations).withColumn(
+            "bucket", bucket_of(buckets, clean_text("ITNO"), clean_lot("BANO")))
+
+    def derive(locations: DataFrame, touched: list[int]) -> DataFrame:
+        extract = extract_erp_stock(locations, t.source("erp_aliases"), t.source("erp_items"))
+        erp_stock = classify.enrich_erp(standardize.standardize_erp(extract), t.po_extract)
+        return (residuals.residuals(erp_stock, wms_stock)
+                .withColumn("bucket", bucket_of(buckets, "erp_sku", "lot")))
+
+    live = LiveTable(spark, base, f"{static}-{buckets}", RESIDUALS_SCHEMA, add_up, derive)
+    locations = read_stream(spark, root, "erp_locations", max_files_per_trigger)
+    _run(locations.writeStream.foreachBatch(live.update), posixpath.join(base, "checkpoint"))
+    return live.result()

@@ -1,0 +1,130 @@
+"""A result table kept current from a stream, safe to stop at any moment.
+
+:class:`LiveTable` stores the streamed rows as sums per key, and the result derived from
+them, both in hash buckets. A micro-batch writes new versions of the buckets it changes
+beside the old ones and then publishes them in one step: a small table, written last, that
+names the version of every bucket. A run that stops before that step leaves the published
+buckets as they were, and the replayed micro-batch starts from what was published before it,
+so every row counts exactly once.
+"""
+
+from __future__ import annotations
+
+import posixpath
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stockrecon.sources.stages import child_names, is_complete, load_stage, remove_own_folder, save_stage
+
+#: Streamed bytes per bucket. The number of buckets doubles as the table grows.
+BUCKET_BYTES = 4 << 30
+FEWEST_BUCKETS = 16
+
+
+def bucket_count(table_bytes: int) -> int:
+    """Number of buckets for a streamed table of this size: a power of two."""
+    buckets = FEWEST_BUCKETS
+    while buckets * BUCKET_BYTES < table_bytes:
+        buckets *= 2
+    return buckets
+
+
+def bucket_of(buckets: int, *keys: Column | str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def save_buckets(rows: DataFrame, path: str) -> None:
+    """Save ``rows`` by ``bucket``; adaptive execution gives a large bucket several tasks."""
+    save_stage(rows.hint("rebalance", "bucket"), path, partition_by=("bucket",))
+
+
+class LiveTable:
+    """Result kept under ``base``.
+
+    ``add_up`` sums rows per key and adds their ``bucket``; it must accept its own output.
+    ``derive`` turns the sums of some buckets (given as a list) into result rows with a
+    ``bucket``, which only depend on the sums in the same bucket. ``setup`` names everything
+    else that the result depends on, such as the content of other tables: when it differs
+    from the last run's, all buckets are built anew from the stored sums.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, setup: str, result_schema: str,
+                 add_up: Callable[[DataFrame], DataFrame],
+                 derive: Callable[[DataFrame, list[int]], DataFrame]):
+        self.spark = spark
+        self.base = base
+        self.setup = setup
+        self.result_schema = result_schema
+        self.add_up = add_up
+        self.derive = derive
+        self.made: set[str] = set()
+
+    def _path(self, *parts: str) -> str:
+        return posixpath.join(self.base, *parts)
+
+    def _published(self, before_batch: int | None = None) -> tuple[str, dict[int, str]]:
+        """Name of the last publication (of an earlier micro-batch, if one is given) and the
+        version of each bucket in it."""
+        for name in sorted(child_names(self.spark, self._path("published")), reverse=True):
+            earlier = before_batch is None or int(name.split("-")[0]) < before_batch
+            if earlier and is_complete(self.spark, self._path("published", name)):
+                rows = load_stage(self.spark, self._path("published", name)).collect()
+                return name, {r["bucket"]: r["version"] for r in rows}
+        return "", {}
+
+    def _read(self, part: str, schema: str, versions: dict[int, str]) -> DataFrame:
+        schema = f"{schema}, version string, bucket int"
+        if not versions:
+            return self.spark.createDataFrame([], schema).drop("version")
+        folders = [self._path(part, f"version={v}") for v in sorted(set(versions.values()))]
+        wanted = [f"{v}/{b}" for b, v in versions.items()]
+        return (self.spark.read.schema(schema).option("basePath", self._path(part)).parquet(*folders)
+                .where(F.concat_ws("/", "version", "bucket").isin(wanted)).drop("version"))
+
+    def _replace(self, batch_id: int, changed: DataFrame, last: str, versions: dict[int, str]) -> None:
+        """Publish ``versions`` with the sums in ``changed`` added."""
+        attempts = [n for n in child_names(self.spark, self._path("sums"))
+                    if n.startswith(f"version={batch_id:012d}-")]
+        version = f"{batch_id:012d}-{len(attempts):06d}"
+        self.made.add(version)
+        sums_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in changed.schema
+                                if f.name != "bucket")
+        same_setup = last.endswith(f"-{self.setup}")
+        if same_setup:
+            touched = {r["bucket"] for r in changed.select("bucket").distinct().collect()}
+            stored = self._read("sums", sums_schema, {b: v for b, v in versions.items() if b in touched})
+        else:
+            stored = self._read("sums", sums_schema, versions)
+        sums = self.add_up(stored.unionByName(changed).drop("bucket"))
+        save_buckets(sums, self._path("sums", f"version={version}"))
+        names = child_names(self.spark, self._path("sums", f"version={version}"))
+        written = {int(n.removeprefix("bucket=")): version for n in names if n.startswith("bucket=")}
+        rows = self.derive(self._read("sums", sums_schema, written), sorted(written))
+        save_buckets(rows, self._path("result", f"version={version}"))
+        current = (versions if same_setup else {}) | written
+        save_stage(self.spark.createDataFrame(list(current.items()), "bucket int, version string").coalesce(1),
+                   self._path("published", f"{version}-{self.setup}"))
+        # The publication before this one is needed until the stream has noted this batch.
+        for old in self.made - set(current.values()) - set(versions.values()):
+            for part in ("sums", "result"):
+                remove_own_folder(self.spark, self._path(part, f"version={old}"))
+            self.made.remove(old)
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the rows of a micro-batch; its source files are read once."""
+        scratch = self._path("changed", str(batch_id))
+        save_stage(self.add_up(batch), scratch)
+        self._replace(batch_id, load_stage(self.spark, scratch), *self._published(batch_id))
+        remove_own_folder(self.spark, scratch)
+
+    def result(self) -> DataFrame:
+        """The published result, built anew first if ``setup`` changed and no rows came."""
+        last, versions = self._published()
+        if versions and not last.endswith(f"-{self.setup}"):
+            any_version = self._path("sums", f"version={next(iter(versions.values()))}")
+            nothing = self.spark.read.parquet(any_version).limit(0)
+            self._replace(int(last.split("-")[0]), nothing, last, versions)
+            last, versions = self._published()
+        return self._read("result", self.result_schema, versions).drop("bucket")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from stockrecon.operators import reconcile as rec
 from stockrecon.operators import residuals as res
 from stockrecon.plans.stock import StockTables
-from stockrecon.streaming import jobs
+from stockrecon.sources.tables import SCHEMAS, table_path
+from stockrecon.streaming import jobs, live
 
 from helpers import rows
 
@@ -94,16 +95,73 @@ def test_hourly_moves_count_every_row(spark, small_root):
     assert out.columns == ["window_start", "window_end", "quality", "units", "qty"]
 
 
-@pytest.mark.parametrize("delay, drops", [("1000 days", False), ("1 hour", True)])
-def test_watermark_bounds_state(spark, small_root, delay, drops):
-    root, files = split_snapshot(small_root, "wms_units", 4)
+def test_watermark_drops_only_rows_that_are_too_late(spark):
+    """Three made-up deliveries: the hour of 10:00 closes when 14:00 has been seen, so of the
+    last delivery the 10:30 row is dropped and the 13:30 row is counted."""
+    root = tempfile.mkdtemp(prefix="run-")
+    folder = os.path.join(root, "wms_units.parquet")
     run = jobs.StreamRun(spark, tempfile.mkdtemp(prefix="run-"))
+    for times in (["10:10"], ["14:00", "13:10"], ["10:30", "13:30"], ["23:00"], ["23:30"]):
+        (spark.createDataFrame([(f"2026-06-01 {t}:00", "STD", 1.0) for t in times], "t string, GECQAL string, GEQGEI double")
+         .select(F.to_timestamp("t").alias("moved_at"), "GECQAL", "GEQGEI")
+         .coalesce(1).write.mode("append").parquet(folder))
+        jobs.watermarked_moves(jobs.read_stream(spark, root, "wms_units"), run.out, run.checkpoint, "2 hours")
+    found = {r["hour"]: r["units"] for r in
+             run.result().select(F.date_format("window_start", "HH:mm").alias("hour"), "units").collect()}
+    assert found == {"10:00": 1, "13:00": 2, "14:00": 1}
+
+
+def test_stop_before_publishing_loses_and_repeats_nothing(spark, small_root, monkeypatch):
+    """The second micro-batch stops after its buckets are written, before they are published."""
+    root, files = split_snapshot(small_root, "wms_units", 2)
+    base = tempfile.mkdtemp(prefix="run-")
+    arrive(root, "wms_units", files[:1])
+    jobs.run_reconcile_stream(spark, root, base)
+    arrive(root, "wms_units", files[1:])
+    real = live.save_stage
+
+    def stop(df, path, **options):
+        if "/published/" in path:
+            raise RuntimeError("stopped for the test")
+        real(df, path, **options)
+
+    monkeypatch.setattr(live, "save_stage", stop)
+    with pytest.raises(Exception, match="stopped for the test"):
+        jobs.run_reconcile_stream(spark, root, base)
+    monkeypatch.setattr(live, "save_stage", real)
+    out = jobs.run_reconcile_stream(spark, root, base)
+    t = StockTables(spark, small_root)
+    assert rows(out) == rows(rec.reconcile(t.wms_stock, t.erp_stock))
+
+
+def test_reconciliation_follows_the_erp_tables(spark, small_root):
+    """ERP stock changes between two runs, without new rows in the stream."""
+    root, files = split_snapshot(small_root, "wms_units", 1)
     arrive(root, "wms_units", files)
-    jobs.watermarked_moves(jobs.read_stream(spark, root, "wms_units", 1), run.out,
-                           run.checkpoint, delay)
-    out = run.result()
-    full = spark.read.parquet(os.path.join(small_root, "wms_units.parquet")).count()
-    written = out.agg(F.sum("units")).first()[0] or 0
-    assert written <= full
-    if drops:
-        assert written < full
+    base = tempfile.mkdtemp(prefix="run-")
+    jobs.run_reconcile_stream(spark, root, base)
+    locations = os.path.join(root, "erp_locations.parquet")
+    stock = pq.read_table(locations)
+    pq.write_table(stock.slice(0, stock.num_rows // 2), locations + ".new")
+    os.replace(locations + ".new", locations)
+    recon = jobs.run_reconcile_stream(spark, root, base)
+    t = StockTables(spark, root)
+    assert rows(recon) == rows(rec.reconcile(t.wms_stock, t.erp_stock))
+
+
+def test_no_residuals_is_an_empty_result(spark):
+    """One made-up item that both systems hold."""
+    root = tempfile.mkdtemp(prefix="run-")
+    made = {"erp_items": [("I1", "A01", None, None)], "erp_aliases": [], "erp_orders": [],
+            "erp_locations": [("I1", "100", "STOCK", "L1", 5.0, None)],
+            "wms_units": [(1, "WLF", "020", "D1", "I1", "STD", "L1", 5.0, None)]}
+    for name, values in made.items():
+        spark.createDataFrame(values, SCHEMAS[name]).write.parquet(table_path(root, name))
+    base = tempfile.mkdtemp(prefix="run-")
+    assert jobs.run_residuals_stream(spark, root, base).collect() == []
+    spark.createDataFrame([("I2", "100", "STOCK", None, 3.0, None)], SCHEMAS["erp_locations"]).write.mode(
+        "append").parquet(table_path(root, "erp_locations"))
+    assert [r["erp_sku"] for r in jobs.run_residuals_stream(spark, root, base).collect()] == ["I2"]
+    spark.createDataFrame([(2, "WLF", "020", "D1", "I2", "STD", None, 3.0, None)], SCHEMAS["wms_units"]).write.mode(
+        "append").parquet(table_path(root, "wms_units"))
+    assert jobs.run_residuals_stream(spark, root, base).collect() == []
