@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockrecon.llm.vector_blocks import best, matrix, ranked, search_blocks, usable
+from stockrecon.llm.vector_blocks import best, matrix, of_one_length, ranked, search_blocks, usable
 from stockrecon.sources.stages import save_scratch
 
 BLOCK = 16384
@@ -69,13 +69,13 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, lines: int
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` marks the queries. All vectors
     are indexed, in blocks. Vectors that are NULL, zero, or hold a NULL or non-finite
-    component take no part. Ties go to the smaller id. When the windows yield fewer than
-    ``k`` vectors of a block, the whole block is verified.
+    component take no part, nor do those of another length than most. Ties go to the smaller
+    id. When the windows yield fewer than ``k`` vectors of a block, the whole block is verified.
     """
     nonzero = F.exists("embedding", lambda x: x != 0)
-    points = save_scratch(vectors.where(usable(F.col("embedding")) & nonzero).select(
+    points = of_one_length(save_scratch(vectors.where(usable(F.col("embedding")) & nonzero).select(
         F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("v"),
-        F.coalesce(is_query, F.lit(False)).alias("asks")), "points")
+        F.coalesce(is_query, F.lit(False)).alias("asks")), "points"))
     sizes = points.agg(F.count("*").alias("rows"), F.count_if("asks").alias("asks")).first()
     blocks = -(-sizes["rows"] // BLOCK) or 1
     data = points.select("id", "v", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"))

@@ -25,6 +25,14 @@ def usable(vector: Column) -> Column:
     return F.coalesce(good, F.lit(False))
 
 
+def of_one_length(points: DataFrame) -> DataFrame:
+    """The rows of ``points`` whose vector ``v`` has the most common length (the longer of two
+    equally common ones); empty vectors never count."""
+    lengths = (points.groupBy(F.size("v").alias("length")).count().where(F.col("length") > 0)
+               .orderBy(F.desc("count"), F.desc("length")).first())
+    return points.where(F.size("v") == (lengths["length"] if lengths else 0))
+
+
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of a list column as the rows of a matrix of doubles."""
     if isinstance(column, pa.ChunkedArray):

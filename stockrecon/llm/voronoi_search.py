@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockrecon.llm.vector_blocks import best, matrix, ranked, search_blocks, usable
+from stockrecon.llm.vector_blocks import best, matrix, of_one_length, ranked, search_blocks, usable
 from stockrecon.sources.stages import save_scratch
 
 CELL_BLOCK = 20000
@@ -43,13 +43,14 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 2
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` marks the queries. Components
     x count as floor(``scale`` * x). Vectors that are NULL, or hold a NULL or non-finite
-    component, take no part. Ties go to the smaller id. Fewer than ``k`` others: all of
-    them. The pivots and the first bound of each query come from ``sample`` vectors chosen
-    by a hash of their id; they decide how much is searched, never what is found.
+    component, take no part, nor do those of another length than most. Ties go to the smaller
+    id. Fewer than ``k`` others: all of them. The pivots and the first bound of each query come
+    from ``sample`` vectors chosen by a hash of their id; they decide how much is searched,
+    never what is found.
     """
-    points = save_scratch(vectors.where(usable(F.col("embedding"))).select(
+    points = of_one_length(save_scratch(vectors.where(usable(F.col("embedding"))).select(
         F.col("vec_id").cast("long").alias("id"), quantised(F.col("embedding"), scale).alias("v"),
-        F.coalesce(is_query, F.lit(False)).alias("asks")), "points")
+        F.coalesce(is_query, F.lit(False)).alias("asks")), "points"))
     known = points.orderBy(F.xxhash64("id"), "id").limit(sample).select("id", "v").toArrow()
     if not known.num_rows:
         return points.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")

@@ -17,7 +17,8 @@ VECTORS = "vec_id long, embedding array<float>, score string"
 def vectors(n: int, size: int = 8, seed: int = 0) -> list[tuple]:
     made = np.random.default_rng(seed).normal(size=(n, size)).astype(np.float32)
     rows = [(i, made[i % (n - 20)].tolist(), "clash") for i in range(n)]  # the last 20 repeat others
-    return rows + [(n, None, None), (n + 10, [float("nan")] * size, None), (n + 20, [None] * size, None)]
+    return rows + [(n, None, None), (n + 10, [float("nan")] * size, None), (n + 20, [None] * size, None),
+                   (n + 30, [], None), (n + 40, [9.0], None)]
 
 
 def closest(table: np.ndarray, ids: list[int], row: int, k: int) -> list[int]:
