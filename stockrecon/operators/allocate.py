@@ -8,12 +8,12 @@
    rows cannot cover is not allocated (see :func:`unmet_demand`).
 3. :func:`update_lines` formats each taking row as an ERP stock update line.
 
-The running sum ``ahead`` is computed without ever gathering one key in one task, so a
-key holding a large share of all stock rows does not turn into a straggler:
+The running sum ``ahead`` belongs to the stock rows alone, so it is computed once per key,
+however many demands the key has, and without ever gathering one key in one task:
 
-* the candidate rows are range-partitioned on (key, quantity descending, item, row
-  hash), which cuts a busy key into consecutive slices of bounded size, and saved with
-  their slice number as a table in the shared folder, so the slice of every row stays
+* the stock rows of the demanded keys are range-partitioned on (key, quantity descending,
+  item, row hash), which cuts a busy key into consecutive slices of bounded size, and saved
+  with their slice number as a table in the shared folder, so the slice of every row stays
   fixed even if a later stage is recomputed;
 * the running sum is taken per (slice, key), and each slice adds the stock of the same
   key in the slices before it, from a small table of per-slice totals.
@@ -28,7 +28,7 @@ from stockrecon.config import DEFAULT_EXPORT, ExportFormat
 from stockrecon.operators.reconcile import key_equals
 from stockrecon.operators.skew import skew_safe_join
 from stockrecon.operators.withdraw import WITHDRAW_PREFIX
-from stockrecon.sources.stages import save_and_load, scratch_table_path
+from stockrecon.sources.stages import save_scratch
 
 DEMAND_KEYS = ("sku", "lot", "category", "depot")
 UPDATE_LINE_COLUMNS = ("CONO", "WHLO", "ITNO", "WHSL", "BANO", "STQI", "STAG", "BREM", "RSCD")
@@ -56,41 +56,36 @@ def withdrawal_demands(withdrawals: DataFrame, summed: bool = True) -> DataFrame
     return long.groupBy(*DEMAND_KEYS, "demand").agg(F.count(F.lit(1)).alias("copies"))
 
 
-def _candidates(demands: DataFrame, erp_stock: DataFrame) -> DataFrame:
-    """ERP rows holding stock, joined to the demands of their key (broadcast when the
-    demands are small, busy keys salted otherwise)."""
+def _stock_in_order(keys: DataFrame, erp_stock: DataFrame) -> DataFrame:
+    """Rows holding stock of the given keys, each with the stock ``ahead`` of it in its key."""
     stock = erp_stock.where(F.col("erp_qty") > 0).select(*DEMAND_KEYS, "erp_sku", "erp_qty")
-    return skew_safe_join(stock, demands.select(*DEMAND_KEYS, "demand", "copies"),
-                          DEMAND_KEYS, "inner", null_safe=("lot",))
-
-
-def allocate(demands: DataFrame, erp_stock: DataFrame) -> DataFrame:
-    """Rows that take stock, with ``take``: one row per taking ERP row and demand copy."""
-    spark = demands.sparkSession
-    group = [*DEMAND_KEYS, "demand"]
-    row_hash = F.xxhash64(*DEMAND_KEYS, "erp_sku", "erp_qty", "demand", "copies")
-    sliced = (_candidates(demands, erp_stock)
-              .withColumn("_tie", row_hash)
-              .repartitionByRange(*group, F.col("erp_qty").desc(), "erp_sku", "_tie")
+    sliced = (skew_safe_join(stock, keys, DEMAND_KEYS, "left_semi", null_safe=("lot",))
+              .withColumn("_tie", F.xxhash64(*stock.columns))
+              .repartitionByRange(*DEMAND_KEYS, F.col("erp_qty").desc(), "erp_sku", "_tie")
               .withColumn("_slice", F.spark_partition_id()))
-    ordered = save_and_load(sliced, scratch_table_path(spark, "allocation_slices"))
+    ordered = save_scratch(sliced, "allocation_slices")
 
-    slice_key = ["_slice", *group]
-    in_slice = (Window.partitionBy(*slice_key)
-                .orderBy(F.col("erp_qty").desc(), "erp_sku", "_tie")
+    slice_key = ["_slice", *DEMAND_KEYS]
+    in_slice = (Window.partitionBy(*slice_key).orderBy(F.col("erp_qty").desc(), "erp_sku", "_tie")
                 .rowsBetween(Window.unboundedPreceding, -1))
     local = ordered.withColumn("_local_ahead", F.coalesce(F.sum("erp_qty").over(in_slice), F.lit(0.0)))
 
-    before = (Window.partitionBy(*group).orderBy("_slice")
+    before = (Window.partitionBy(*DEMAND_KEYS).orderBy("_slice")
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = (ordered.groupBy(*slice_key).agg(F.sum("erp_qty").alias("_slice_total"))
                .withColumn("_offset", F.coalesce(F.sum("_slice_total").over(before), F.lit(0.0)))
                .select(*[F.col(c).alias(f"_o{c}") for c in slice_key], "_offset"))
-
     on = [local[c].eqNullSafe(offsets[f"_o{c}"]) for c in slice_key]
-    ahead = F.col("_local_ahead") + F.col("_offset")
-    return (local.join(offsets, on, "inner")
-            .select(*DEMAND_KEYS, "erp_sku", "erp_qty", "demand", "copies", ahead.alias("ahead"))
+    return local.join(offsets, on).select(
+        *stock.columns, (F.col("_local_ahead") + F.col("_offset")).alias("ahead"))
+
+
+def allocate(demands: DataFrame, erp_stock: DataFrame) -> DataFrame:
+    """Rows that take stock, with ``take``: one row per taking ERP row and distinct demand,
+    whose ``copies`` say how often it is made."""
+    demands = save_scratch(demands.select(*DEMAND_KEYS, "demand", "copies"), "demands")
+    stock = _stock_in_order(demands.select(*DEMAND_KEYS).distinct(), erp_stock)
+    return (skew_safe_join(stock, demands, DEMAND_KEYS, "inner", null_safe=("lot",))
             .where(F.col("demand") > F.col("ahead"))
             .withColumn("take", F.least(F.col("erp_qty"), F.col("demand") - F.col("ahead")))
             .drop("ahead"))

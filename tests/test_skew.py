@@ -24,25 +24,26 @@ def sides(spark):
     return big, small
 
 
-def test_hot_keys_are_bounded(sides):
+def test_a_hot_key_gets_salts_by_its_rows(sides):
+    """1000 of the 3000 rows are HOT; every other key has about 20."""
     big, _ = sides
-    found = hot_keys(big, ("k",), 0.1)
     hashed = big.where("k = 'HOT'").select(F.xxhash64("k")).first()[0]
-    assert found == [hashed]
-    assert len(hot_keys(big, ("k", "lot"), 0.01)) <= 100
+    assert [tuple(r) for r in hot_keys(big, ("k",), 300).collect()] == [(hashed, 4)]
+    assert [tuple(r) for r in hot_keys(big, ("k",), 100).collect()] == [(hashed, 10)]
+    assert hot_keys(big, ("k",), 1000).count() == 0
 
 
 @pytest.mark.parametrize("keys", [("k", "lot"), ("k",)])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(sides, how, keys):
     big, small = sides
-    salted = salted_join(big, small, keys, how, null_safe=("lot",), share=0.01, salts=8)
+    salted = salted_join(big, small, keys, how, null_safe=("lot",), rows_per_task=25)
     cond = big["k"] == small["k"]
     if "lot" in keys:
         cond = cond & big["lot"].eqNullSafe(small["lot"])
     else:
         small = small.drop("lot")
-        salted = salted_join(big, small, keys, how, share=0.01, salts=8)
+        salted = salted_join(big, small, keys, how, rows_per_task=25)
         cond = big["k"] == small["k"]
     plain = big.join(small, cond, how)
     if how in ("left_semi", "left_anti"):
@@ -57,13 +58,13 @@ def test_salted_join_equals_plain_join(sides, how, keys):
 def test_broadcast_path_equals_salted_path(spark, sides, how):
     big, small = sides
     broadcast = skew_safe_join(big, small, ("k", "lot"), how, null_safe=("lot",))
-    salted = salted_join(big, small, ("k", "lot"), how, null_safe=("lot",), share=0.01, salts=8)
+    salted = salted_join(big, small, ("k", "lot"), how, null_safe=("lot",), rows_per_task=25)
     assert rows(broadcast) == rows(salted)
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         assert rows(skew_safe_join(big, small, ("k", "lot"), how, null_safe=("lot",),
-                                   share=0.01, salts=8)) == rows(salted)
+                                   rows_per_task=25)) == rows(salted)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
