@@ -22,7 +22,7 @@ from stockrecon.config import (
     NULL_AWARE_CLEANING,
     profile_from_spec,
 )
-from stockrecon.operators import aliases, approx, audit, checks, classify, relaxed
+from stockrecon.operators import aliases, approx, audit, checks, classify, positions, relaxed
 from stockrecon.operators import allocate as alloc
 from stockrecon.operators import reconcile as rec
 from stockrecon.operators import reports
@@ -129,6 +129,17 @@ def update_lines(spark: SparkSession, root: str) -> DataFrame:
     return _update_lines(t, _planned_withdrawals(t))
 
 
+def correction_dry_run(spark: SparkSession, root: str) -> DataFrame:
+    """Update lines booked against the physical stock of their positions, before they are sent."""
+    return positions.dry_run(update_lines(spark, root), read_source(spark, root, "erp_locations"))
+
+
+def reconcile_item_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Stock of both systems per group of items tied together by WMS aliases."""
+    t = StockTables(spark, root, materialize=False)
+    return positions.reconcile_item_groups(t.source("erp_locations"), t.source("erp_aliases"), t.wms_stock)
+
+
 def update_lines_as_coded(spark: SparkSession, root: str) -> DataFrame:
     """ERP update lines from the as-coded withdrawals, each demand spread on its own."""
     t = StockTables(spark, root)

@@ -233,6 +233,24 @@ UPDATE_LINES_SQL = with_stock_tables(UPDATE_LINES_CTES, UPDATE_LINES_SELECT)
 UPDATE_LINES_AS_CODED_SQL = with_stock_tables(
     AS_CODED_WITHDRAWALS_CTES + ",\n" + _demand_ctes(summed=False), UPDATE_LINES_SELECT)
 
+CORRECTION_DRY_RUN_SQL = with_stock_tables(UPDATE_LINES_CTES + f""",
+taken AS (
+  SELECT WHLO, ITNO, WHSL, BANO, COUNT(*) AS lines, SUM(STQI) AS withdrawn
+  FROM ({UPDATE_LINES_SELECT}) GROUP BY ALL
+),
+physical AS (
+  SELECT {_clean('WHLO')} AS WHLO, {_clean('ITNO')} AS ITNO, {_clean('WHSL')} AS WHSL,
+         COALESCE({_lot('BANO')}, '') AS BANO, SUM({_qty('STQT')}) AS qty
+  FROM erp_locations GROUP BY ALL
+),
+booked AS (
+  SELECT taken.*, COALESCE(qty, 0) AS stock_before, COALESCE(qty, 0) - withdrawn AS rest
+  FROM taken LEFT JOIN physical USING (WHLO, ITNO, WHSL, BANO)
+)""", """
+SELECT WHLO, ITNO, WHSL, BANO, lines, stock_before, CAST(withdrawn AS BIGINT) AS withdrawn,
+       CASE WHEN ABS(rest) < 0.000001 THEN 0 ELSE rest END AS stock_after, rest <= -0.000001 AS overdrawn
+FROM booked""")
+
 UNMET_DEMAND_SQL = with_stock_tables(
     PLANNED_WITHDRAWALS_CTES + ",\n" + _demand_ctes(summed=True), """
 SELECT d.sku, d.lot, d.category, d.depot, d.demand,

@@ -23,7 +23,7 @@ from stockrecon.operators import residuals as res
 from stockrecon.operators import standardize
 from stockrecon.operators import withdraw as wd
 from stockrecon.plans.stock import StockTables
-from stockrecon.sources.files import read_csv, write_csv
+from stockrecon.sources.files import write_csv
 from stockrecon.sources.stages import load_stage, save_stage
 
 STAGES = ("extraction", "preprocessing", "processing")
@@ -124,8 +124,8 @@ def correction_run(spark: SparkSession, source_root: str, run_root: str,
                    profile: Profile = CORRECTION_PROFILE) -> DataFrame:
     """Whole correction job, from the source tables to the ERP stock update file.
 
-    Saves the stock tables, the reconciliation and the withdrawal table, then writes the
-    update lines as one CSV file (folder ``update_file``) and returns them as read back.
+    Saves the stock tables, the reconciliation, the withdrawal table and the update lines,
+    writes the lines as one CSV file as well (folder ``update_file``) and returns them.
     """
     store = StageStore(spark, run_root)
     t = StockTables(spark, source_root, materialize=False)
@@ -134,7 +134,6 @@ def correction_run(spark: SparkSession, source_root: str, run_root: str,
     reconciliation = store.save("reconciliation", rec.reconcile(wms_stock, erp_stock, profile))
     withdrawals = store.save("withdrawals", wd.plan_withdrawals(reconciliation))
     demands = alloc.withdrawal_demands(withdrawals, summed=True)
-    lines = alloc.update_lines(alloc.allocate(demands, erp_stock))
-    path = store.path("update_file")
-    write_csv(lines, path, single_file=True)
-    return read_csv(spark, path, UPDATE_LINES_SCHEMA)
+    lines = store.save("update_lines", alloc.update_lines(alloc.allocate(demands, erp_stock)))
+    write_csv(lines, store.path("update_file"), single_file=True)
+    return lines

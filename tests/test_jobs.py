@@ -8,7 +8,9 @@ from stockrecon.functions.text import fold_key
 from stockrecon.operators import reports
 from stockrecon.operators.aliases import alias_item_components
 from stockrecon.operators.allocate import withdrawal_demands
+from stockrecon.operators.positions import dry_run, reconcile_item_groups
 from stockrecon.plans import queries
+from stockrecon.sources.tables import SCHEMAS
 
 from helpers import expected, rows
 
@@ -52,3 +54,27 @@ def test_gap_split_into_category_lot_and_missing(spark):
     # Lot L: 5 units under another category; lot M: 2 fewer than the net of lot L.
     gaps = spark.createDataFrame([("a", "S", "L", 8.0), ("a", "D", "L", -5.0), ("a", "S", "M", -2.0)], GAPS)
     assert rows(reports.gap_decomposition(gaps)) == expected([("a", 15, 5, 2, 1)])
+
+
+def test_item_groups_count_shared_and_double_aliases_once(spark):
+    """Items I1 and I2 share code W1, and I2 also has code W2, in two rows; I3 stands alone."""
+    aliases = spark.createDataFrame(
+        [(i, 3, "WMS", p) for i, p in (("I1", "W1"), ("I2", " W1"), ("I2", "W2"), ("I2", "W2"), ("I3", "N/A"), ("I4", None))],
+        SCHEMAS["erp_aliases"])
+    locations = spark.createDataFrame(
+        [("I1 ", "100", "STOCK", "L", 5.0, None), ("I2", "150", "STOCK", "L", 2.0, None), ("I2", "300", "STOCK", "L", 9.0, None),
+         ("I3", "400", "STOCK", "nan", float("nan"), None), ("I3", "400", "STOCK", None, 4.0, None)], SCHEMAS["erp_locations"])
+    wms = spark.createDataFrame([("W2", "L", "STOCK", 6.0), ("W1", "L", "STOCK", 3.0), ("X", None, "NDISP", 1.0)],
+                                "sku string, lot string, category string, wms_qty double")
+    assert rows(reconcile_item_groups(locations, aliases, wms)) == expected([
+        ("I1", "STOCK", "L", 9, 7, 2), ("I3", "STOCK", None, 0, 4, -4), ("X", "NDISP", None, 1, 0, 1)])
+
+
+def test_dry_run_shows_overdrawn_positions(spark):
+    """Item I1 holds 5 units and is withdrawn twice, 3 units under each of two aliases."""
+    lines = spark.createDataFrame([("100", "I1", "STOCK", "L", 3), ("100", "I1", "STOCK", "L", 3), ("100", "I2", "STOCK", "", 1)],
+                                  "WHLO string, ITNO string, WHSL string, BANO string, STQI long")
+    locations = spark.createDataFrame([("I1", "100", "STOCK", "L ", 4.0, None), ("I1", " 100", "STOCK", "L", 1.0, None),
+                                       ("I2", "100", "STOCK", "N/A", 1.0, None)], SCHEMAS["erp_locations"])
+    assert rows(dry_run(lines, locations)) == expected([("100", "I1", "STOCK", "L", 2, 5, 6, -1, True),
+                                                        ("100", "I2", "STOCK", "", 1, 1, 1, 0, False)])
