@@ -42,6 +42,14 @@ def _saved(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     return save_scratch(df, name)
 
 
+def _compared_stock(spark: SparkSession, root: str) -> StockTables:
+    """Stock tables for a reconciliation alone, which reads the WMS side once per flow and the
+    ERP side once: only the WMS side is saved first."""
+    t = StockTables(spark, root, materialize=False)
+    t.wms_stock = save_scratch(t.wms_stock, "wms_stock")
+    return t
+
+
 def extract_erp_stock(spark: SparkSession, root: str) -> DataFrame:
     """ERP stock extract, as the ERP database returns it; saved as Parquet."""
     return _saved(spark, "erp_extract", StockTables(spark, root).erp_extract)
@@ -80,13 +88,13 @@ def enrich_erp_stock(spark: SparkSession, root: str) -> DataFrame:
 def reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Reconciliation of every WMS stock line with the ERP stock of depots 100, 150 and
     400; saved as Parquet."""
-    t = StockTables(spark, root)
+    t = _compared_stock(spark, root)
     return _saved(spark, "reconciliation", rec.reconcile(t.wms_stock, t.erp_stock, DEFAULT_PROFILE))
 
 
 def residuals(spark: SparkSession, root: str) -> DataFrame:
     """ERP stock rows of every depot that no WMS stock line matches; saved as Parquet."""
-    t = StockTables(spark, root)
+    t = StockTables(spark, root, materialize=False)
     return _saved(spark, "residuals", res.residuals(t.erp_stock, t.wms_stock))
 
 
@@ -109,18 +117,18 @@ def _update_lines(t: StockTables, withdrawals: DataFrame) -> DataFrame:
 
 def reconcile_correction_profile(spark: SparkSession, root: str) -> DataFrame:
     """Reconciliation over depots 100, 150, 200 and 400, WMS lines summed per key first."""
-    return _correction_reconciliation(StockTables(spark, root))
+    return _correction_reconciliation(_compared_stock(spark, root))
 
 
 def plan_withdrawals(spark: SparkSession, root: str) -> DataFrame:
     """Surplus to withdraw per depot by the documented routing, and the balance after;
     saved as Parquet."""
-    return _saved(spark, "withdrawals", _planned_withdrawals(StockTables(spark, root)))
+    return _saved(spark, "withdrawals", _planned_withdrawals(_compared_stock(spark, root)))
 
 
 def withdrawals_as_coded(spark: SparkSession, root: str) -> DataFrame:
     """Withdrawal routing as the legacy code computes it from the signed gap."""
-    return _as_coded_withdrawals(StockTables(spark, root))
+    return _as_coded_withdrawals(_compared_stock(spark, root))
 
 
 def update_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -161,7 +169,7 @@ def withdrawal_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def post_withdrawal_balance(spark: SparkSession, root: str) -> DataFrame:
     """Per category, totals and gaps before and after the planned withdrawals."""
-    return reports.post_withdrawal_balance(_planned_withdrawals(StockTables(spark, root)))
+    return reports.post_withdrawal_balance(_planned_withdrawals(_compared_stock(spark, root)))
 
 
 # Audits over the stock tables.
@@ -282,7 +290,7 @@ def gap_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 def gap_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Net gap per category and item type with subtotals and a grand total."""
-    return reports.gap_rollup(_correction_reconciliation(StockTables(spark, root)))
+    return reports.gap_rollup(_correction_reconciliation(_compared_stock(spark, root)))
 
 
 def two_sided_reconcile(spark: SparkSession, root: str) -> DataFrame:
@@ -477,7 +485,7 @@ def stream_residuals(spark: SparkSession, root: str) -> DataFrame:
 
 def withdrawal_demands(spark: SparkSession, root: str) -> DataFrame:
     """Planned withdrawals unpivoted into one demand per (sku, lot, category, depot)."""
-    demands = alloc.withdrawal_demands(_planned_withdrawals(StockTables(spark, root)), summed=True)
+    demands = alloc.withdrawal_demands(_planned_withdrawals(_compared_stock(spark, root)), summed=True)
     return demands.select(*alloc.DEMAND_KEYS, "demand")
 
 
