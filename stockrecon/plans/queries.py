@@ -14,6 +14,7 @@ import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockrecon.config import (
     AS_CODED_PROFILE,
@@ -207,10 +208,12 @@ def trace_key(spark: SparkSession, root: str, field: str = "sku",
               value: str = "W099999001") -> DataFrame:
     """One SKU or lot followed through both stock tables, the reconciliation and the
     orphans."""
-    t = StockTables(spark, root)
-    reconciliation = rec.reconcile(t.wms_stock, t.erp_stock, DEFAULT_PROFILE)
-    orphans = audit.orphan_stock(t.erp_stock, t.wms_stock)
-    return audit.trace_key(t.erp_stock, t.wms_stock, reconciliation, orphans, field, value)
+    t = StockTables(spark, root, materialize=False)
+    erp_stock, wms_stock = (save_scratch(stock.where(F.col(field) == value), "traced")
+                            for stock in (t.erp_stock, t.wms_stock))
+    reconciliation = rec.reconcile(wms_stock, erp_stock, DEFAULT_PROFILE)
+    orphans = audit.orphan_stock(erp_stock, wms_stock)
+    return audit.trace_key(erp_stock, wms_stock, reconciliation, orphans, field, value)
 
 
 def classify_location(spark: SparkSession, root: str) -> DataFrame:
