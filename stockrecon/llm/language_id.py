@@ -28,6 +28,11 @@ UNDETERMINED = "und"
 GRAM = 4
 BLOCK = 1 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+#: A text is in a language if it reaches this share of the median score of the language's
+#: training texts. Noisy texts of a language stay above it; most texts of others don't.
+FAMILIAR = 0.55
+#: Texts with fewer letters (in bytes) have too few sequences to be told from other languages.
+FEWEST_LETTERS = 20
 
 
 @dataclass(frozen=True)
@@ -125,6 +130,54 @@ def predict_language(text: Column, filters: LanguageFilters) -> Column:
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), best(text)).otherwise(unknown)
 
 
+def _letter_bytes(texts: pa.Array) -> np.ndarray:
+    """How many bytes of each text belong to letters."""
+    flat, offsets = text_bytes(texts)
+    found = np.zeros(len(texts), np.int64)
+    for start, end in blocks(len(flat), BLOCK):
+        found += _per_text(LETTERS[flat[start:end]] != SPACE, offsets, start)
+    return found
+
+
+def in_known_language(text: Column, filters: LanguageFilters, least: dict[str, float]) -> Column:
+    """Whether a text is in one of the languages of ``filters``: its best language scores at
+    least what ``least`` asks for it (see :func:`least_scores`). Texts with a letter but fewer
+    than :data:`FEWEST_LETTERS` count as known; those that are NULL or without letters don't."""
+    if not filters.languages:
+        return F.lit(False)
+    limits = np.array([least.get(language, 0.0) for language in filters.languages])
+
+    @F.arrow_udf(T.BooleanType())
+    def known(texts: pa.Array) -> pa.Array:
+        hits, total = language_counts(texts, filters)
+        enough = hits.max(axis=0) >= limits[hits.argmax(axis=0)] * np.maximum(total, 1)
+        return pa.array(enough | (_letter_bytes(texts) < FEWEST_LETTERS))
+
+    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), known(text)).otherwise(False)
+
+
+def _training_sample(texts: DataFrame, per_language: int) -> tuple[dict[str, int], DataFrame]:
+    """Number of usable texts per language, and ``lang`` and ``text`` of about ``per_language``
+    of each, chosen by a hash of their id."""
+    usable = texts.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
+    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    if not sizes:
+        return sizes, usable.select("lang", "text")
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    rate = F.create_map(*[F.lit(x) for lang, n in sizes.items()
+                          for x in (lang, per_language / n)])
+    return sizes, usable.where(draw < rate[F.col("lang")]).select("lang", "text")
+
+
+def least_scores(texts: DataFrame, filters: LanguageFilters, per_language: int = 2000) -> dict[str, float]:
+    """The score from which a text counts as being in a language, for each language in
+    ``texts``: :data:`FAMILIAR` times the median score of a sample of its texts."""
+    _, sample = _training_sample(texts, per_language)
+    scores = sample.select("lang", predict_language(F.col("text"), filters)["score"].alias("score"))
+    typical = scores.groupBy("lang").agg(F.percentile_approx("score", 0.5).alias("score"))
+    return {r["lang"]: FAMILIAR * r["score"] for r in typical.collect()}
+
+
 def fit_language_filters(texts: DataFrame, per_language: int = 2000,
                          grams_per_language: int = 5000) -> LanguageFilters:
     """Filters of the languages in ``texts`` (columns ``doc_id``, ``text``, ``lang``).
@@ -133,14 +186,9 @@ def fit_language_filters(texts: DataFrame, per_language: int = 2000,
     them, over a sample of about ``per_language`` texts chosen by a hash of their id. Rows
     without text or language teach nothing. No usable row gives filters without languages.
     """
-    usable = texts.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    sizes, sample = _training_sample(texts, per_language)
     if not sizes:
         return build_filters({})
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    rate = F.create_map(*[F.lit(x) for lang, n in sizes.items()
-                          for x in (lang, per_language / n)])
-    sample = usable.where(draw < rate[F.col("lang")]).select("lang", "text")
 
     def text_grams(batches):
         for batch in batches:
