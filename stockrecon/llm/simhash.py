@@ -186,6 +186,16 @@ def close_links(prints: DataFrame, distance: int, shard_size: int = 64,
             .mapInArrow(search, "a long, b long"))
 
 
+def _fingerprints(documents: DataFrame, shingle_words: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id`` and ``print`` of every row, and each ``print`` of a named row once with its
+    smallest ``doc_id`` as ``id``."""
+    prints = save_scratch(documents.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        fingerprint_column(F.col("text"), shingle_words).alias("print")), "fingerprints")
+    return prints, save_scratch(prints.groupBy("print").agg(F.min("doc_id").alias("id"))
+                                .where(F.col("id").isNotNull()), "distinct_fingerprints")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every row of
     ``documents`` (columns ``doc_id``, a long, and ``text``).
@@ -196,11 +206,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, distance: int
     shingle. Repeated rows are each returned. A row without ``doc_id`` joins the group of
     its fingerprint (NULL if it has no named member) but names none.
     """
-    prints = save_scratch(documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        fingerprint_column(F.col("text"), shingle_words).alias("print")), "fingerprints")
-    merged = save_scratch(prints.groupBy("print").agg(F.min("doc_id").alias("id"))
-                          .where(F.col("id").isNotNull()), "distinct_fingerprints")
+    prints, merged = _fingerprints(documents, shingle_words)
     groups = connected_components(close_links(merged, distance), "a", "b")
     named = (merged.join(groups.withColumnRenamed("node", "id"), "id", "left")
              .select("print", F.coalesce("component", "id").alias("component_id")))
@@ -210,20 +216,30 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, distance: int
 
 
 def keep_one_of_each_group(documents: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
-    """``documents`` without near-duplicates: of each group of :func:`near_duplicates`, the
-    row with the smallest ``doc_id`` stays. Rows that repeat a ``doc_id`` are one document, of
-    which one row stays; rows without ``doc_id`` stay.
+    """``documents`` without near-duplicates: of each group of texts joined by fingerprints at
+    most ``distance`` bits apart, the row with the smallest ``doc_id`` stays. Different texts
+    that share a ``doc_id`` are judged each by its own group; rows without ``doc_id`` stay.
 
-    Only ids travel to the texts: those of the rows that go, and of repeated rows.
+    Only ids travel to the texts: those of the rows that go, and of repeated ids.
     """
-    found = near_duplicates(documents, shingle_words, distance)
-    marked = save_scratch(found.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
-        F.count("*").alias("rows"), F.min("component_id").alias("first"))
-        .withColumn("goes", F.col("first") < F.col("doc_id"))
-        .where(F.col("goes") | (F.col("rows") > 1)).select(F.col("doc_id").alias("marked"), "goes"), "marked")
-    doc_id = documents["doc_id"].cast("long")
-    kept = documents.join(marked, doc_id == marked["marked"], "left_anti")
-    repeated = marked.where(~F.col("goes"))
+    prints, merged = _fingerprints(documents, shingle_words)
+    links = close_links(merged.select("print", F.col("print").alias("id")), distance)
+    groups = connected_components(links, "a", "b").withColumnRenamed("node", "print")
+    first = F.min(F.struct(F.col("id").alias("doc_id"), "print"))
+    stay = (merged.join(groups, "print", "left").groupBy(F.coalesce("component", "print").alias("group"))
+            .agg(first.alias("first")).select("first.*", F.lit(True).alias("stays")))
+    marked = save_scratch(
+        prints.where(F.col("doc_id").isNotNull()).join(stay, ["doc_id", "print"], "left")
+        .groupBy("doc_id").agg(F.count("*").alias("rows"), F.count("stays").alias("stay"))
+        .where((F.col("rows") > 1) | (F.col("stay") == 0))
+        .select(F.col("doc_id").alias("marked"), "stay"), "marked")
+    same_id = documents["doc_id"].cast("long") == marked["marked"]
+    kept = documents.join(marked, same_id, "left_anti")
+    repeated = marked.where(F.col("stay") > 0)
     if repeated.isEmpty():
         return kept
-    return kept.unionByName(documents.join(repeated, doc_id == repeated["marked"], "left_semi").dropDuplicates(["doc_id"]))
+    again = documents.join(repeated, same_id, "left_semi").select(
+        F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+        fingerprint_column(F.col("text"), shingle_words).alias("print"))
+    return kept.unionByName(again.join(stay, ["doc_id", "print"], "left_semi")
+                            .dropDuplicates(["doc_id", "print"]).select("row.*"))

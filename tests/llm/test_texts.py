@@ -110,6 +110,15 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.keep_one_of_each_group(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_different_texts_that_share_an_id_are_judged_apart(spark):
+    # Made up: 2 and 5 are ids that two sources gave to different texts.
+    texts = {name: " ".join(f"{name}{i}" for i in range(50)) for name in "abcd"}
+    rows = [(i, texts[name], name, None, None) for i, name in
+            [(1, "a"), (2, "a"), (2, "b"), (2, "b"), (3, "b"), (5, "c"), (5, "d"), (6, "d")]]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(1, "a"), (2, "b"), (5, "c"), (5, "d")]
+
+
 # Made up for the test: two invented languages.
 LANGUAGES = {"xa": "bado kilo mune tari", "xb": "zwisch gerund vloss prindt"}
 
