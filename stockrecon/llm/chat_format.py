@@ -2,9 +2,7 @@
 
 Prefix-target expansion: every assistant turn becomes an example of its own, with all turns
 before it as context and only that reply trainable. A conversation is formatted once, as one
-segment per turn; an example names the segment it ends with. :func:`example_text` puts the
-text together where it is written out, so a long conversation isn't repeated for each of its
-replies before that.
+segment per turn, and :func:`prefix_targets` writes the context of each example out in full.
 
 A segment is ``<|turn|>role``, a line break, the text and ``<|end|>``. Strings in roles and
 texts that a chat template could take for its own are escaped, and come back unchanged.
@@ -17,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockrecon.sources.stages import save_scratch
+
 START, END = "<|turn|>", "<|end|>"
 #: (pattern, replacement, plain text) of each escape. The patterns find the first character
 #: of control strings of common templates: <|...|>, <s>, </s>, <<SYS>>, [INST] and [/INST].
@@ -69,11 +69,17 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
 def prefix_targets(formatted: DataFrame, role: str = "assistant") -> DataFrame:
     """One example per turn of ``role``: ``conv_id``, ``target`` (position of its last
-    segment, from 0; the ones before are context) and ``reply``, the trainable part of that
-    segment as formatted. Conversations without such a turn have no example."""
-    return (formatted.select("conv_id", F.posexplode("segments").alias("target", "segment"))
-            .where(segment_role(F.col("segment")) == role)
-            .select("conv_id", "target", segment_body(F.col("segment")).alias("reply")))
+    segment, from 0), ``context`` (all text before the reply: the earlier segments and the
+    head of the last one) and ``reply``, the trainable part of that segment as formatted.
+    ``context``, ``reply`` and the end mark make up the example's text. Conversations without
+    such a turn have no example."""
+    segment = F.col("segment")
+    head = F.concat(F.substring_index(segment, "\n", 1), F.lit("\n"))
+    return (formatted.select("conv_id", "segments", F.posexplode("segments").alias("target", "segment"))
+            .where(segment_role(segment) == role)
+            .select("conv_id", "target",
+                    F.concat(example_text(F.col("segments"), F.col("target") - 1), head).alias("context"),
+                    segment_body(segment).alias("reply")))
 
 
 def example_text(segments: Column, target: Column) -> Column:
@@ -82,7 +88,8 @@ def example_text(segments: Column, target: Column) -> Column:
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """What the formatted output holds, read back from it, per conversation.
+    """What the formatted output holds, read back from it, per conversation. The examples are
+    saved whole, and the trainable text is read from them.
 
     ``n_turns``; ``turns_sha256`` over role, line break, text and line break of each turn;
     ``loss_chars`` and ``loss_sha256`` of the trainable text of all examples in order;
@@ -90,7 +97,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     """
     formatted = format_conversations(turns)
     replies = F.transform(F.array_sort(F.collect_list(F.struct("target", "reply"))), lambda e: e["reply"])
-    loss = prefix_targets(formatted).groupBy("conv_id").agg(
+    examples = save_scratch(prefix_targets(formatted), "examples")
+    loss = examples.groupBy("conv_id").agg(
         unescape(F.array_join(replies, "")).alias("loss"))
     said = F.transform("segments", lambda s: F.concat(
         segment_role(s), F.lit("\n"), unescape(segment_body(s)), F.lit("\n")))

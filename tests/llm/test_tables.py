@@ -137,3 +137,14 @@ def test_chat_examples_and_digests(spark):
     assert found[1].turns_sha256 == hashlib.sha256(said.encode()).hexdigest()
     assert found[2].turns_sha256 == hashlib.sha256(b"a\nb\n&#60;|\n\n<|turn|>user\n\n").hexdigest()
     assert found[2].loss_chars == 0 and chat_format.conversation_digests(df.limit(0)).count() == 0
+
+
+def test_chat_examples_hold_their_whole_context(spark):
+    # Made-up turns.
+    turns = [(1, 0, "assistant", "hello"), (1, 1, "user", "a\nb"), (1, 2, "assistant", "[INST]")]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    examples = chat_format.prefix_targets(chat_format.format_conversations(df)).collect()
+    first = "<|turn|>assistant\n"
+    assert {r.target: (r.context, r.reply) for r in examples} == {
+        0: (first, "hello"),
+        2: (first + "hello<|end|><|turn|>user\na\nb<|end|>" + first, "&#91;INST]")}
