@@ -1,18 +1,19 @@
 """Approximate nearest neighbours by counting hash collisions around the query.
 
 Every data vector is projected on random lines, and each line keeps its vectors sorted. A
-query opens a window around its own place on every line and widens all windows step by step
-(virtual rehashing: wider windows stand for coarser hash buckets, from the same arrays). A
-vector that lies in the windows of enough lines is close with high probability and is
-verified with its exact cosine. The search stops when a given share of the vectors has been
-verified, or the windows have reached their last width.
-
-Near vectors collide on more lines than far ones. Widths are in units of the unit sphere,
-so one setting serves data of any size and spread.
+query opens a window around its own place on every line. A vector that lies in the windows of
+enough lines is close with high probability and is verified with its exact cosine. The windows
+widen (virtual rehashing: wider windows stand for coarser hash buckets, from the same arrays)
+until a vector as near as the k-th verified one would hardly be missed.
+
+Near vectors collide on more lines than far ones. How often depends only on the distance and
+the width, so the last width follows from the k-th distance, for any size and spread of data.
 """
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,8 +24,18 @@ from stockrecon.sources.stages import save_scratch
 
 BLOCK = 16384
 FOUND = "query_id long, vec_id long, score double"
-#: Half widths of the windows, one after the other.
-WIDTHS = (0.3, 0.8)
+#: Half width of the first windows.
+FIRST_WIDTH = 0.3
+#: A vector at the k-th distance is missed as rarely as a normal value beyond this deviation.
+DEVIATIONS = 2.0
+
+
+def width_per_distance(threshold: float, lines: int) -> float:
+    """Half width, in units of a vector's distance, at which the vector collides on
+    ``threshold`` of the lines but for a chance set by :data:`DEVIATIONS`."""
+    z = DEVIATIONS ** 2 / lines
+    share = (threshold + z / 2 + (z * (threshold * (1 - threshold) + z / 4)) ** 0.5) / (1 + z)
+    return NormalDist().inv_cdf((1 + share) / 2)
 
 
 class CollisionIndex:
@@ -37,40 +48,33 @@ class CollisionIndex:
         self.order = np.argsort(places, axis=1, kind="stable").astype(np.int32)
         self.places = np.take_along_axis(places, self.order, axis=1)
 
-    def windows(self, queries: np.ndarray) -> np.ndarray:
-        """Window ends [width, start or end, query, line] as positions in the arrays."""
+    def windows(self, queries: np.ndarray, widths: np.ndarray) -> np.ndarray:
+        """Window ends [start or end, line, query] as positions in the arrays."""
         at = queries @ self.lines
-        return np.array([[np.stack([np.searchsorted(p, at[:, j] + side * width, "left" if side < 0 else "right")
-                                    for j, p in enumerate(self.places)], axis=1)
-                          for side in (-1, 1)] for width in WIDTHS])
+        return np.array([[np.searchsorted(p, at[:, j] + side * widths, "left" if side < 0 else "right")
+                          for j, p in enumerate(self.places)] for side in (-1, 1)])
 
-    def candidates(self, windows: np.ndarray, threshold: float, enough: int) -> np.ndarray:
-        """Vectors that collide with a query on ``threshold`` of the lines; ``windows`` are
-        the query's. Stops widening once there are ``enough``."""
+    def candidates(self, windows: np.ndarray, threshold: float, fewest: int) -> np.ndarray:
+        """Vectors that collide with a query on ``threshold`` of the lines, or at least the
+        ``fewest`` that collide most; ``windows`` are the query's."""
         counts = np.zeros(len(self.unit), np.int16)
-        least = threshold * len(self.order)
-        start = end = (windows[0, 0] + windows[0, 1]) // 2
-        for low, high in windows:
-            sides = np.stack([low, start, end, high], axis=1).tolist()
-            for line, (a, b, c, d) in zip(self.order, sides, strict=True):
-                counts[line[a:b]] += 1
-                counts[line[c:d]] += 1
-            start, end = low, high
-            found = np.flatnonzero(counts >= least)
-            if len(found) >= enough:
-                break
-        return found
+        for line, start, end in zip(self.order, *windows.tolist(), strict=True):
+            counts[line[start:end]] += 1
+        if len(counts) <= fewest:
+            return np.arange(len(counts))
+        most = np.partition(counts, len(counts) - fewest)[len(counts) - fewest]
+        return np.flatnonzero(counts >= min(threshold * len(self.order), most))
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, lines: int = 128,
-                    threshold: float = 0.46, verified: float = 0.1, seed: int = 5) -> DataFrame:
+                    threshold: float = 0.46, seed: int = 5) -> DataFrame:
     """About the ``k`` nearest other vectors of each query by cosine: ``query_id``, ``rank``
     (from 1), ``vec_id``, ``score`` (the exact cosine).
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` marks the queries. All vectors
     are indexed, in blocks. Vectors that are NULL, zero, or hold a NULL or non-finite
     component take no part, nor do those of another length than most. Ties go to the smaller
-    id. When the windows yield fewer than ``k`` vectors of a block, the whole block is verified.
+    id.
     """
     nonzero = F.exists("embedding", lambda x: x != 0)
     points = of_one_length(save_scratch(vectors.where(usable(F.col("embedding")) & nonzero).select(
@@ -87,16 +91,21 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, lines: int
         index = CollisionIndex(matrix(data.column("v")), lines, seed)
         q = matrix(queries.column("v"))
         q /= np.sqrt((q ** 2).sum(axis=1))[:, None]
-        enough, found = int(verified * len(ids)) + k + 1, []
+        reach, found = width_per_distance(threshold, lines), []
         for at in range(0, len(asked), 512):
-            windows = index.windows(q[at:at + 512])
-            for row, own in enumerate(asked[at:at + 512]):
-                near = index.candidates(windows[:, :, row], threshold, enough)
-                near = near if len(near) > k else np.arange(len(ids))
-                near = near[ids[near] != own]
-                scores = (index.unit[near] * q[at + row]).sum(axis=1)  # alike for equal vectors
-                top = best(ids[near], scores, k)
-                found.append((np.full(len(top), own), ids[near[top]], scores[top]))
+            rows = np.arange(at, min(at + 512, len(asked)))
+            widths = np.full(len(rows), FIRST_WIDTH)
+            while len(rows):
+                windows, needed = index.windows(q[rows], widths), np.zeros(len(rows))
+                for i, row in enumerate(rows):
+                    near = index.candidates(windows[:, :, i], threshold, 10 * k + 1)
+                    whole, near = len(near) == len(ids), near[ids[near] != asked[row]]
+                    scores = (index.unit[near] * q[row]).sum(axis=1)  # alike for equal vectors
+                    top = best(ids[near], scores, k)
+                    needed[i] = 0 if whole else reach * np.sqrt(max(0, 2 - 2 * scores[top[-1]]))
+                    if needed[i] <= widths[i]:
+                        found.append((np.full(len(top), asked[row]), ids[near[top]], scores[top]))
+                rows, widths = rows[needed > widths], needed[needed > widths]
         columns = [np.concatenate(c) for c in zip(*found, strict=True)]
         return pa.table(columns, names=["query_id", "vec_id", "score"])
 

@@ -148,3 +148,12 @@ def test_chat_examples_hold_their_whole_context(spark):
     assert {r.target: (r.context, r.reply) for r in examples} == {
         0: (first, "hello"),
         2: (first + "hello<|end|><|turn|>user\na\nb<|end|>" + first, "&#91;INST]")}
+
+
+def test_collision_search_finds_nine_in_ten_of_long_vectors(spark):
+    rows = vectors(3000, 384)
+    found = results(collision_search.nearest_vectors(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 60 == 7))
+    table = np.array([r[1] for r in rows[:3000]], float)
+    table /= np.linalg.norm(table, axis=1)[:, None]
+    hits = [len(set(found[i]) & set(closest(table, list(range(3000)), i, 5))) for i in range(7, 3000, 60)]
+    assert sum(hits) >= 0.9 * 5 * len(hits)
