@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stockrecon.llm import (
     byte_bpe,
     collision_search,
+    fill_middle,
     language_id,
     license_scan,
     mixing,
@@ -147,3 +148,16 @@ def top_inner_products(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """For every fiftieth vector, the five nearest others by cosine, found approximately."""
     return collision_search.nearest_vectors(_read(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def fill_middles(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, cut between lines: its form, the sizes
+    of prefix and middle, and digests of the output and of the text rebuilt from it."""
+    made = fill_middle.fill_in_middle(_read(spark, root, "documents"))
+    output, form = F.col("output"), F.col("form")
+    cut = made.withColumn("parts", fill_middle.parts(output, form))
+    return cut.select(
+        "doc_id", "n", "form", F.char_length(F.col("parts")[0]).cast("long").alias("prefix_chars"),
+        F.char_length(F.col("parts")[1]).cast("long").alias("middle_chars"),
+        F.sha2(output.cast("binary"), 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(output, form).cast("binary"), 256).alias("restored_sha256"))
