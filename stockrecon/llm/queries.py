@@ -19,11 +19,13 @@ from stockrecon.llm import (
     language_id,
     license_scan,
     mixing,
+    packing,
     sharding,
     simhash,
     toxicity,
     voronoi_search,
 )
+from stockrecon.sources.stages import save_scratch
 from stockrecon.sources.tables import table_path
 
 
@@ -161,3 +163,13 @@ def fill_middles(spark: SparkSession, root: str) -> DataFrame:
         F.char_length(F.col("parts")[1]).cast("long").alias("middle_chars"),
         F.sha2(output.cast("binary"), 256).alias("output_sha256"),
         F.sha2(fill_middle.restored(output, form).cast("binary"), 256).alias("restored_sha256"))
+
+
+def pack_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens: where each piece lies, and a
+    checksum of its ids."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        pieces = packing.cut_documents(_read(spark, root, "documents"), file.read(), 2048)
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack_pieces(save_scratch(digests, "pieces"), 2048)
