@@ -21,9 +21,10 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-#: Bytes of remembered words and ids per Python worker, about, and longest word remembered.
-REMEMBERED_BYTES = 100 << 20
-LONGEST_WORD = 40
+from stockrecon.llm.word_memory import WordMemory
+
+#: Bytes of remembered words per Python worker.
+REMEMBERED_BYTES = 120 << 20
 #: Most patterns that are fitted; beyond it, fewer lengths serve as the shortest of three.
 MOST_PATTERNS = 400_000
 #: Pieces of one length that are numbered in one task, about.
@@ -37,32 +38,23 @@ class WordTokenizer:
     def __init__(self, file: str):
         self.tokenizer = Tokenizer.from_str(file)
         self.tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
-        self.known: dict[bytes, bytes] = {}
-        self.size = 0
+        self.memory = WordMemory(REMEMBERED_BYTES)
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of each text as little-endian 32-bit integers end to end."""
         for text in texts:
             words = text.split()
-            found = list(map(self.known.get, words))
+            found = list(map(self.memory.found.get, words))
             if None in found:
                 new = list({w for w, ids in zip(words, found, strict=True) if ids is None})
                 ids = [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(
                     [w.decode(errors="replace") for w in new], add_special_tokens=False)]
                 fresh = dict(zip(new, ids, strict=True))
                 found = [i if i is not None else fresh[w] for w, i in zip(words, found, strict=True)]
-                self._remember(fresh)
+                for word, own in fresh.items():
+                    self.memory.keep(word, own)
             yield b"".join(found)
 
-    def _remember(self, fresh: dict[bytes, bytes]) -> None:
-        for word, ids in fresh.items():
-            if len(word) <= LONGEST_WORD:
-                self.known[word] = ids
-                self.size += 180 + len(word) + len(ids)
-        while self.size > REMEMBERED_BYTES:  # forget the oldest half
-            for word in list(self.known)[:len(self.known) // 2 + 1]:
-                self.size -= 180 + len(word) + len(self.known.pop(word))
-
 
 @lru_cache(1)
 def _tokenizer(file: str) -> WordTokenizer:

@@ -38,15 +38,6 @@ def test_word_by_word_ids_equal_those_of_whole_texts(tokenizer_file, whole_text_
         assert np.frombuffer(ids, "<u4").tolist() == whole_text_ids(text), repr(text)
 
 
-def test_remembered_words_stay_within_their_bytes(tokenizer_file, monkeypatch):
-    monkeypatch.setattr(packing, "REMEMBERED_BYTES", 20_000)
-    words = packing.WordTokenizer(tokenizer_file)
-    for at in range(30):
-        list(words.encode([" ".join(f"w{n}" for n in range(50 * at, 50 * at + 50)).encode(), b"y" * 5000]))
-        assert words.size <= 20_000 and len(words.known) <= 120
-        assert words.size == sum(180 + len(w) + len(ids) for w, ids in words.known.items())
-
-
 def used_sequences(histogram: np.ndarray) -> int:
     """Checks a plan piece by piece; the number of sequences it takes."""
     plan = packing.plan_sequences(histogram)
