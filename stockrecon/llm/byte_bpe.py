@@ -24,6 +24,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stockrecon.llm.word_memory import WordMemory
+
 #: Split pattern of the vocabulary: matches are encoded one by one.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -31,7 +33,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: pieces, which repeat a lot, looked up. ODD_SPACE finds spaces that are not of this kind.
 CUT = re.compile(r" (?=\S)")
 ODD_SPACE = re.compile(r" (?!\S)")
-REMEMBERED = 200_000
+#: Bytes of remembered words per Python worker, and number of remembered token pairs.
+REMEMBERED_BYTES = 120 << 20
+REMEMBERED_PAIRS = 200_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -47,7 +51,6 @@ class ByteBPE:
         self.ranks = {base64.b64decode(token).decode("latin-1"): int(rank)
                       for token, rank in (line.split() for line in rank_file.splitlines() if line)}
         self.tokens = {rank: token.encode("latin-1") for token, rank in self.ranks.items()}
-        self.by_digits = {str(rank): token for rank, token in self.tokens.items()}
         self.pattern = regex.compile(pattern)
         self.trie = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
@@ -56,7 +59,8 @@ class ByteBPE:
         #: Each token's longest proper prefix that is a token too.
         self.shorter = {token: self._entry(token[:-1]) for token in self.ranks}
         self.apart: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, bytes] = {}
+        self.halves: dict[str, tuple[str, str] | None] = {}
+        self.memory = WordMemory(REMEMBERED_BYTES)
 
     def _entry(self, start: str) -> str | None:
         """The longest vocabulary entry that ``start`` begins with."""
@@ -64,20 +68,40 @@ class ByteBPE:
             start = start[:-1]
         return start or None
 
+    def _last_merge(self, token: str) -> tuple[str, str] | None:
+        """The two tokens that merging joins last to get ``token``; None for a single byte."""
+        if token not in self.halves:
+            parts, ranks, none = list(token), self.ranks, len(self.ranks)
+            while len(parts) > 2:
+                merged = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
+                at = merged.index(min(merged))
+                parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            self.halves[token] = tuple(parts) if len(parts) == 2 else None
+        return self.halves[token]
+
     def _stay_apart(self, pair: tuple[str, str]) -> bool:
-        """True when merging the bytes of both tokens gives these two tokens again."""
-        parts, ranks, none = list("".join(pair)), self.ranks, len(self.ranks)
-        while len(parts) > 1:
-            merged = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
-            best = min(merged)
-            if best == none:
+        """True when merging the bytes of both tokens gives these two tokens again.
+
+        Undoes the merges that lead to both tokens, latest first, as far as they touch the
+        border between them. At no time may a merge across the border have come earlier than
+        the one undone last."""
+        ranks, none = self.ranks, len(self.ranks)
+        (left, right), undone, apart = pair, none, True
+        while apart:
+            if ranks.get(left + right, none) < undone:
+                apart = False
                 break
-            at = merged.index(best)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        if len(self.apart) >= REMEMBERED:
+            before, after = self._last_merge(left), self._last_merge(right)
+            if before and (not after or ranks[left] > ranks[right]):
+                undone, left = ranks[left], before[1]
+            elif after:  # of two equal merges, the left one comes first
+                undone, right = ranks[right] + 1, after[0]
+            else:
+                break
+        if len(self.apart) >= REMEMBERED_PAIRS:
             self.apart.clear()
-        self.apart[pair] = result = tuple(parts) == pair
-        return result
+        self.apart[pair] = apart
+        return apart
 
     def encode_word(self, word: str) -> list[int]:
         """Ranks of one match of the split pattern, given as Latin-1 characters."""
@@ -114,19 +138,24 @@ class ByteBPE:
                 at -= len(last)
                 last = done[-1] if done else None
 
+    def _match(self, match: str) -> bytes:
+        ids = array("i", self.encode_word(match.encode().decode("latin-1"))).tobytes()
+        self.memory.keep(match, ids)
+        return ids
+
     def _piece(self, piece: str) -> bytes:
-        ids = []
-        for match in self.pattern.findall(piece):
-            ids += self.encode_word(match.encode().decode("latin-1"))
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        self.known[piece] = found = array("i", ids).tobytes()
-        return found
+        matches = self.pattern.findall(piece)
+        if len(matches) == 1:
+            return self._match(piece)
+        known = self.memory.found.get
+        ids = b"".join([known(m) or self._match(m) for m in matches])
+        self.memory.keep(piece, ids)
+        return ids
 
     def encode(self, text: str) -> bytes:
         """The text's ids as 32-bit integers end to end."""
         first, *rest = CUT.split(text) if ODD_SPACE.search(text) else text.split(" ")
-        known, piece = self.known.get, self._piece
+        known, piece = self.memory.found.get, self._piece
         found = [known(p) or piece(p) for p in [" " + p for p in rest]]
         return piece(first) + b"".join(found)
 
