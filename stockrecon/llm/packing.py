@@ -10,11 +10,13 @@ find their place by their number among those of equal length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,35 +27,59 @@ from stockrecon.llm.word_memory import WordMemory
 
 #: Bytes of remembered words per Python worker.
 REMEMBERED_BYTES = 120 << 20
+#: Latin letters come before this one; each is normalized by itself.
+LATIN = 0x250
 #: Most patterns that are fitted; beyond it, fewer lengths serve as the shortest of three.
 MOST_PATTERNS = 400_000
 #: Pieces of one length that are numbered in one task, about.
 NUMBERED_TOGETHER = 200_000
 
 
+def _byte_letters() -> dict[int, int]:
+    """The letter that byte-level vocabularies write for each byte: printable ones stand for
+    themselves, the others for the letters from 256 on."""
+    shown = [b for b in range(256) if 33 <= b <= 126 or b >= 161 and b != 173]
+    return {b: 256 + n for n, b in enumerate(sorted(set(range(256)) - set(shown)))}
+
+
 class WordTokenizer:
-    """Token ids from a ``tokenizers`` file whose pattern keeps words apart at white space, so
-    that words, which repeat a lot, can be looked up."""
+    """Token ids from a ``tokenizers`` file, whose first pattern keeps words apart at white
+    space, and whose model has byte-level entries. Words and their parts repeat a lot, so they
+    are looked up. New words of Latin letters are split here, which takes a fraction of the
+    library's time for a word; the library does all others."""
 
     def __init__(self, file: str):
         self.tokenizer = Tokenizer.from_str(file)
         self.tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
+        self.model = self.tokenizer.model
+        self.normalized = {c: self.tokenizer.normalizer.normalize_str(chr(c)) for c in range(33, LATIN)}
+        split = json.loads(file)["pre_tokenizer"]["pretokenizers"][0]
+        self.pattern = regex.compile(split["pattern"]["Regex"])
+        self.letters = _byte_letters()
         self.memory = WordMemory(REMEMBERED_BYTES)
 
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        """Ids of each text as little-endian 32-bit integers end to end."""
-        for text in texts:
-            words = text.split()
-            found = list(map(self.memory.found.get, words))
-            if None in found:
-                new = list({w for w, ids in zip(words, found, strict=True) if ids is None})
-                ids = [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(
-                    [w.decode(errors="replace") for w in new], add_special_tokens=False)]
-                fresh = dict(zip(new, ids, strict=True))
-                found = [i if i is not None else fresh[w] for w, i in zip(words, found, strict=True)]
-                for word, own in fresh.items():
-                    self.memory.keep(word, own)
-            yield b"".join(found)
+    def _part(self, part: bytes) -> bytes:
+        letters = part.decode("latin-1")
+        tokens = self.model.tokenize(letters if letters.isascii() else letters.translate(self.letters))
+        ids = array("I", [t.id for t in tokens]).tobytes()
+        self.memory.keep(part, ids)
+        return ids
+
+    def _word(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if text.isprintable() and max(text) < chr(LATIN):
+            known = self.memory.found.get
+            parts = map(str.encode, self.pattern.findall(text.translate(self.normalized)))
+            ids = b"".join([known(p) or self._part(p) for p in parts])
+        else:
+            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self.memory.keep(word, ids)
+        return ids
+
+    def encode(self, text: bytes) -> bytes:
+        """Ids of a text as 32-bit integers end to end."""
+        known, word = self.memory.found.get, self._word
+        return b"".join([known(w) or word(w) for w in text.split()])
 
 
 @lru_cache(1)
@@ -74,9 +100,9 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 204
     @F.arrow_udf(T.ArrayType(T.BinaryType()))
     def pieces(texts: pa.Array) -> pa.Array:
         out, ends = [], [0]
-        encoded = _tokenizer(tokenizer_file).encode(t.as_py() or b"" for t in texts)
-        for ids in encoded:
-            ids += end
+        encode = _tokenizer(tokenizer_file).encode
+        for text in texts:
+            ids = encode(text.as_py() or b"") + end
             out += [ids[at:at + 4 * capacity] for at in range(0, len(ids), 4 * capacity)]
             ends.append(len(out))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(out, pa.binary()))

@@ -30,12 +30,12 @@ def whole_text_ids(tokenizer_file):
 
 def test_word_by_word_ids_equal_those_of_whole_texts(tokenizer_file, whole_text_ids):
     draw = random.Random(5)
-    letters = "aabcdeSTt's'.,!?  \n\t\r\x0b\x1c\x85  é́ßΣİ日本🙂019"
+    letters = "aabcdeSTt's'.,!?İŉǅ²¼\xad\xa0  \n\t\r\x0b\x1c\x85  é́ßΣİ日本🙂019"
     texts = ["".join(draw.choice(letters) for _ in range(draw.randint(0, 60))) for _ in range(2000)]
     texts += ["<|endoftext|> don't <|startoftext|>", "x" * 3000]
     words = packing.WordTokenizer(tokenizer_file)
-    for text, ids in zip(texts, words.encode([t.encode() for t in texts]), strict=True):
-        assert np.frombuffer(ids, "<u4").tolist() == whole_text_ids(text), repr(text)
+    for text in texts:
+        assert np.frombuffer(words.encode(text.encode()), "<u4").tolist() == whole_text_ids(text), repr(text)
 
 
 def used_sequences(histogram: np.ndarray) -> int:

@@ -28,5 +28,5 @@ def test_texts_without_spaces_fill_no_memory():
     for n in range(50):
         text = "".join(chr(0x4E00 + (7 * n + i * i) % 5000) for i in range(3000))
         assert bpe.decode(memoryview(bpe.encode(text)).cast("i")) == text.encode()
-        list(words.encode([text.encode()]))
+        words.encode(text.encode())
     assert bpe.memory.size < 10_000 and words.memory.size < 10_000
