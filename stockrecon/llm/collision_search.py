@@ -12,6 +12,7 @@ the width, so the last width follows from the k-th distance, for any size and sp
 
 from __future__ import annotations
 
+from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockrecon.llm.vector_blocks import best, matrix, of_one_length, ranked, search_blocks, usable
+from stockrecon.llm.vector_blocks import QUERY_BLOCK, best, by_length, matrix, ranked, search_blocks, usable
 from stockrecon.sources.stages import save_scratch
 
 BLOCK = 16384
@@ -73,18 +74,27 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, lines: int
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` marks the queries. All vectors
     are indexed, in blocks. Vectors that are NULL, zero, or hold a NULL or non-finite
-    component take no part, nor do those of another length than most. Ties go to the smaller
-    id.
+    component take no part; vectors of different lengths are never compared. Ties go to the
+    smaller id.
     """
     nonzero = F.exists("embedding", lambda x: x != 0)
-    points = of_one_length(save_scratch(vectors.where(usable(F.col("embedding")) & nonzero).select(
+    points = by_length(save_scratch(vectors.where(usable(F.col("embedding")) & nonzero).select(
         F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("v"),
         F.coalesce(is_query, F.lit(False)).alias("asks")), "points"))
+    found = [_search(group, k, lines, threshold, seed) for group in points]
+    return reduce(DataFrame.unionByName, found) if found else vectors.sparkSession.createDataFrame(
+        [], "query_id long, rank int, vec_id long, score double")
+
+
+def _search(points: DataFrame, k: int, lines: int, threshold: float, seed: int) -> DataFrame:
+    """:func:`nearest_vectors` over ``points`` (``id``, ``v``, ``asks``) of one length."""
     sizes = points.agg(F.count("*").alias("rows"), F.count_if("asks").alias("asks")).first()
     blocks = -(-sizes["rows"] // BLOCK) or 1
     data = points.select("id", "v", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"))
-    queries = points.where("asks").select("id", "v", F.explode(
-        F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    parts = F.lit(sizes["asks"] // QUERY_BLOCK + 1)
+    queries = points.where("asks").select(
+        "id", "v", F.pmod(F.xxhash64("id"), parts).cast("int").alias("part"),
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
 
     def search(data: pa.Table, queries: pa.Table) -> pa.Table:
         ids, asked = data.column("id").to_numpy(), queries.column("id").to_numpy()
@@ -109,4 +119,4 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, lines: int
         columns = [np.concatenate(c) for c in zip(*found, strict=True)]
         return pa.table(columns, names=["query_id", "vec_id", "score"])
 
-    return ranked(search_blocks(data, queries, "block", sizes["asks"], search, FOUND), k)
+    return ranked(search_blocks(data, queries, search, FOUND), k)

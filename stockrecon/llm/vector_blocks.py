@@ -13,8 +13,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.window import Window
 
+from stockrecon.sources.stages import save_scratch
+
 QUERY_BLOCK = 20000
 
 
@@ -25,12 +28,12 @@ def usable(vector: Column) -> Column:
     return F.coalesce(good, F.lit(False))
 
 
-def of_one_length(points: DataFrame) -> DataFrame:
-    """The rows of ``points`` whose vector ``v`` has the most common length (the longer of two
-    equally common ones); empty vectors never count."""
-    lengths = (points.groupBy(F.size("v").alias("length")).count().where(F.col("length") > 0)
-               .orderBy(F.desc("count"), F.desc("length")).first())
-    return points.where(F.size("v") == (lengths["length"] if lengths else 0))
+def by_length(points: DataFrame) -> list[DataFrame]:
+    """The rows of ``points`` apart by the length of their vector ``v``, since only vectors of
+    one length can be compared; empty vectors are left out. There are as many lengths as models
+    that made the vectors."""
+    lengths = points.select(F.size("v").alias("length")).distinct().where(F.col("length") > 0)
+    return [points.where(F.size("v") == r["length"]) for r in lengths.orderBy("length").collect()]
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -41,21 +44,22 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flat.reshape(len(column), -1) if len(column) else np.zeros((0, 0))
 
 
-def search_blocks(data: DataFrame, queries: DataFrame, key: str, n_queries: int,
+def search_blocks(data: DataFrame, queries: DataFrame,
                   search: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-    """``search(data, queries)`` for each value of ``key`` (a data block) and each block of
-    its queries. ``data`` has ``id`` and ``key``; ``queries`` has ``id`` and ``key``."""
-    blocks = -(-n_queries // QUERY_BLOCK) or 1
-    queries = queries.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    data = data.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    names = [field.split()[0] for field in schema.split(",")]
+    """``search(data, queries)`` for each ``block`` of data and each ``part`` of the queries that
+    need it. ``data`` has ``block``; ``queries`` has ``part`` and ``block``, a row for each block
+    that a query needs. A block is copied only to the parts with a query for it."""
+    queries = save_scratch(queries, "queries")
+    needed = queries.select("block", F.col("part").alias("for_part")).distinct()
+    data = data.join(needed, "block").withColumnRenamed("for_part", "part")
+    nothing = to_arrow_schema(data.sparkSession.createDataFrame([], schema).schema).empty_table()
 
     def both(left: pa.Table, right: pa.Table) -> pa.Table:
         if left.num_rows and right.num_rows:
             return search(left, right)
-        return pa.table({n: pa.array([], pa.float64() if n == "score" else pa.int64()) for n in names})
+        return nothing
 
-    return (data.groupBy(key, "part").cogroup(queries.groupBy(key, "part"))
+    return (data.groupBy("block", "part").cogroup(queries.groupBy("block", "part"))
             .applyInArrow(both, schema))
 
 

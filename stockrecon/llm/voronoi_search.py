@@ -2,19 +2,22 @@
 
 Pivots divide the data vectors into cells. Each cell is summed up by its pivot c, its radius
 r and its size. For a query q no vector of the cell can score above q.c + |q| r, so once k
-scores are known from a small sample, cells that can't beat the k-th of them are left out. A
-query travels only to the cells that it needs, which are searched one by one.
+scores are known from a small sample, cells that can't beat the k-th of them are left out.
+Queries are grouped by their own cell, and the data of a cell is copied only to the groups with
+a query that needs it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockrecon.llm.vector_blocks import best, matrix, of_one_length, ranked, search_blocks, usable
+from stockrecon.llm.vector_blocks import QUERY_BLOCK, best, by_length, matrix, ranked, search_blocks, usable
 from stockrecon.sources.stages import save_scratch
 
 CELL_BLOCK = 20000
@@ -43,17 +46,22 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 2
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` marks the queries. Components
     x count as floor(``scale`` * x). Vectors that are NULL, or hold a NULL or non-finite
-    component, take no part, nor do those of another length than most. Ties go to the smaller
-    id. Fewer than ``k`` others: all of them. The pivots and the first bound of each query come
+    component, take no part; vectors of different lengths are never compared. Ties go to the
+    smaller id. Fewer than ``k`` others: all of them. The pivots and the first bound of each query come
     from ``sample`` vectors chosen by a hash of their id; they decide how much is searched,
     never what is found.
     """
-    points = of_one_length(save_scratch(vectors.where(usable(F.col("embedding"))).select(
+    points = by_length(save_scratch(vectors.where(usable(F.col("embedding"))).select(
         F.col("vec_id").cast("long").alias("id"), quantised(F.col("embedding"), scale).alias("v"),
         F.coalesce(is_query, F.lit(False)).alias("asks")), "points"))
+    found = [_search(group, k, pivots, sample) for group in points]
+    return reduce(DataFrame.unionByName, found) if found else vectors.sparkSession.createDataFrame(
+        [], "query_id long, rank int, vec_id long, score long")
+
+
+def _search(points: DataFrame, k: int, pivots: int, sample: int) -> DataFrame:
+    """:func:`exact_top_k` over ``points`` (``id``, ``v``, ``asks``) of one length."""
     known = points.orderBy(F.xxhash64("id"), "id").limit(sample).select("id", "v").toArrow()
-    if not known.num_rows:
-        return points.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     known_ids, known_v = known.column("id").to_numpy(), matrix(known.column("v"))
     centres = known_v[:pivots]
 
@@ -90,7 +98,11 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 2
     place = by_cell[F.col("cell")]
     data = placed.select("id", "v", (F.shiftright(place, 20) + F.pmod(
         F.xxhash64("id"), place.bitwiseAND((1 << 20) - 1))).cast("int").alias("block"))
-    queries = placed.where("asks").select("id", "v", F.explode(needed("id", "v")).alias("block"))
+    # Queries of one cell need much the same blocks, so they are searched together.
+    asked_in = F.create_map(*[F.lit(int(x)) for c, n in zip(cells["cell"], cells["asks"])
+                              for x in (c, n // QUERY_BLOCK + 1)])
+    part = F.col("cell") + F.lit(len(centres)) * F.pmod(F.xxhash64("id"), asked_in[F.col("cell")])
+    queries = placed.where("asks").select("id", "v", part.alias("part"), F.explode(needed("id", "v")).alias("block"))
 
     def search(data: pa.Table, queries: pa.Table) -> pa.Table:
         ids, v = data.column("id").to_numpy(), matrix(data.column("v"))
@@ -104,4 +116,4 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 2
         columns = [np.concatenate(c) for c in zip(*found, strict=True)]
         return pa.table(columns, names=["query_id", "vec_id", "score"])
 
-    return ranked(search_blocks(data, queries, "block", int(cells["asks"].sum()), search, FOUND), k)
+    return ranked(search_blocks(data, queries, search, FOUND), k)

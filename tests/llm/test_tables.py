@@ -41,6 +41,35 @@ def test_exact_top_k_equals_brute_force(spark):
     assert found == {i: closest(table, list(range(300)), i, 5) for i in range(0, 300, 10)}
 
 
+def test_cells_that_no_query_needs_are_left_out(spark, monkeypatch):
+    """Two opposite clusters: no query needs vectors of the other one."""
+    searched, real = [], voronoi_search.search_blocks
+
+    def spy(data, queries, *rest):
+        searched.append(data.join(queries.select("block", "part").distinct(), "block").count())
+        searched.append(data.count() * queries.select("part").distinct().count())
+        return real(data, queries, *rest)
+
+    monkeypatch.setattr(voronoi_search, "search_blocks", spy)
+    near = np.random.default_rng(2).normal(size=(400, 8)) * 0.05 + 1
+    near[200:] *= -1
+    rows = [(i, v, "") for i, v in enumerate(near.astype(np.float32).tolist())]
+    found = results(voronoi_search.exact_top_k(spark.createDataFrame(rows, VECTORS), F.col("vec_id") < 100, pivots=9))
+    table = np.floor(np.array([r[1] for r in rows], float) * 256)
+    assert found == {i: closest(table, list(range(400)), i, 5) for i in range(100)}
+    assert searched[0] <= searched[1] / 2
+
+
+def test_vectors_of_two_lengths_all_get_answers(spark):
+    long, short = vectors(60, 8)[:60], [(1000 + i, v[:4], s) for i, v, s in vectors(60, 8, 1)[:40]]
+    made = spark.createDataFrame(long + short, VECTORS)
+    every_tenth = F.col("vec_id") % 10 == 0
+    for search in (voronoi_search.exact_top_k, collision_search.nearest_vectors):
+        found = results(search(made, every_tenth))
+        assert sorted(found) == [*range(0, 60, 10), *range(1000, 1040, 10)]
+        assert all(len(near) == 5 and {n >= 1000 for n in near} == {i >= 1000} for i, near in found.items())
+
+
 def test_searches_of_few_or_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0], ""), (1, [0.5, 0.5], ""), (2, [0.0, 0.0], "")], VECTORS)
     none = few.limit(0)
