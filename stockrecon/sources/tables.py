@@ -50,6 +50,15 @@ WMS_UNITS = T.StructType([
     T.StructField("GEQGEI", T.DoubleType()),
     T.StructField("moved_at", T.TimestampType()),
 ])
+WMS_MOVES = T.StructType([
+    T.StructField("move_id", T.LongType()),
+    T.StructField("delivery", T.IntegerType()),
+    T.StructField("GECDPO", T.StringType()),
+    T.StructField("GECART", T.StringType()),
+    T.StructField("GECQAL", T.StringType()),
+    T.StructField("GEQGEI", T.DoubleType()),
+    T.StructField("moved_at", T.TimestampType()),
+])
 
 SCHEMAS: dict[str, T.StructType] = {
     "erp_items": ERP_ITEMS,
@@ -57,6 +66,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "erp_orders": ERP_ORDERS,
     "erp_locations": ERP_LOCATIONS,
     "wms_units": WMS_UNITS,
+    "wms_moves": WMS_MOVES,
 }
 
 
@@ -71,7 +81,7 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Sources:
-    """The five source tables of one snapshot, read lazily from ``root``."""
+    """The source tables of one snapshot, read lazily from ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-SOURCE_TABLES = ("erp_items", "erp_aliases", "erp_orders", "erp_locations", "wms_units")
+SOURCE_TABLES = ("erp_items", "erp_aliases", "erp_orders", "erp_locations", "wms_units", "erp_locations_later", "wms_moves")
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
