@@ -19,7 +19,6 @@ from stockrecon.config import (
     UNMAPPED_WMS_CATEGORY,
     LocationRule,
 )
-from stockrecon.operators.skew import skew_safe_join
 
 
 def quality_category(quality: Column | str,
@@ -49,14 +48,15 @@ def flag_po_lot(clean_erp: DataFrame, po_extract: DataFrame) -> DataFrame:
     Order numbers are compared as stored (not trimmed). The order list is deduplicated
     first so repeated orders never repeat rows. Lotless rows can match no order, so they
     get a join key no order can hold, spread by item and depot: they would otherwise all
-    hash to the partition of the NULL key. A lot carried by very many rows is salted.
+    hash to the partition of the NULL key. A lot carried by very many rows is split by adaptive
+    execution.
     """
     orders = (po_extract.where(F.col("PO").isNotNull())
               .select(F.col("PO").alias("_po_key")).distinct()
               .withColumn("_po_hit", F.lit(1)))
     lotless_key = F.concat_ws("\u0000", F.lit(""), "erp_sku", "depot", "category")
     keyed = clean_erp.withColumn("_po_key", F.coalesce(F.col("lot"), lotless_key))
-    return (skew_safe_join(keyed, orders, ("_po_key",), "left")
+    return (keyed.join(orders, "_po_key", "left")
             .withColumn("is_150", F.coalesce(F.col("_po_hit"), F.lit(0)))
             .drop("_po_key", "_po_hit"))
 
