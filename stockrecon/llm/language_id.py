@@ -31,8 +31,8 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 #: A text is in a language if it reaches this share of the median score of the language's
 #: training texts. Noisy texts of a language stay above it; most texts of others don't.
 FAMILIAR = 0.55
-#: Texts with fewer letters (in bytes) have too few sequences to be told from other languages.
-FEWEST_LETTERS = 20
+#: How many standard deviations below that share a text's hits may fall by chance.
+DEVIATIONS = 2
 
 
 @dataclass(frozen=True)
@@ -141,8 +141,9 @@ def _letter_bytes(texts: pa.Array) -> np.ndarray:
 
 def in_known_language(text: Column, filters: LanguageFilters, least: dict[str, float]) -> Column:
     """Whether a text is in one of the languages of ``filters``: its best language scores at
-    least what ``least`` asks for it (see :func:`least_scores`). Texts with a letter but fewer
-    than :data:`FEWEST_LETTERS` count as known; those that are NULL or without letters don't."""
+    least what ``least`` asks for it (see :func:`least_scores`), or misses that by no more than
+    chance explains, which is much for a short text. NULL texts and those without letters are in
+    none."""
     if not filters.languages:
         return F.lit(False)
     limits = np.array([least.get(language, 0.0) for language in filters.languages])
@@ -150,8 +151,11 @@ def in_known_language(text: Column, filters: LanguageFilters, least: dict[str, f
     @F.arrow_udf(T.BooleanType())
     def known(texts: pa.Array) -> pa.Array:
         hits, total = language_counts(texts, filters)
-        enough = hits.max(axis=0) >= limits[hits.argmax(axis=0)] * np.maximum(total, 1)
-        return pa.array(enough | (_letter_bytes(texts) < FEWEST_LETTERS))
+        # Words have a sequence for every other letter at least; lone letters have none.
+        total = np.maximum(total, _letter_bytes(texts) // 2)
+        least = limits[hits.argmax(axis=0)]
+        chance = DEVIATIONS * np.sqrt(total * least * (1 - least))
+        return pa.array(hits.max(axis=0) >= total * least - chance)
 
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), known(text)).otherwise(False)
 

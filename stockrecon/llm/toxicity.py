@@ -5,7 +5,7 @@ group from the same words apart. A factorisation machine gives each term a short
 well, and the inner products of the vectors weigh every pair of terms in a text.
 
 Terms are the text's words and their first 4, 5, 6 and 7 bytes (stems), hashed to 2^22
-slots. Training keeps the slots whose presence goes with the label, over a bounded sample
+slots. Scripts that write no spaces, such as Chinese or Thai, give every two characters instead. Training keeps the slots whose presence goes with the label, over a bounded sample
 of labelled texts. Scoring reads whole texts; how often a term occurs does not matter.
 """
 
@@ -42,10 +42,27 @@ def _slots(values: np.ndarray) -> np.ndarray:
     return ((values * MIX) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
 
 
+def _word_end(flat: np.ndarray, start: int, end: int) -> int:
+    """The first place from ``start`` on that holds no letter, or ``end``."""
+    for at in range(start, end, BLOCK):
+        gaps = np.flatnonzero(LETTERS[flat[at:min(at + BLOCK, end)]] == SPACE)
+        if len(gaps):
+            return at + int(gaps[0])
+    return int(end)
+
+
 def _terms(flat: np.ndarray, offsets: np.ndarray):
     """Yields (row, slot) arrays of all terms: word by word, block by block. A word longer
     than 16 bytes is known by its first and last 8 bytes and its length."""
     for start, end in blocks(len(flat), BLOCK):
+        # Two characters of three bytes each, wherever the first one begins.
+        pairs = np.flatnonzero(flat[start:end] >= 0xE0) + start
+        rows = np.searchsorted(offsets, pairs, side="right") - 1
+        inside = pairs + 6 <= offsets[rows + 1]
+        if inside.any():
+            bytes8 = np.ndarray((end - start,), "<u8", np.append(flat[start:end + 7], np.zeros(7, np.uint8)),
+                                strides=(1,))
+            yield rows[inside], _slots((bytes8[pairs[inside] - start] & FIRST[6]) ^ np.uint64(6 << 56))
         before = LETTERS[flat[start - 1:end - 1]] if start else np.concatenate(
             (np.array([SPACE], np.uint8), LETTERS[flat[:end - 1]]))
         letters = LETTERS[flat[start:end]] != SPACE
@@ -57,9 +74,7 @@ def _terms(flat: np.ndarray, offsets: np.ndarray):
             continue
         rows = np.searchsorted(offsets, starts, side="right") - 1
         # A word of this block may run on into the next ones, but not into the next text.
-        reach = end
-        while reach < len(flat) and LETTERS[flat[reach]] != SPACE:
-            reach += 1
+        reach = _word_end(flat, end, offsets[np.searchsorted(offsets, end)])
         stops = np.concatenate((np.flatnonzero(LETTERS[flat[start:reach]] == SPACE) + start,
                                 offsets[(offsets > start) & (offsets < reach)], [reach]))
         stops.sort()

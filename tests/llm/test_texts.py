@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from time import process_time
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from stockrecon.llm import byte_bpe, language_id, license_scan, queries, simhash, toxicity
+from stockrecon.llm.arrow_text import text_bytes
 
 DOCS = "doc_id long, text string, lang string, source string, score string"
 
@@ -159,6 +161,34 @@ def test_factorisation_machine_learns_pairs_of_terms(spark):
     assert abs(odd[2] - toxicity.toxicity_scores(pa.array([rows[0][1]]), model)[0]) < 1e-9
 
 
+def found_terms(texts: list[str], row: int) -> set[int]:
+    flat, offsets = text_bytes(pa.array(texts))
+    return {slot for rows, slots in toxicity._terms(flat, offsets) for slot in slots[rows == row].tolist()}
+
+
+def test_every_character_of_a_text_without_spaces_counts(monkeypatch):
+    """Made-up Chinese texts that differ in the middle; cut into blocks, they have the same terms."""
+    text = "".join(chr(0x4E00 + 37 * i % 9000) for i in range(900))
+    other = text[:450] + "禁" + text[451:]
+    whole = found_terms([text], 0)
+    assert len(whole ^ found_terms([other], 0)) == 4
+    monkeypatch.setattr(toxicity, "BLOCK", 64)
+    assert found_terms(["word", text, None, other], 1) == whole
+    assert found_terms(["日", "本語"], 0) == found_terms(["日"], 0)
+
+
+def test_time_to_read_texts_without_spaces_grows_with_their_size():
+    def seconds(megabytes: int) -> float:
+        texts = pa.array(["日本" * 50_000] * (3 * megabytes))
+        start = process_time()
+        for _ in toxicity._terms(*text_bytes(texts)):
+            pass
+        return process_time() - start
+
+    seconds(1)
+    assert seconds(16) < 10 * seconds(4)
+
+
 def test_toxicity_without_labels_scores_zero(spark):
     model = toxicity.fit_toxicity(spark.createDataFrame([], "doc_id long, text string, toxic int"))
     assert toxicity.toxicity_scores(pa.array(["a", None]), model).max() < 0.5
