@@ -10,7 +10,6 @@ next save replaces it.
 from __future__ import annotations
 
 import atexit
-import hashlib
 import posixpath
 import uuid
 
@@ -51,24 +50,6 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Size of the file or folder ``path``."""
-    hadoop_path, fs = _hadoop_path(spark, path)
-    return int(fs.getContentSummary(hadoop_path).getLength())
-
-
-def files_version(spark: SparkSession, *paths: str) -> str:
-    """A short text that changes when a file under ``paths`` is added, removed or rewritten."""
-    found = []
-    for path in paths:
-        hadoop_path, fs = _hadoop_path(spark, path)
-        files = fs.listFiles(hadoop_path, True)
-        while files.hasNext():
-            file = files.next()
-            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
-
-
 def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, posixpath.join(path, SUCCESS_MARKER))
 

@@ -11,35 +11,33 @@ resumes where the last committed micro-batch ended, so no input row counts twice
 * :func:`run_reconcile_stream` keeps the reconciliation current as units arrive.
 * :func:`run_residuals_stream` keeps the residuals current as ERP location rows arrive.
 
-The two stock jobs keep sums of the arrived rows and their result in a
-:class:`~stockrecon.streaming.live.LiveTable`, which replaces only the hash buckets that a
-micro-batch touches.
+The two stock jobs keep the sums of the arrived rows as the state of a streaming aggregation.
+Each micro-batch saves all sums in a folder of its own, and the result comes from the last
+complete one by the same joins as in the batch jobs.
 """
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockrecon.config import NULL_TEXT, WHITESPACE
-from stockrecon.functions.text import clean_lot, clean_text
 from stockrecon.operators import classify, residuals, standardize
 from stockrecon.operators import reconcile as rec
 from stockrecon.plans.stock import StockTables
 from stockrecon.sources.extract import counted_units, extract_erp_stock, extract_wms_stock, stock_positions
 from stockrecon.sources.stages import (
-    files_version,
+    child_names,
     is_complete,
     is_directory,
     load_stage,
+    remove_own_folder,
+    save_scratch,
     save_stage,
-    stored_bytes,
 )
 from stockrecon.sources.tables import SCHEMAS, table_path
-from stockrecon.streaming.live import LiveTable, bucket_count, bucket_of, save_buckets
 
 
 def read_stream(spark: SparkSession, root: str, name: str,
@@ -119,14 +117,6 @@ def watermarked_moves(units: DataFrame, out: str, checkpoint: str,
          checkpoint)
 
 
-RECONCILIATION_SCHEMA = ("sku string, lot string, quality string, item_type string, category string, "
-                         "wms_qty double, stock_100 double, stock_150 double, stock_400 double, "
-                         "erp_total double, gap double")
-COMPARED_STOCK_SCHEMA = "sku string, lot string, depot string, category string, item_type string, erp_qty double"
-RESIDUALS_SCHEMA = ("erp_sku string, sku string, lot string, depot string, category string, "
-                    "erp_qty double, residual_reason string")
-
-
 class StreamRun:
     """Folders of one streaming job over the source tables under ``root``."""
 
@@ -146,71 +136,44 @@ class StreamRun:
         return self.spark.read.parquet(self.out)
 
 
-def _static_stage(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The table saved at ``path`` by an earlier run, else the one that ``build`` returns."""
-    if not is_complete(spark, path):
-        save_stage(build(), path)
-    return load_stage(spark, path)
+def _streamed_sums(sums: DataFrame, base: str) -> DataFrame:
+    """The current rows of the streaming aggregation ``sums``, kept under ``base``.
+
+    A micro-batch that is run again after a stop finds the same state and replaces its own
+    folder, so every source row counts once. Folders that this run wrote and no longer needs
+    are removed.
+    """
+    spark, folder, written = sums.sparkSession, posixpath.join(base, "sums"), []
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        written.append(posixpath.join(folder, f"{batch_id:012d}"))
+        save_stage(batch, written[-1])
+        if len(written) > 1:
+            remove_own_folder(spark, written.pop(0))
+
+    _run(sums.writeStream.outputMode("complete").foreachBatch(save), posixpath.join(base, "checkpoint"))
+    for name in sorted(child_names(spark, folder), reverse=True):
+        if is_complete(spark, posixpath.join(folder, name)):
+            return load_stage(spark, posixpath.join(folder, name))
+    return spark.createDataFrame([], sums.schema)
 
 
 def run_reconcile_stream(spark: SparkSession, root: str, base: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Reconciliation kept current while handling units arrive in ``root``.
-
-    A result row depends on the units and the ERP stock of its cleaned sku and lot, which
-    decide the bucket. The ERP stock is saved once and again whenever its tables change; the
-    result then follows.
-    """
-    buckets = bucket_count(stored_bytes(spark, table_path(root, "wms_units")))
-    static = files_version(spark, *[table_path(root, name) for name in
-                                    ("erp_locations", "erp_aliases", "erp_items", "erp_orders")])
-    erp_path = posixpath.join(base, "static", f"{static}-{buckets}", "erp_stock")
-    if not is_complete(spark, erp_path):
-        stock = StockTables(spark, root, materialize=False).erp_stock
-        stock = stock.select("sku", "lot", "depot", "category", "item_type", "erp_qty")
-        save_buckets(stock.withColumn("bucket", bucket_of(buckets, "sku", "lot")), erp_path)
-    erp_stock = spark.read.schema(f"{COMPARED_STOCK_SCHEMA}, bucket int").parquet(erp_path)
-
-    def add_up(units: DataFrame) -> DataFrame:
-        return counted_units(units).withColumn(
-            "bucket", bucket_of(buckets, clean_text("GECART"), clean_lot("GELOTF")))
-
-    def derive(units: DataFrame, touched: list[int]) -> DataFrame:
-        wms_stock = classify.map_wms_quality(standardize.standardize_wms(extract_wms_stock(units)))
-        recon = rec.reconcile(wms_stock, erp_stock.where(F.col("bucket").isin(touched)))
-        return recon.withColumn("bucket", bucket_of(buckets, "sku", "lot"))
-
-    live = LiveTable(spark, base, f"{static}-{buckets}", RECONCILIATION_SCHEMA, add_up, derive)
-    units = read_stream(spark, root, "wms_units", max_files_per_trigger)
-    _run(units.writeStream.foreachBatch(live.update), posixpath.join(base, "checkpoint"))
-    return live.result()
+    """Reconciliation of all handling units that have arrived in ``root`` with the ERP stock as
+    it is now."""
+    units = _streamed_sums(counted_units(read_stream(spark, root, "wms_units", max_files_per_trigger)), base)
+    wms_stock = classify.map_wms_quality(standardize.standardize_wms(extract_wms_stock(units)))
+    return save_scratch(rec.reconcile(save_scratch(wms_stock, "wms_stock"),
+                                      StockTables(spark, root, materialize=False).erp_stock), "reconciliation")
 
 
 def run_residuals_stream(spark: SparkSession, root: str, base: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Residuals kept current while ERP location rows arrive in ``root``.
-
-    A result row depends on the location rows of its cleaned item and lot, which decide the
-    bucket, and on the other tables, which are read whole; when one of them changes, all
-    residuals are worked out anew.
-    """
-    buckets = bucket_count(stored_bytes(spark, table_path(root, "erp_locations")))
-    static = files_version(spark, *[table_path(root, name) for name in
-                                    ("erp_aliases", "erp_items", "erp_orders", "wms_units")])
+    """Residuals among all ERP location rows that have arrived in ``root``, by the other tables
+    as they are now."""
+    locations = _streamed_sums(stock_positions(read_stream(spark, root, "erp_locations", max_files_per_trigger)), base)
     t = StockTables(spark, root, materialize=False)
-    wms_stock = _static_stage(spark, posixpath.join(base, "static", static, "wms_stock"), lambda: t.wms_stock)
-
-    def add_up(locations: DataFrame) -> DataFrame:
-        return stock_positions(locations).withColumn(
-            "bucket", bucket_of(buckets, clean_text("ITNO"), clean_lot("BANO")))
-
-    def derive(locations: DataFrame, touched: list[int]) -> DataFrame:
-        extract = extract_erp_stock(locations, t.source("erp_aliases"), t.source("erp_items"))
-        erp_stock = classify.enrich_erp(standardize.standardize_erp(extract), t.po_extract)
-        return (residuals.residuals(erp_stock, wms_stock)
-                .withColumn("bucket", bucket_of(buckets, "erp_sku", "lot")))
-
-    live = LiveTable(spark, base, f"{static}-{buckets}", RESIDUALS_SCHEMA, add_up, derive)
-    locations = read_stream(spark, root, "erp_locations", max_files_per_trigger)
-    _run(locations.writeStream.foreachBatch(live.update), posixpath.join(base, "checkpoint"))
-    return live.result()
+    extract = extract_erp_stock(locations, t.source("erp_aliases"), t.source("erp_items"))
+    erp_stock = classify.enrich_erp(standardize.standardize_erp(extract), t.po_extract)
+    return save_scratch(residuals.residuals(erp_stock, t.wms_stock), "residuals")

@@ -15,7 +15,7 @@ from stockrecon.operators import reconcile as rec
 from stockrecon.operators import residuals as res
 from stockrecon.plans.stock import StockTables
 from stockrecon.sources.tables import SCHEMAS, table_path
-from stockrecon.streaming import jobs, live
+from stockrecon.streaming import jobs
 
 from helpers import rows
 
@@ -111,24 +111,23 @@ def test_watermark_drops_only_rows_that_are_too_late(spark):
     assert found == {"10:00": 1, "13:00": 2, "14:00": 1}
 
 
-def test_stop_before_publishing_loses_and_repeats_nothing(spark, small_root, monkeypatch):
-    """The second micro-batch stops after its buckets are written, before they are published."""
+def test_a_stop_loses_and_repeats_nothing(spark, small_root, monkeypatch):
+    """The second micro-batch stops after its sums are written, before the stream notes it."""
     root, files = split_snapshot(small_root, "wms_units", 2)
     base = tempfile.mkdtemp(prefix="run-")
     arrive(root, "wms_units", files[:1])
     jobs.run_reconcile_stream(spark, root, base)
     arrive(root, "wms_units", files[1:])
-    real = live.save_stage
+    real = jobs.save_stage
 
-    def stop(df, path, **options):
-        if "/published/" in path:
-            raise RuntimeError("stopped for the test")
-        real(df, path, **options)
+    def stop(df, path):
+        real(df, path)
+        raise RuntimeError("stopped for the test")
 
-    monkeypatch.setattr(live, "save_stage", stop)
+    monkeypatch.setattr(jobs, "save_stage", stop)
     with pytest.raises(Exception, match="stopped for the test"):
         jobs.run_reconcile_stream(spark, root, base)
-    monkeypatch.setattr(live, "save_stage", real)
+    monkeypatch.setattr(jobs, "save_stage", real)
     out = jobs.run_reconcile_stream(spark, root, base)
     t = StockTables(spark, small_root)
     assert rows(out) == rows(rec.reconcile(t.wms_stock, t.erp_stock))
