@@ -3,8 +3,8 @@
 Pivots divide the data vectors into cells. Each cell is summed up by its pivot c, its radius
 r and its size. For a query q no vector of the cell can score above q.c + |q| r, so once k
 scores are known from a small sample, cells that can't beat the k-th of them are left out.
-Queries are grouped by their own cell, and the data of a cell is copied only to the groups with
-a query that needs it.
+Queries are grouped by their own cell and its neighbours, and the data of a cell is copied only
+to the groups with a query that needs it.
 """
 
 from __future__ import annotations
@@ -98,10 +98,16 @@ def _search(points: DataFrame, k: int, pivots: int, sample: int) -> DataFrame:
     place = by_cell[F.col("cell")]
     data = placed.select("id", "v", (F.shiftright(place, 20) + F.pmod(
         F.xxhash64("id"), place.bitwiseAND((1 << 20) - 1))).cast("int").alias("block"))
-    # Queries of one cell need much the same blocks, so they are searched together.
-    asked_in = F.create_map(*[F.lit(int(x)) for c, n in zip(cells["cell"], cells["asks"])
-                              for x in (c, n // QUERY_BLOCK + 1)])
-    part = F.col("cell") + F.lit(len(centres)) * F.pmod(F.xxhash64("id"), asked_in[F.col("cell")])
+    # Queries of one cell need much the same blocks. Cells that lie near each other share a part
+    # until it is full, since each part gets its own copy of the data that it needs.
+    asks = cells["asks"].to_numpy()
+    order = np.argsort(((centre - centre[0]) ** 2).sum(axis=1), kind="stable")
+    begin = np.empty(len(asks), int)
+    begin[order] = (np.cumsum(asks[order]) - asks[order]) // QUERY_BLOCK
+    parts_of = F.create_map(*[F.lit(int(x)) for c, start, n in zip(cells["cell"], begin, asks)
+                              for x in (c, start * (1 << 20) + n // QUERY_BLOCK + 1)])
+    parts = parts_of[F.col("cell")]
+    part = F.shiftright(parts, 20) + F.pmod(F.xxhash64("id"), parts.bitwiseAND((1 << 20) - 1))
     queries = placed.where("asks").select("id", "v", part.alias("part"), F.explode(needed("id", "v")).alias("block"))
 
     def search(data: pa.Table, queries: pa.Table) -> pa.Table:

@@ -51,6 +51,7 @@ def test_cells_that_no_query_needs_are_left_out(spark, monkeypatch):
         return real(data, queries, *rest)
 
     monkeypatch.setattr(voronoi_search, "search_blocks", spy)
+    monkeypatch.setattr(voronoi_search, "QUERY_BLOCK", 30)
     near = np.random.default_rng(2).normal(size=(400, 8)) * 0.05 + 1
     near[200:] *= -1
     rows = [(i, v, "") for i, v in enumerate(near.astype(np.float32).tolist())]
