@@ -90,3 +90,32 @@ numbered AS (
         PARTITION BY article, site ORDER BY moved_at ROWS UNBOUNDED PRECEDING) AS session FROM marked)
 SELECT article, site, MIN(moved_at) AS started_at, MAX(moved_at) AS ended_at, COUNT(*) AS moves, SUM(qty) AS qty
 FROM numbered GROUP BY article, site, session"""
+
+RESTATED_HOURS_SQL = f"""
+WITH moves AS (
+    SELECT delivery, date_trunc('hour', moved_at) AS window_start, {_clean('GECQAL')} AS quality, {_qty('GEQGEI')} AS qty
+    FROM wms_moves),
+deliveries AS (
+    SELECT delivery, MAX(MAX(moved_at)) OVER (ORDER BY delivery) AS latest FROM wms_moves GROUP BY delivery),
+known AS (
+    SELECT d.delivery, window_start, quality, COUNT(*) AS units, SUM(qty) AS qty, bool_or(m.delivery = d.delivery) AS brought
+    FROM deliveries d JOIN moves m ON m.delivery <= d.delivery
+    WHERE window_start + INTERVAL 1 HOUR <= latest GROUP BY d.delivery, window_start, quality),
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY window_start, quality ORDER BY delivery) AS place FROM known)
+SELECT window_start, quality, row_number() OVER (PARTITION BY window_start, quality ORDER BY delivery) AS version,
+       delivery, units, qty
+FROM placed WHERE brought OR place = 1"""
+
+UNIT_MOVES_SQL = f"""
+WITH units AS (
+    SELECT DISTINCT unit_id, {_clean('GECART')} AS article, {_clean('GECDPO')} AS site, moved_at
+    FROM wms_units WHERE GECART IS NOT NULL AND GECDPO IS NOT NULL),
+moves AS (
+    SELECT move_id, {_clean('GECART')} AS article, {_clean('GECDPO')} AS site, moved_at
+    FROM wms_moves WHERE GECART IS NOT NULL AND GECDPO IS NOT NULL)
+SELECT unit_id, move_id, u.moved_at AS unit_moved_at, m.moved_at AS move_moved_at
+FROM units u JOIN moves m ON u.article = m.article AND u.site = m.site
+ AND m.moved_at BETWEEN u.moved_at - INTERVAL 1 HOUR AND u.moved_at + INTERVAL 1 HOUR
+QUALIFY row_number() OVER (
+    PARTITION BY unit_id ORDER BY abs(epoch_us(u.moved_at) - epoch_us(m.moved_at)), move_id) = 1"""

@@ -33,6 +33,7 @@ from stockrecon.plans import runs
 from stockrecon.plans.stock import StockTables
 from stockrecon.session import work_path
 from stockrecon.streaming import jobs as streams
+from stockrecon.streaming import moves as move_streams
 from stockrecon.sources.files import read_csv_as_text, write_csv
 from stockrecon.sources.stages import save_and_load, save_scratch, save_stage, scratch_table_path
 from stockrecon.sources.tables import read_source, table_path
@@ -486,6 +487,16 @@ def stream_residuals(spark: SparkSession, root: str) -> DataFrame:
     return streams.run_residuals_stream(spark, root, _stream_base(spark, "residuals", root))
 
 
+def stream_restated_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly movement totals, published once an hour is over and again when late rows change them."""
+    return move_streams.run_restated_hours(spark, root, _stream_base(spark, "restated_hours", root))
+
+
+def stream_unit_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Each handling unit's last move with the movement message that reported it."""
+    return move_streams.run_unit_moves(spark, root, _stream_base(spark, "unit_moves", root))
+
+
 # Intermediate withdrawal tables, for inspection before update lines are sent.
 
 def withdrawal_demands(spark: SparkSession, root: str) -> DataFrame:

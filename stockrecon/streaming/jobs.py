@@ -57,7 +57,7 @@ def read_stream(spark: SparkSession, root: str, name: str,
     return reader.option("pathGlobFilter", file_name).parquet(folder)
 
 
-def _run(query_builder, checkpoint: str, available_now: bool = True):
+def run_available(query_builder, checkpoint: str, available_now: bool = True):
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
@@ -75,7 +75,7 @@ def dedup_units(units: DataFrame, out: str, checkpoint: str) -> None:
     state lives in the checkpoint, so a restart writes no unit twice.
     """
     deduped = units.dropDuplicates(["unit_id"])
-    _run(deduped.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
+    run_available(deduped.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
 
 
 def _move_counts(units: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def hourly_moves(units: DataFrame, out: str, checkpoint: str) -> None:
     time span, not by the number of units); each micro-batch rewrites the whole result.
     """
     counts = _hourly(_move_counts(units))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out)),
+    run_available(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out)),
          checkpoint)
 
 
@@ -113,7 +113,7 @@ def watermarked_moves(units: DataFrame, out: str, checkpoint: str,
     """Hourly moves with a watermark of ``delay``: an hour is written once the watermark
     passes its end, its state is then dropped, and rows arriving after that are ignored."""
     counts = _hourly(_move_counts(units.withWatermark("moved_at", delay)))
-    _run(counts.writeStream.format("parquet").outputMode("append").option("path", out),
+    run_available(counts.writeStream.format("parquet").outputMode("append").option("path", out),
          checkpoint)
 
 
@@ -151,7 +151,7 @@ def _streamed_sums(sums: DataFrame, base: str) -> DataFrame:
         if len(written) > 1:
             remove_own_folder(spark, written.pop(0))
 
-    _run(sums.writeStream.outputMode("complete").foreachBatch(save), posixpath.join(base, "checkpoint"))
+    run_available(sums.writeStream.outputMode("complete").foreachBatch(save), posixpath.join(base, "checkpoint"))
     for name in sorted(child_names(spark, folder), reverse=True):
         if is_complete(spark, posixpath.join(folder, name)):
             return load_stage(spark, posixpath.join(folder, name))
