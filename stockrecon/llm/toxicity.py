@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockrecon.llm.arrow_text import LETTERS, SPACE, blocks, text_bytes
+from stockrecon.sources.stages import save_scratch
 
 SLOT_BITS = 22
 STEMS = (4, 5, 6, 7)
@@ -115,40 +116,38 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train_machine(texts: list[np.ndarray], labels: np.ndarray, features: int = 4096,
-                  rank: int = 8, steps: int = 300, penalty: float = 2e-3,
-                  seed: int = 7) -> ToxicityModel:
-    """Fits a model to texts given as arrays of their distinct slots, by full-batch Adam.
+def telling_slots(texts: DataFrame, share: float, most: int = 4096) -> np.ndarray:
+    """Up to ``most`` slots of ``texts`` (columns ``toxic``, ``slots``): those in at least three
+    texts whose share of toxic texts departs most from the average ``share``, in standard errors."""
+    expected = F.col("seen") * share
+    spread = F.sqrt(F.greatest(expected * (1 - share), F.lit(1e-9)))
+    kept = (texts.select("toxic", F.explode("slots").alias("slot"))  # slots are distinct within a text
+            .groupBy("slot").agg(F.count("*").alias("seen"), F.sum("toxic").alias("toxic"))
+            .where("seen >= 3").select("slot", (F.abs(F.col("toxic") - expected) / spread).alias("score"))
+            .where("score > 0").orderBy(F.desc("score"), "slot").limit(most))
+    return kept.select("slot").toArrow().column("slot").to_numpy()
 
-    ``features`` slots are kept: those in at least three texts whose share of toxic texts
-    departs most from the average, in standard errors. One class alone, or no text,
-    gives a model without features that answers the class's share (no text: 0).
+
+def train_machine(known: np.ndarray, counts: np.ndarray, labels: np.ndarray, kept: np.ndarray,
+                  rank: int = 8, steps: int = 300, penalty: float = 2e-3, seed: int = 7) -> ToxicityModel:
+    """Fits a model over the slots ``kept`` by full-batch Adam.
+
+    ``known`` holds the features (places in ``kept``) of one text after the other, ``counts`` how
+    many each text has. Without slots the model answers the share of toxic texts (no text: 0).
     """
     labels = np.asarray(labels, float)
     share = labels.mean() if len(labels) else 0.0
-    seen, toxic = np.zeros(1 << SLOT_BITS, np.int32), np.zeros(1 << SLOT_BITS, np.int32)
-    for text, label in zip(texts, labels, strict=True):  # slots are distinct within a text
-        seen[text] += 1
-        if label:
-            toxic[text] += 1
-    score = np.abs(toxic - seen * share) / np.sqrt(np.maximum(seen * share * (1 - share), 1e-9))
-    score[seen < 3] = 0
-    kept = np.argsort(-score, kind="stable")[:features]
-    kept = kept[score[kept] > 0] if 0 < share < 1 else kept[:0]
     feature = np.full(1 << SLOT_BITS, -1, np.int32)
     feature[kept] = np.arange(len(kept))
-
-    found = [f[f >= 0] for f in (feature[text] for text in texts)]
-    known = np.concatenate(found) if found else np.zeros(0, np.int32)
-    rows = np.repeat(np.arange(len(texts)), [len(f) for f in found])
+    rows = np.repeat(np.arange(len(labels)), counts)
     random = np.random.default_rng(seed)
     bias = float(np.log((share + 1e-4) / (1 - share + 1e-4)))
     params = [np.array([bias]), np.zeros(len(kept)), random.normal(0, 0.05, (len(kept), rank))]
     means, powers = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
     for step in range(1, steps + 1 if len(kept) else 1):
         bias, weights, factors = params
-        margin, sums = _margins(rows, known, len(texts), bias[0], weights, factors)
-        error = (_sigmoid(margin) - labels) / len(texts)
+        margin, sums = _margins(rows, known, len(labels), bias[0], weights, factors)
+        error = (_sigmoid(margin) - labels) / len(labels)
         pulled = error[rows]
         by_feature = np.bincount(known, pulled, len(kept))
         pairs = np.stack([np.bincount(known, pulled * s[rows], len(kept)) for s in sums.T], axis=1)
@@ -181,10 +180,11 @@ def score_toxicity(text: Column, model: ToxicityModel) -> Column:
     return score(text)
 
 
-def fit_toxicity(labelled: DataFrame, most_texts: int = 20000) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, most_texts: int = 20000, features: int = 4096) -> ToxicityModel:
     """Trains on ``labelled`` (columns ``doc_id``, ``text``, ``toxic`` 0 or 1), on a sample
     of about ``most_texts`` rows chosen by a hash of their id. Rows without label are left
-    out; equal texts count once."""
+    out; equal texts count once. Spark counts the terms; the driver gets the ``features`` most
+    telling ones, and for each text which of them it has."""
     usable = labelled.where(F.col("toxic").isin(0, 1))
     total = usable.count()
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
@@ -203,9 +203,21 @@ def fit_toxicity(labelled: DataFrame, most_texts: int = 20000) -> ToxicityModel:
             out.append(np.unique(np.concatenate(found)) if found else np.zeros(0, np.int32))
         return pa.array(out, pa.list_(pa.int32()))
 
-    table = sample.select("same", "toxic", slots("text").alias("slots")).toArrow().sort_by("same")
-    flat = table.column("slots").combine_chunks()
-    ends = np.cumsum([0, *flat.value_lengths().to_pylist()])
-    values = flat.flatten().to_numpy(zero_copy_only=False)
-    return train_machine([values[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)],
-                         table.column("toxic").to_numpy())
+    texts = save_scratch(sample.select("same", "toxic", slots("text").alias("slots")), "toxicity_terms")
+    share = texts.agg(F.avg("toxic")).first()[0] or 0.0
+    kept = telling_slots(texts, share, features) if 0 < share < 1 else np.zeros(0, np.int32)
+    order = np.argsort(kept)
+
+    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    def features_of(slots: pa.Array) -> pa.Array:
+        flat = slots.flatten().to_numpy(zero_copy_only=False)
+        places = np.minimum(np.searchsorted(kept, flat, sorter=order), len(kept) - 1)
+        known = kept[order[places]] == flat
+        ends = np.concatenate(([0], np.cumsum(known)))[np.cumsum([0, *slots.value_lengths().to_pylist()])]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(order[places][known], pa.int32()))
+
+    found = features_of("slots") if len(kept) else F.array().cast("array<int>")
+    table = texts.select("same", "toxic", found.alias("known")).toArrow().sort_by("same")
+    known = table.column("known").combine_chunks()
+    return train_machine(known.flatten().to_numpy(zero_copy_only=False), known.value_lengths().to_numpy(),
+                         table.column("toxic").to_numpy(), kept)
