@@ -447,7 +447,7 @@ def correction_run(spark: SparkSession, root: str) -> DataFrame:
 # source folder, so a rerun over the same sources resumes instead of counting again. A
 # checkpoint only fits the query plan that wrote it: STREAM_LAYOUT names the current
 # plans and changes whenever one of them does, so a changed job starts afresh.
-STREAM_LAYOUT = "sums-1"
+STREAM_LAYOUT = "sums-2"
 
 
 def _stream_base(spark: SparkSession, name: str, root: str) -> str:

@@ -4,8 +4,8 @@
   late movements change them.
 * :func:`run_unit_moves` traces each handling unit's last move to the message that reported it.
 
-Both resume from their checkpoints: a micro-batch that is run again after a stop finds the same
-state and replaces what it wrote.
+Both resume from their checkpoints: a micro-batch that is run again after a stop reads the same
+rows and replaces what it wrote.
 """
 
 from __future__ import annotations
@@ -20,8 +20,6 @@ from stockrecon.sources.stages import child_names, is_complete, save_scratch, sa
 from stockrecon.sources.tables import SCHEMAS, read_source
 from stockrecon.streaming.jobs import read_stream, run_available
 
-PUBLICATION = "window_start timestamp, quality string, version int, delivery int, units bigint, qty double"
-
 
 def land_deliveries(moves: DataFrame, folder: str) -> list[int]:
     """Lays each delivery of ``moves`` into a folder ``part=<delivery>`` of its own, below
@@ -50,31 +48,28 @@ def land_deliveries(moves: DataFrame, folder: str) -> list[int]:
 def run_restated_hours(spark: SparkSession, root: str, base: str) -> DataFrame:
     """All publications of hourly totals after the deliveries that have arrived in ``root``.
 
-    The state holds what each delivery added to each hour and quality, so it grows with the time
-    span and not with the number of movements.
+    Each micro-batch is one delivery, and saves what it adds to each hour and quality. These sums
+    grow with the time span, not with the number of movements. A later delivery only adds
+    publications, so those of earlier runs stay as they were.
     """
-    published = posixpath.join(base, "published")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.persist()
-        delivery = changes.agg(F.max("delivery")).first()[0]
-        save_stage(restated_hours(changes).where(F.col("delivery") == delivery), posixpath.join(published, str(delivery)))
-        changes.unpersist()
-
-    landing = posixpath.join(base, "deliveries")
-    deliveries = land_deliveries(read_source(spark, root, "wms_moves"), landing)
-    done = [int(name) for name in child_names(spark, published) if is_complete(spark, posixpath.join(published, name))]
-    for delivery in deliveries:
-        # The last publication may have been written without the stream noting it.
-        if delivery >= max(done, default=delivery):
-            # With a pattern as path, the stream can take up files of an earlier delivery again.
-            arrived = spark.readStream.schema(SCHEMAS["wms_moves"]).parquet(
-                posixpath.join(landing, "*", f"part={delivery}"))
-            run_available(hourly_changes(arrived).writeStream.outputMode("complete").foreachBatch(publish),
-                          posixpath.join(base, "checkpoint"))
-    if not deliveries:
-        return spark.createDataFrame([], PUBLICATION)
-    return spark.read.schema(PUBLICATION).parquet(*(posixpath.join(published, str(d)) for d in deliveries))
+    moves = read_source(spark, root, "wms_moves")
+    landing, sums = posixpath.join(base, "deliveries"), posixpath.join(base, "sums")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        save_stage(hourly_changes(batch), posixpath.join(sums, f"{batch_id:06d}"))
+
+    deliveries = land_deliveries(moves, landing)
+    done = sum(is_complete(spark, posixpath.join(sums, name)) for name in child_names(spark, sums))
+    # The last sums may have been saved without the stream noting it, so it looks at them again.
+    for delivery in deliveries[max(done - 1, 0):]:
+        # With a pattern as path, the stream can take up files of an earlier delivery again.
+        arrived = spark.readStream.schema(SCHEMAS["wms_moves"]).parquet(
+            posixpath.join(landing, "*", f"part={delivery}"))
+        run_available(arrived.writeStream.foreachBatch(add), posixpath.join(base, "checkpoint"))
+    changes = hourly_changes(moves.limit(0))
+    if deliveries:
+        changes = spark.read.schema(changes.schema).parquet(posixpath.join(sums, "*"))
+    return save_scratch(restated_hours(changes), "restated_hours")
 
 
 def run_unit_moves(spark: SparkSession, root: str, base: str) -> DataFrame:

@@ -34,7 +34,7 @@ def test_unit_moves_match_reference_sql(spark, request, snapshot):
 
 
 def test_restated_hours_resume(spark, small_root, monkeypatch):
-    """Three deliveries, then a stop after the fourth is published but not noted, then the rest."""
+    """Three deliveries, then a stop after the sums of the fourth are saved but not noted, then the rest."""
     table = pq.read_table(os.path.join(small_root, "wms_moves.parquet"))
     root, base = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
 
