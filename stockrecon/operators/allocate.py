@@ -9,24 +9,19 @@
 3. :func:`update_lines` formats each taking row as an ERP stock update line.
 
 The running sum ``ahead`` belongs to the stock rows alone, so it is computed once per key,
-however many demands the key has, and without ever gathering one key in one task:
-
-* the stock rows of the demanded keys are range-partitioned on (key, quantity descending,
-  item, row hash), which cuts a busy key into consecutive slices of bounded size, and saved
-  with their slice number as a table in the shared folder, so the slice of every row stays
-  fixed even if a later stage is recomputed;
-* the running sum is taken per (slice, key), and each slice adds the stock of the same
-  key in the slices before it, from a small table of per-slice totals.
+however many demands the key has, and without ever gathering one key in one task (see
+:func:`stockrecon.operators.running.totals_before`). Only rows that the key's largest demand
+reaches go on to meet the demands.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockrecon.config import DEFAULT_EXPORT, ExportFormat
 from stockrecon.operators.reconcile import key_equals
-from stockrecon.operators.skew import skew_safe_join
+from stockrecon.operators.running import totals_before
 from stockrecon.operators.withdraw import WITHDRAW_PREFIX
 from stockrecon.sources.stages import save_scratch
 
@@ -46,7 +41,7 @@ def withdrawal_demands(withdrawals: DataFrame, summed: bool = True) -> DataFrame
     missing = [k for k in ("sku", "lot", "category") if k not in withdrawals.columns]
     if missing or not depot_cols:
         raise ValueError(f"withdrawals lack columns: {missing or 'withdraw_<depot>'}")
-    long = (withdrawals
+    long = (withdrawals.where(F.greatest(*depot_cols, F.lit(0.0)) > 0)  # most rows withdraw nothing
             .unpivot(["sku", "lot", "category"], depot_cols, "depot", "demand")
             .where(F.col("demand") > 0)
             .withColumn("depot", F.substr(F.col("depot"), F.lit(len(WITHDRAW_PREFIX) + 1))))
@@ -56,39 +51,28 @@ def withdrawal_demands(withdrawals: DataFrame, summed: bool = True) -> DataFrame
     return long.groupBy(*DEMAND_KEYS, "demand").agg(F.count(F.lit(1)).alias("copies"))
 
 
-def _stock_in_order(keys: DataFrame, erp_stock: DataFrame) -> DataFrame:
-    """Rows holding stock of the given keys, each with the stock ``ahead`` of it in its key."""
+def _stock_within_reach(demands: DataFrame, erp_stock: DataFrame) -> DataFrame:
+    """Stock rows that the largest demand of their key reaches, each with the stock ``ahead`` of
+    it in its key."""
     stock = erp_stock.where(F.col("erp_qty") > 0).select(*DEMAND_KEYS, "erp_sku", "erp_qty")
-    sliced = (skew_safe_join(stock, keys, DEMAND_KEYS, "left_semi", null_safe=("lot",))
-              .withColumn("_tie", F.xxhash64(*stock.columns))
-              .repartitionByRange(*DEMAND_KEYS, F.col("erp_qty").desc(), "erp_sku", "_tie")
-              .withColumn("_slice", F.spark_partition_id()))
-    ordered = save_scratch(sliced, "allocation_slices")
-
-    slice_key = ["_slice", *DEMAND_KEYS]
-    in_slice = (Window.partitionBy(*slice_key).orderBy(F.col("erp_qty").desc(), "erp_sku", "_tie")
-                .rowsBetween(Window.unboundedPreceding, -1))
-    local = ordered.withColumn("_local_ahead", F.coalesce(F.sum("erp_qty").over(in_slice), F.lit(0.0)))
-
-    before = (Window.partitionBy(*DEMAND_KEYS).orderBy("_slice")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = (ordered.groupBy(*slice_key).agg(F.sum("erp_qty").alias("_slice_total"))
-               .withColumn("_offset", F.coalesce(F.sum("_slice_total").over(before), F.lit(0.0)))
-               .select(*[F.col(c).alias(f"_o{c}") for c in slice_key], "_offset"))
-    on = [local[c].eqNullSafe(offsets[f"_o{c}"]) for c in slice_key]
-    return local.join(offsets, on).select(
-        *stock.columns, (F.col("_local_ahead") + F.col("_offset")).alias("ahead"))
+    largest = demands.groupBy(*DEMAND_KEYS).agg(F.max("demand").alias("_largest"))
+    wanted = stock.join(largest, key_equals(stock, largest, DEMAND_KEYS)).select(
+        *[stock[c] for c in stock.columns], "_largest", F.xxhash64(*[stock[c] for c in stock.columns]).alias("_tie"))
+    # Saved, since sorting reads it twice: to find the slices, and to fill them.
+    ordered = totals_before(save_scratch(wanted, "wanted_stock"), DEMAND_KEYS,
+                            (F.col("erp_qty").desc(), "erp_sku", "_tie"), ahead="erp_qty")
+    return ordered.where(F.col("ahead") < F.col("_largest")).select(*stock.columns, "ahead")
 
 
 def allocate(demands: DataFrame, erp_stock: DataFrame) -> DataFrame:
     """Rows that take stock, with ``take``: one row per taking ERP row and distinct demand,
     whose ``copies`` say how often it is made."""
     demands = save_scratch(demands.select(*DEMAND_KEYS, "demand", "copies"), "demands")
-    stock = _stock_in_order(demands.select(*DEMAND_KEYS).distinct(), erp_stock)
-    return (skew_safe_join(stock, demands, DEMAND_KEYS, "inner", null_safe=("lot",))
+    stock = _stock_within_reach(demands, erp_stock)
+    return (stock.join(demands, key_equals(stock, demands, DEMAND_KEYS))
             .where(F.col("demand") > F.col("ahead"))
-            .withColumn("take", F.least(F.col("erp_qty"), F.col("demand") - F.col("ahead")))
-            .drop("ahead"))
+            .select(*[stock[c] for c in stock.columns if c != "ahead"], "demand", "copies",
+                    F.least(F.col("erp_qty"), F.col("demand") - F.col("ahead")).alias("take")))
 
 
 def update_lines(allocations: DataFrame, export: ExportFormat = DEFAULT_EXPORT) -> DataFrame:

@@ -68,3 +68,9 @@ def test_erp_extract_reads_only_needed_columns(spark, small_root, capsys):
     assert "ReadSchema: struct<ITNO:string,WHLO:string,WHSL:string,BANO:string,STQT:double>" in text
     assert "changed_at" not in text
     assert "ITDS" not in text
+
+
+def test_positions_are_not_grouped_again_after_meeting_their_aliases(spark, small_root):
+    """A grouping there would shuffle the whole stock once more, and keep a busy item in one task."""
+    text = plan_text(StockTables(spark, small_root, materialize=False).erp_extract)
+    assert "Join" in text and "Aggregate" not in text[:text.index("Join")]
