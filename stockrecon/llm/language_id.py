@@ -160,58 +160,60 @@ def in_known_language(text: Column, filters: LanguageFilters, least: dict[str, f
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), known(text)).otherwise(False)
 
 
-def _training_sample(texts: DataFrame, per_language: int) -> tuple[dict[str, int], DataFrame]:
-    """Number of usable texts per language, and ``lang`` and ``text`` of about ``per_language``
-    of each, chosen by a hash of their id."""
-    usable = texts.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
-    if not sizes:
-        return sizes, usable.select("lang", "text")
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    rate = F.create_map(*[F.lit(x) for lang, n in sizes.items()
-                          for x in (lang, per_language / n)])
-    return sizes, usable.where(draw < rate[F.col("lang")]).select("lang", "text")
+def _usable(texts: DataFrame) -> DataFrame:
+    """``lang`` and ``text`` of the rows that have both."""
+    return texts.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("lang", "text")
 
 
-def least_scores(texts: DataFrame, filters: LanguageFilters, per_language: int = 2000) -> dict[str, float]:
+def least_scores(texts: DataFrame, filters: LanguageFilters) -> dict[str, float]:
     """The score from which a text counts as being in a language, for each language in
-    ``texts``: :data:`FAMILIAR` times the median score of a sample of its texts."""
-    _, sample = _training_sample(texts, per_language)
-    scores = sample.select("lang", predict_language(F.col("text"), filters)["score"].alias("score"))
+    ``texts``: :data:`FAMILIAR` times the median score of all its texts."""
+    scores = _usable(texts).select("lang", predict_language(F.col("text"), filters)["score"].alias("score"))
     typical = scores.groupBy("lang").agg(F.percentile_approx("score", 0.5).alias("score"))
     return {r["lang"]: FAMILIAR * r["score"] for r in typical.collect()}
 
 
-def fit_language_filters(texts: DataFrame, per_language: int = 2000,
-                         grams_per_language: int = 5000) -> LanguageFilters:
-    """Filters of the languages in ``texts`` (columns ``doc_id``, ``text``, ``lang``).
+def _gram_counts(names: pa.Array, rows: list[np.ndarray], grams: list[np.ndarray]) -> pa.RecordBatch:
+    """How many texts of each language hold each sequence; ``rows`` are places in ``names``."""
+    keys, counts = np.unique(np.concatenate(rows) << 32 | np.concatenate(grams), return_counts=True)
+    return pa.RecordBatch.from_arrays(
+        [names.take(pa.array(keys >> 32)), pa.array(keys & 0xFFFFFFFF), pa.array(counts)], ["lang", "gram", "texts"])
+
 
-    Each language's most widespread sequences are kept, counted by the texts that hold
-    them, over a sample of about ``per_language`` texts chosen by a hash of their id. Rows
-    without text or language teach nothing. No usable row gives filters without languages.
+def fit_language_filters(texts: DataFrame, grams_per_language: int = 5000) -> LanguageFilters:
+    """Filters of the languages in ``texts`` (columns ``text``, ``lang``).
+
+    Each language's most widespread sequences are kept, counted by the texts that hold them,
+    over all texts. Rows without text or language teach nothing. No usable row gives filters
+    without languages.
     """
-    sizes, sample = _training_sample(texts, per_language)
+    usable = _usable(texts)
+    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not sizes:
         return build_filters({})
 
     def text_grams(batches):
         for batch in batches:
-            names = batch.column("lang")
+            coded = batch.column("lang").dictionary_encode()
+            places = coded.indices.to_numpy()
             flat, offsets = text_bytes(batch.column("text"))
-            langs, grams = [], []
-            for row in range(len(names)):
+            langs, grams, held = [], [], 0
+            for row in range(len(places)):
                 text = flat[offsets[row]:offsets[row + 1]]
                 found = _grams(text, np.array([len(text)]), 0, len(text))
                 if found is not None:
                     own = np.unique(found[0][found[1]])
                     grams.append(own.astype(np.int64))
-                    langs.append(np.full(len(own), row))
+                    langs.append(np.full(len(own), places[row], np.int64))
+                    held += len(own)
+                if held > BLOCK:
+                    yield _gram_counts(coded.dictionary, langs, grams)
+                    langs, grams, held = [], [], 0
             if grams:
-                yield pa.RecordBatch.from_arrays(
-                    [names.take(pa.array(np.concatenate(langs))), pa.array(np.concatenate(grams))],
-                    ["lang", "gram"])
+                yield _gram_counts(coded.dictionary, langs, grams)
 
-    counted = sample.mapInArrow(text_grams, "lang string, gram long").groupBy("lang", "gram").count()
+    counted = (usable.mapInArrow(text_grams, "lang string, gram long, texts long")
+               .groupBy("lang", "gram").agg(F.sum("texts").alias("count")))
     order = Window.partitionBy("lang").orderBy(F.desc("count"), "gram")
     top = (counted.withColumn("place", F.row_number().over(order))
            .where(F.col("place") <= grams_per_language).select("lang", "gram").toPandas())

@@ -5,8 +5,10 @@ group from the same words apart. A factorisation machine gives each term a short
 well, and the inner products of the vectors weigh every pair of terms in a text.
 
 Terms are the text's words and their first 4, 5, 6 and 7 bytes (stems), hashed to 2^22
-slots. Scripts that write no spaces, such as Chinese or Thai, give every two characters instead. Training keeps the slots whose presence goes with the label, over a bounded sample
-of labelled texts. Scoring reads whole texts; how often a term occurs does not matter.
+slots. Scripts that write no spaces, such as Chinese or Thai, give every two characters instead.
+Training keeps the slots whose presence goes with the label over all labelled texts. It deals the
+texts into random blocks, trains a machine on each from the same start and takes the mean of their
+parameters. Scoring reads whole texts; how often a term occurs does not matter.
 """
 
 from __future__ import annotations
@@ -108,7 +110,7 @@ def _margins(rows, features, n_rows, bias, weights, factors):
     """The machine's output per row, and the sum of factor vectors it needs for gradients."""
     linear = np.bincount(rows, weights[features], n_rows)
     sums = np.stack([np.bincount(rows, f[features], n_rows) for f in factors.T], axis=1)
-    squares = np.bincount(rows, (factors[features] ** 2).sum(axis=1), n_rows)
+    squares = np.bincount(rows, (factors ** 2).sum(axis=1)[features], n_rows)
     return bias + linear + 0.5 * ((sums ** 2).sum(axis=1) - squares), sums
 
 
@@ -180,18 +182,14 @@ def score_toxicity(text: Column, model: ToxicityModel) -> Column:
     return score(text)
 
 
-def fit_toxicity(labelled: DataFrame, most_texts: int = 20000, features: int = 4096) -> ToxicityModel:
-    """Trains on ``labelled`` (columns ``doc_id``, ``text``, ``toxic`` 0 or 1), on a sample
-    of about ``most_texts`` rows chosen by a hash of their id. Rows without label are left
-    out; equal texts count once. Spark counts the terms; the driver gets the ``features`` most
-    telling ones, and for each text which of them it has."""
-    usable = labelled.where(F.col("toxic").isin(0, 1))
-    total = usable.count()
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = (usable.where(draw < F.lit(most_texts / max(total, 1)))
-              .select(F.col("toxic").cast("int").alias("toxic"), F.coalesce("text", F.lit("")).alias("text"))
-              .groupBy(F.xxhash64("text").alias("same")).agg(F.max("toxic").alias("toxic"),
-                                                             F.first("text").alias("text")))
+def fit_toxicity(labelled: DataFrame, block_texts: int = 20000, features: int = 4096) -> ToxicityModel:
+    """Trains on all of ``labelled`` (columns ``text``, ``toxic`` 0 or 1), in blocks of about
+    ``block_texts`` texts. Rows without label are left out; equal texts count once. The driver
+    gets the ``features`` most telling terms and the mean of the blocks' parameters."""
+    distinct = (labelled.where(F.col("toxic").isin(0, 1))
+                .select(F.col("toxic").cast("int").alias("toxic"), F.coalesce("text", F.lit("")).alias("text"))
+                .groupBy(F.xxhash64("text").alias("same")).agg(F.max("toxic").alias("toxic"),
+                                                               F.first("text").alias("text")))
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def slots(texts: pa.Array) -> pa.Array:
@@ -203,9 +201,11 @@ def fit_toxicity(labelled: DataFrame, most_texts: int = 20000, features: int = 4
             out.append(np.unique(np.concatenate(found)) if found else np.zeros(0, np.int32))
         return pa.array(out, pa.list_(pa.int32()))
 
-    texts = save_scratch(sample.select("same", "toxic", slots("text").alias("slots")), "toxicity_terms")
-    share = texts.agg(F.avg("toxic")).first()[0] or 0.0
+    texts = save_scratch(distinct.select("same", "toxic", slots("text").alias("slots")), "toxicity_terms")
+    total, share = texts.agg(F.count("*"), F.coalesce(F.avg("toxic"), F.lit(0.0))).first()
     kept = telling_slots(texts, share, features) if 0 < share < 1 else np.zeros(0, np.int32)
+    if not len(kept):
+        return train_machine(kept, np.zeros(1, int), np.array([share]), kept)
     order = np.argsort(kept)
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
@@ -216,8 +216,20 @@ def fit_toxicity(labelled: DataFrame, most_texts: int = 20000, features: int = 4
         ends = np.concatenate(([0], np.cumsum(known)))[np.cumsum([0, *slots.value_lengths().to_pylist()])]
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(order[places][known], pa.int32()))
 
-    found = features_of("slots") if len(kept) else F.array().cast("array<int>")
-    table = texts.select("same", "toxic", found.alias("known")).toArrow().sort_by("same")
-    known = table.column("known").combine_chunks()
-    return train_machine(known.flatten().to_numpy(zero_copy_only=False), known.value_lengths().to_numpy(),
-                         table.column("toxic").to_numpy(), kept)
+    def train_block(block: pa.Table) -> pa.Table:
+        block = block.sort_by("same")
+        known = block.column("known").combine_chunks()
+        model = train_machine(known.flatten().to_numpy(zero_copy_only=False), known.value_lengths().to_numpy(),
+                              block.column("toxic").to_numpy(), kept)
+        values = np.concatenate(([model.bias], model.weights, model.factors.ravel()))
+        return pa.table({"place": pa.array(np.arange(len(values))), "value": pa.array(values)})
+
+    blocks = -(-total // block_texts)
+    trained = (texts.select("same", "toxic", features_of("slots").alias("known"))
+               .groupBy(F.pmod("same", F.lit(blocks))).applyInArrow(train_block, "place long, value double")
+               .groupBy("place").agg(F.avg("value").alias("value")))
+    values = trained.toArrow().sort_by("place").column("value").to_numpy()
+    feature = np.full(1 << SLOT_BITS, -1, np.int32)
+    feature[kept] = np.arange(len(kept))
+    weights, factors = np.split(values[1:], [len(kept)])
+    return ToxicityModel(feature, float(values[0]), weights, factors.reshape(len(kept), -1))

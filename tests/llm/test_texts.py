@@ -137,6 +137,22 @@ def test_language_of_whole_texts(spark):
     assert all(0 <= r.l.score <= 1 for r in found)
 
 
+def test_every_text_of_a_language_counts(spark):
+    """Made up: each of 1,000 rare words is in three texts, and the median hangs on two texts."""
+    rare = ["".join(chr(97 + i // 26 ** k % 26) for k in range(3)) + "q" for i in range(1000)]
+    rows = [(i, f"bado {rare[i % 1000]}", "xa", None, None) for i in range(3000)]
+    texts = spark.createDataFrame(rows, DOCS)
+    filters = language_id.fit_language_filters(texts)
+    found, total = language_id.language_counts(pa.array(rare), filters)
+    assert (found[0] > 0.9 * total).all()
+    # One text more or less than half decides the median.
+    scored = texts.select("doc_id", F.when(F.col("doc_id") < 1501, "bado").otherwise("zzzz").alias("text"), "lang")
+    least = language_id.least_scores(scored, filters)
+    assert least["xa"] == pytest.approx(language_id.FAMILIAR, abs=0.01)
+    other = scored.withColumn("text", F.when(F.col("doc_id") < 1499, "bado").otherwise("zzzz"))
+    assert language_id.least_scores(other, filters)["xa"] == 0
+
+
 def test_language_without_training_rows_is_undetermined(spark):
     filters = language_id.fit_language_filters(spark.createDataFrame([], DOCS))
     row = spark.createDataFrame([("text",)], "text string").select(
@@ -161,6 +177,18 @@ def test_factorisation_machine_learns_pairs_of_terms(spark):
     assert abs(odd[2] - toxicity.toxicity_scores(pa.array([rows[0][1]]), model)[0]) < 1e-9
 
 
+def test_all_labelled_texts_train_the_blocks(spark):
+    # Made up: the insult stands in three of the 900 texts.
+    rows = [(i, f"plain{i % 50} words{i % 7} number{i} " + "vermin" * (i % 300 == 0), int(i % 300 == 0 or i % 9 == 0))
+            for i in range(900)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(texts, block_texts=300)
+    insult = [slot for _, slots in toxicity._terms(*text_bytes(pa.array(["vermin"]))) for slot in slots]
+    assert (model.feature[insult] >= 0).all()
+    harmless, insulting = toxicity.toxicity_scores(pa.array(["plain1 words1", "plain1 words1 vermin"]), model)
+    assert insulting > harmless
+
+
 def found_terms(texts: list[str], row: int) -> set[int]:
     flat, offsets = text_bytes(pa.array(texts))
     return {slot for rows, slots in toxicity._terms(flat, offsets) for slot in slots[rows == row].tolist()}
