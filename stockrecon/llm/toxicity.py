@@ -107,11 +107,11 @@ def _present(flat: np.ndarray, offsets: np.ndarray, feature: np.ndarray, n: int)
 
 
 def _margins(rows, features, n_rows, bias, weights, factors):
-    """The machine's output per row."""
+    """The machine's output per row, and the sum of factor vectors it needs for gradients."""
     linear = np.bincount(rows, weights[features], n_rows)
     sums = np.stack([np.bincount(rows, f[features], n_rows) for f in factors.T], axis=1)
     squares = np.bincount(rows, (factors ** 2).sum(axis=1)[features], n_rows)
-    return bias + linear + 0.5 * ((sums ** 2).sum(axis=1) - squares)
+    return bias + linear + 0.5 * ((sums ** 2).sum(axis=1) - squares), sums
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -130,14 +130,6 @@ def telling_slots(texts: DataFrame, share: float, most: int = 4096) -> np.ndarra
     return kept.select("slot").toArrow().column("slot").to_numpy()
 
 
-def _run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Sums of consecutive runs of ``values``; an empty run gives 0."""
-    sums, filled = np.zeros(len(lengths)), lengths > 0
-    if filled.any():
-        sums[filled] = np.add.reduceat(values, (np.cumsum(lengths) - lengths)[filled])
-    return sums
-
-
 def train_machine(known: np.ndarray, counts: np.ndarray, labels: np.ndarray, kept: np.ndarray,
                   rank: int = 8, steps: int = 300, penalty: float = 2e-3, seed: int = 7) -> ToxicityModel:
     """Fits a model over the slots ``kept`` by full-batch Adam.
@@ -149,21 +141,19 @@ def train_machine(known: np.ndarray, counts: np.ndarray, labels: np.ndarray, kep
     share = labels.mean() if len(labels) else 0.0
     feature = np.full(1 << SLOT_BITS, -1, np.int32)
     feature[kept] = np.arange(len(kept))
-    # Features in order of texts, and texts in order of features: sums over runs are fast.
-    known = np.asarray(known, np.intp)
-    rows = np.repeat(np.arange(len(labels)), counts)[np.argsort(known, kind="stable")]
-    holders = np.bincount(known, minlength=len(kept))
+    rows = np.repeat(np.arange(len(labels)), counts)
+    known = np.asarray(known, np.intp)  # else each step converts it many times
     random = np.random.default_rng(seed)
     bias = float(np.log((share + 1e-4) / (1 - share + 1e-4)))
     params = [np.array([bias]), np.zeros(len(kept)), random.normal(0, 0.05, (len(kept), rank))]
     means, powers = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
     for step in range(1, steps + 1 if len(kept) else 1):
         bias, weights, factors = params
-        sums = np.stack([_run_sums(f.take(known), counts) for f in factors.T.copy()], axis=1)
-        single = _run_sums((weights - 0.5 * (factors ** 2).sum(axis=1)).take(known), counts)
-        error = (_sigmoid(bias[0] + single + 0.5 * (sums ** 2).sum(axis=1)) - labels) / len(labels)
-        by_feature = _run_sums(error.take(rows), holders)
-        pairs = np.stack([_run_sums((error * s).take(rows), holders) for s in sums.T], axis=1)
+        margin, sums = _margins(rows, known, len(labels), bias[0], weights, factors)
+        error = (_sigmoid(margin) - labels) / len(labels)
+        pulled = error[rows]
+        by_feature = np.bincount(known, pulled, len(kept))
+        pairs = np.stack([np.bincount(known, pulled * s[rows], len(kept)) for s in sums.T], axis=1)
         slopes = [np.array([error.sum()]), by_feature + penalty * weights / len(kept),
                   pairs - factors * by_feature[:, None] + penalty * factors / len(kept)]
         for p, slope, mean, power in zip(params, slopes, means, powers, strict=True):
@@ -179,7 +169,8 @@ def toxicity_scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     if not len(model.weights):
         return np.full(len(texts), _sigmoid(np.array(model.bias)))
     rows, features = _present(flat, offsets, model.feature, len(model.weights))
-    return _sigmoid(_margins(rows, features, len(texts), model.bias, model.weights, model.factors))
+    margin, _ = _margins(rows, features, len(texts), model.bias, model.weights, model.factors)
+    return _sigmoid(margin)
 
 
 def score_toxicity(text: Column, model: ToxicityModel) -> Column:
