@@ -50,8 +50,8 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document: ``doc_id``, ``held_out``, ``score``, ``predicted``."""
     documents = _read(spark, root, "documents")
-    labels = _read(spark, root, "labels").where(~held_out()).select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
+    labels = _read(spark, root, "labels").select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(documents.select("doc_id", "text").where(~held_out()), labels)
     return (documents.select("doc_id", held_out().alias("held_out"),
                              toxicity.score_toxicity(F.col("text"), model).alias("score"))
             .select("*", (F.col("score") >= 0.5).cast("int").alias("predicted")))

@@ -27,6 +27,8 @@ from stockrecon.sources.stages import save_scratch
 SLOT_BITS = 22
 STEMS = (4, 5, 6, 7)
 BLOCK = 1 << 20
+#: Size of the bitmap that tells labelled texts from most others (2 MB).
+FILTER_BITS = 24
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Keeps the first k bytes of eight read as one little-endian number.
 FIRST = np.array([(1 << (8 * k)) - 1 for k in range(8)] + [(1 << 64) - 1], np.uint64)
@@ -183,14 +185,43 @@ def score_toxicity(text: Column, model: ToxicityModel) -> Column:
     return score(text)
 
 
-def fit_toxicity(labelled: DataFrame, block_texts: int = 20000, features: int = 4096) -> ToxicityModel:
-    """Trains on all of ``labelled`` (columns ``text``, ``toxic`` 0 or 1), in blocks of about
-    ``block_texts`` texts. Rows without label are left out; equal texts count once. The driver
-    gets the ``features`` most telling terms and the mean of the blocks' parameters."""
-    distinct = (labelled.where(F.col("toxic").isin(0, 1))
-                .select(F.col("toxic").cast("int").alias("toxic"), F.coalesce("text", F.lit("")).alias("text"))
-                .groupBy(F.xxhash64("text").alias("same")).agg(F.max("toxic").alias("toxic"),
-                                                               F.first("text").alias("text")))
+def _may_be_in(hashes: DataFrame, column: str) -> Column:
+    """False for most rows whose ``column`` is not among those of ``hashes``, true for all others:
+    looks up a bitmap of fixed size."""
+    bit = F.pmod(F.col(column), F.lit(1 << FILTER_BITS)) + 1
+    found = (hashes.groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toArrow().to_pydict())
+    bits = np.zeros(1 << FILTER_BITS, bool).reshape(-1, 1 << 15)
+    for bucket, some in zip(found["bucket"], found["bits"], strict=True):
+        bits[bucket - 1] = np.unpackbits(np.frombuffer(some, np.uint8), bitorder="little")
+    packed = np.packbits(bits, bitorder="little")
+
+    @F.arrow_udf(T.BooleanType())
+    def look_up(places: pa.Array) -> pa.Array:
+        at = places.to_numpy() - 1
+        return pa.array((packed[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    return look_up(bit)
+
+
+def _labelled_texts(texts: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Each different labelled text once: ``same`` (its hash), ``toxic`` and ``text``. Labels meet
+    the hashes first, so that only texts with a label are shuffled, and those once."""
+    hashed = texts.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("same", F.xxhash64("text"))
+    marked = hashed if labels is None else hashed.select("doc_id", "same").join(labels, "doc_id")
+    marked = save_scratch(marked.where(F.col("toxic").isin(0, 1)).groupBy("same")
+                          .agg(F.max(F.col("toxic").cast("int")).alias("toxic")), "toxicity_labels")
+    return (hashed.select("same", "text").where(_may_be_in(marked, "same"))
+            .groupBy("same").agg(F.first("text").alias("text")).join(marked, "same"))
+
+
+def fit_toxicity(texts: DataFrame, labels: DataFrame | None = None, block_texts: int = 20000,
+                 features: int = 4096) -> ToxicityModel:
+    """Trains on all labelled ``texts`` (column ``text``), in blocks of about ``block_texts``.
+    ``toxic``, 0 or 1, is a column of theirs or, by ``doc_id``, of ``labels``. Rows without label
+    are left out; equal texts count once. The driver gets the ``features`` most telling terms and
+    the mean of the blocks' parameters."""
+    distinct = _labelled_texts(texts, labels)
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def slots(texts: pa.Array) -> pa.Array:

@@ -217,6 +217,22 @@ def test_time_to_read_texts_without_spaces_grows_with_their_size():
     assert seconds(16) < 10 * seconds(4)
 
 
+def test_toxicity_training_shuffles_labelled_texts_only(spark):
+    texts = spark.range(3000).selectExpr("id AS doc_id", "if(id = 7, NULL, concat('text ', id % 2900)) AS text")
+    labels = spark.createDataFrame([(n, n % 3) for n in range(0, 3000, 7)] + [(2905, 1), (None, 1)],
+                                   "doc_id long, toxic int")
+    found = toxicity._labelled_texts(texts, labels)
+    expected = {}
+    for n in [*range(0, 3000, 7), 2905]:
+        toxic = 1 if n == 2905 else n % 3
+        if toxic < 2:
+            text = "" if n == 7 else f"text {n % 2900}"
+            expected[text] = max(toxic, expected.get(text, 0))
+    assert {r.text: r.toxic for r in found.collect()} == expected and found.count() == len(expected)
+    hashed = texts.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("same"))
+    assert hashed.distinct().where(toxicity._may_be_in(found.select("same"), "same")).count() < len(expected) + 20
+
+
 def test_toxicity_without_labels_scores_zero(spark):
     model = toxicity.fit_toxicity(spark.createDataFrame([], "doc_id long, text string, toxic int"))
     assert toxicity.toxicity_scores(pa.array(["a", None]), model).max() < 0.5
