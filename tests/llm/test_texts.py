@@ -51,6 +51,23 @@ def test_encoding_of_long_words_and_special_strings(tokenizer, text):
     assert ids == reference_encoding(tokenizer).encode_ordinary(text)
 
 
+def test_texts_encoded_together_equal_merging_and_share_their_words(tokenizer, monkeypatch):
+    """Made-up words: most are new to the encoder, some too long to be encoded in step."""
+    reference, draw = reference_encoding(tokenizer), random.Random(8)
+    words = ["".join(draw.choice("abehinorstéß日,.'") for _ in range(draw.choice((3, 9, 20, 60))))
+             for _ in range(4000)]
+    texts = [" ".join(draw.choices(words, k=30)) for _ in range(600)] + ["", None, " a  b \n c ", "日" * 3000]
+    encoded, encode_words = [], tokenizer.encode_words
+    monkeypatch.setattr(tokenizer, "encode_words", lambda w: encoded.extend(w) or encode_words(w))
+    monkeypatch.setattr(byte_bpe, "WORDS_IN_STEP", 700)
+    ids = tokenizer.encode_texts(pa.array(texts))
+    assert ids.to_pylist() == [reference.encode_ordinary(t or "") for t in texts]
+    assert tokenizer.decode_lists(ids).to_pylist() == [(t or "").encode() for t in texts]
+    assert len(encoded) == len(set(encoded))
+    monkeypatch.setattr(byte_bpe, "TOGETHER_BYTES", 500)
+    assert tokenizer.encode_texts(pa.array(texts)[100:]).equals(ids[100:])
+
+
 def test_encode_and_decode_columns_with_null_and_empty_texts(spark, ranks):
     df = spark.createDataFrame([(1, "a cat"), (2, None), (3, "")], "doc_id long, text string")
     ids = df.select("doc_id", byte_bpe.encode_text(F.col("text"), ranks).alias("ids"))
